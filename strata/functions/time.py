@@ -6,6 +6,8 @@ All of them work on microseconds since the epoch, so a day, an hour or the
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_literal(value: _dt.datetime) -> Column:
+    """A timestamp literal for a wall-clock time in UTC (naive values are UTC)."""
+    if value.tzinfo is not None:
+        value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.strftime("%Y-%m-%dT%H:%M:%S.%fZ")).cast("timestamp")
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp."""
     days = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")

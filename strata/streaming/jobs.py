@@ -163,7 +163,7 @@ def refresh_all_layers_at(
 # checkpoint location.
 
 
-def _drops(tables_dir: str, entity: specs.EntitySpec) -> str:
+def drops_table_path(tables_dir: str, entity: specs.EntitySpec) -> str:
     return f"{tables_dir.rstrip('/')}/{entity.drops_table}.parquet"
 
 
@@ -173,7 +173,7 @@ def _fresh_paths(spark: SparkSession, name: str) -> LayerPaths:
 
 def _bronze_only(spark: SparkSession, tables_dir: str, entity: specs.EntitySpec) -> DataFrame:
     paths = _fresh_paths(spark, f"bronze-{entity.name}")
-    run_bronze(spark, paths, entity, _drops(tables_dir, entity))
+    run_bronze(spark, paths, entity, drops_table_path(tables_dir, entity))
     return stream_layers.read_bronze(spark, paths.bronze(entity), entity)
 
 
@@ -189,7 +189,7 @@ def bronze_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _silver_only(spark: SparkSession, tables_dir: str, entity: specs.EntitySpec) -> tuple[LayerPaths, DataFrame]:
     paths = _fresh_paths(spark, f"silver-{entity.name}")
-    run_bronze(spark, paths, entity, _drops(tables_dir, entity))
+    run_bronze(spark, paths, entity, drops_table_path(tables_dir, entity))
     run_silver(spark, paths, entity)
     return paths, stream_layers.read_silver(spark, paths.silver(entity), entity)
 
@@ -229,7 +229,7 @@ def cluster_silver_customers(
 def compact_bronze_orders(spark: SparkSession, tables_dir: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
     """Bronze orders rewritten into few large files, rows unchanged."""
     paths = _fresh_paths(spark, "compact-bronze-orders")
-    run_bronze(spark, paths, specs.ORDERS, _drops(tables_dir, specs.ORDERS))
+    run_bronze(spark, paths, specs.ORDERS, drops_table_path(tables_dir, specs.ORDERS))
     path = compact_bronze(spark, paths, specs.ORDERS, target_bytes)
     return spark.read.schema(specs.BRONZE_ORDERS).parquet(path)
 
@@ -250,5 +250,5 @@ def refresh_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole refresh over the drop tables of `tables_dir`."""
     paths = _fresh_paths(spark, "refresh")
     return refresh_all_layers_at(
-        spark, paths.root, _drops(tables_dir, specs.ORDERS), _drops(tables_dir, specs.CUSTOMERS)
+        spark, paths.root, drops_table_path(tables_dir, specs.ORDERS), drops_table_path(tables_dir, specs.CUSTOMERS)
     )
