@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strata import specs
 from strata.operators.flatten import envelope_records
@@ -23,6 +24,8 @@ from strata.sources import snapshots, storage
 from strata.sources.tables import drop_table_stream_source
 from strata.streaming import layers as stream_layers
 
+_ERASED = StructType([StructField("customer_id", IntegerType())])
+
 
 @dataclass(frozen=True)
 class LayerPaths:
@@ -45,6 +48,9 @@ class LayerPaths:
     def summary(self) -> str:
         return f"{self.root}/gold/customer_sales_summary"
 
+    def erased(self) -> str:
+        return f"{self.root}/_erased/customers"
+
     def checkpoint(self, layer: str, entity: specs.EntitySpec) -> str:
         return f"{self.root}/_checkpoints/{layer}/{entity.name}"
 
@@ -83,6 +89,24 @@ def run_silver(spark: SparkSession, paths: LayerPaths, entity: specs.EntitySpec)
     ).awaitTermination()
 
 
+def without_erased(spark: SparkSession, paths: LayerPaths, rows: DataFrame) -> DataFrame:
+    """Rows whose customer_id was not erased (NULL customer ids are kept)."""
+    if not snapshots.committed_versions(spark, paths.erased()):
+        return rows
+    erased = snapshots.read_snapshot(spark, paths.erased(), _ERASED)
+    return rows.join(erased, "customer_id", "left_anti")
+
+
+def layer_bronze(spark: SparkSession, paths: LayerPaths, entity: specs.EntitySpec, with_landing: bool = False) -> DataFrame:
+    """Bronze rows of an entity, erased customers left out."""
+    return without_erased(spark, paths, stream_layers.read_bronze(spark, paths.bronze(entity), entity, with_landing))
+
+
+def layer_silver(spark: SparkSession, paths: LayerPaths, entity: specs.EntitySpec) -> DataFrame:
+    """Silver rows of an entity, erased customers left out."""
+    return without_erased(spark, paths, stream_layers.read_silver(spark, paths.silver(entity), entity))
+
+
 def silver_batches_covered(spark: SparkSession, silver_path: str) -> int:
     """Id of the latest committed batch of a silver sink (-1 when empty)."""
     ids = [
@@ -98,6 +122,7 @@ def cluster_silver(
     paths: LayerPaths,
     entity: specs.EntitySpec,
     target_bytes: int = DEFAULT_TARGET_BYTES,
+    force: bool = False,
 ) -> str:
     """Write a copy of the silver table clustered by its key, unless the latest
     copy already covers the latest silver batch.  The streaming table itself is
@@ -106,9 +131,9 @@ def cluster_silver(
     covered = silver_batches_covered(spark, silver)
     marker = f"{paths.clustered(entity)}/_covers/{covered}"
     latest = snapshots.latest_snapshot_path(spark, paths.clustered(entity))
-    if latest is not None and storage.exists(spark, marker):
+    if latest is not None and storage.exists(spark, marker) and not force:
         return latest
-    rows = stream_layers.read_silver(spark, silver, entity)
+    rows = layer_silver(spark, paths, entity)
     written = compact_and_cluster(
         rows, paths.clustered(entity), [entity.key], storage.total_bytes(spark, silver), target_bytes
     )
@@ -122,7 +147,7 @@ def compact_bronze(
     """Rewrite the bronze table's micro-batch files into few large files, as a
     new version of the compacted copy; the streaming folder keeps growing."""
     bronze = paths.bronze(entity)
-    rows = stream_layers.read_bronze(spark, bronze, entity, with_landing=True)
+    rows = layer_bronze(spark, paths, entity, with_landing=True)
     return compact(rows, paths.bronze_compacted(entity), storage.total_bytes(spark, bronze), target_bytes)
 
 
@@ -130,8 +155,8 @@ def publish_summary(spark: SparkSession, paths: LayerPaths) -> str:
     """Recompute the summary from both silver tables and store a new version."""
     summary = with_gold_stamp(
         summarize_customer_sales(
-            stream_layers.read_silver(spark, paths.silver(specs.ORDERS), specs.ORDERS),
-            stream_layers.read_silver(spark, paths.silver(specs.CUSTOMERS), specs.CUSTOMERS),
+            layer_silver(spark, paths, specs.ORDERS),
+            layer_silver(spark, paths, specs.CUSTOMERS),
         )
     )
     return snapshots.write_snapshot(summary, paths.summary())
