@@ -30,6 +30,11 @@ def mark(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under `path` (empty when it is missing)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -75,8 +75,12 @@ def drop_table_stream_source(
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream a folder of drop files (Parquet) in arrival order."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "3650d")
+    """Stream a folder of drop files (Parquet) in arrival order, sub-folders included."""
+    reader = (
+        spark.readStream.schema(schema)
+        .option("maxFileAge", "3650d")
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

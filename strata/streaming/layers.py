@@ -146,6 +146,7 @@ def start_silver(
     guard_checkpoint(spark, silver_path, checkpoint)
     table = f"{database}.{entity.silver_table}"
     point_table_at(spark, table, silver_path)
+    storage.make_dirs(spark, bronze_path)
     bronze = table_stream_source(spark, bronze_path, entity.bronze_schema)
     cleansed = silver_stream(bronze, entity).select(*[f.name for f in entity.silver_schema.fields])
     return (
@@ -167,6 +168,7 @@ def read_silver(spark: SparkSession, silver_path: str, entity: specs.EntitySpec)
 
 def silver_stream_with_landing(spark: SparkSession, bronze_path: str, entity: specs.EntitySpec) -> DataFrame:
     """Silver rows as a stream, each with `accepted_at`, the kept record's landing time."""
+    storage.make_dirs(spark, bronze_path)
     bronze = table_stream_source(spark, bronze_path, bronze_storage_schema(entity))
     return (
         bronze.filter(F.col(entity.key).isNotNull())
