@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.sequence import running_totals
 from strata.plans import layers
 
 SUMMARY_COLUMNS = ["customer_id", "customer_name", "state", "total_spent", "total_orders"]
@@ -98,19 +99,34 @@ def customer_rank_in_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank customers by spend within their state and give their share of it.
 
     Only rows with a non-NULL, non-NaN total_spent are ranked; the others get
-    NULL rank and share.
+    NULL rank and share.  A state may hold a large share of all customers, so
+    ranks come from range-partitioned slices of each state plus the counts of
+    the slices before them (`strata.operators.sequence`), not from one window
+    per state.
     """
     summary = summary_frame(spark, tables_dir)
     rankable = F.col("total_spent").isNotNull() & ~F.isnan("total_spent")
-    w_rank = Window.partitionBy("state").orderBy(F.col("total_spent").desc(), "customer_id")
-    w_state = Window.partitionBy("state")
-    state_total = F.sum("total_spent").over(w_state)
-    with_rank = summary.filter(rankable).select(
+    ranked_rows = summary.filter(rankable).select("customer_id", "state", "total_spent")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranked = running_totals(
+        ranked_rows,
+        "state",
+        [F.col("total_spent").desc(), F.col("customer_id").asc()],
+        {},
+        partitions,
+        rank_name="state_rank",
+    )
+    totals = ranked_rows.groupBy(F.col("state").alias("_state")).agg(
+        F.sum("total_spent").alias("_state_total")
+    )
+    with_rank = ranked.join(totals, F.col("state").eqNullSafe(F.col("_state"))).select(
         "customer_id",
         "state",
         "total_spent",
-        F.row_number().over(w_rank).cast("int").alias("state_rank"),
-        F.when(state_total != 0, F.col("total_spent") / state_total).alias("share_of_state"),
+        F.col("state_rank").cast("int").alias("state_rank"),
+        F.when(F.col("_state_total") != 0, F.col("total_spent") / F.col("_state_total")).alias(
+            "share_of_state"
+        ),
     )
     unranked = summary.filter(~rankable).select(
         "customer_id",
