@@ -10,7 +10,7 @@ equi-join on those keys instead of comparing every pair in a state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import fold_key, strip_all_white_space
@@ -43,31 +43,72 @@ def state_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_spelling.withColumn("variants", F.count(F.lit(1)).over(w))
 
 
-def one_edit_form_pairs(forms: DataFrame, block: str, form: str) -> DataFrame:
-    """Distinct (block, form_a, form_b) with form_a < form_b one edit apart.
+# Forms up to this length are blocked by their single-character deletions;
+# longer ones by their halves (see `one_edit_form_pairs`).
+SHORT_FORM = 32
 
-    `forms` holds one row per distinct (block, form).  Each form emits a
-    64-bit hash of itself (position -1) and of each single-character deletion
-    (its 0-based position), so the shuffle carries fixed-size keys even for
-    very long names.  Candidates are confirmed on the text with a banded
-    Levenshtein distance, which also removes any hash collision.
-    """
-    variants = F.expr(
+
+def _deletion_keys(form: str) -> Column:
+    """Hashes of the form itself (position -1) and of each one-character deletion."""
+    return F.expr(
         f"transform(concat(array({form}), transform(sequence(1, char_length({form})), "
         f"i -> concat(substr({form}, 1, i - 1), substr({form}, i + 1)))), v -> xxhash64(v))"
     )
+
+
+def _half_keys(form: str) -> Column:
+    """Hashes of the prefixes and suffixes that any one-edit neighbour shares.
+
+    An edit at or after position floor(L/2) leaves the prefix of that length
+    intact; an earlier edit leaves the suffix of length ceil(L/2) intact.  A
+    neighbour's length differs by at most one, so each form emits the prefixes
+    and suffixes for lengths L-1, L and L+1, tagged with their length.
+    """
+    n = f"char_length({form})"
+    return F.expr(
+        "transform(array("
+        f"named_struct('k', 'p', 'm', floor(({n} - 1) / 2)), named_struct('k', 'p', 'm', floor({n} / 2)), "
+        f"named_struct('k', 'p', 'm', floor(({n} + 1) / 2)), named_struct('k', 's', 'm', ceil(({n} - 1) / 2)), "
+        f"named_struct('k', 's', 'm', ceil({n} / 2)), named_struct('k', 's', 'm', ceil(({n} + 1) / 2))), "
+        f"h -> xxhash64(h.k, h.m, if(h.k = 'p', substr({form}, 1, h.m), substr({form}, {n} - h.m + 1))))"
+    )
+
+
+def one_edit_form_pairs(forms: DataFrame, block: str, form: str) -> DataFrame:
+    """Distinct (block, form_a, form_b) with form_a < form_b one edit apart.
+
+    `forms` holds one row per distinct (block, form).  Short forms emit 64-bit
+    hashes of themselves (position -1) and of each single-character deletion
+    (its 0-based position); two distinct forms are one edit apart exactly when
+    one equals a deletion of the other, or both share the deletion at the same
+    position.  Long forms emit six half keys instead, so a form of thousands of
+    characters costs six keys, not thousands.  Forms of length SHORT_FORM and
+    SHORT_FORM + 1 emit both kinds, so pairs across the boundary still meet.
+    Every candidate is confirmed on the text with a banded Levenshtein
+    distance, which also removes hash collisions.
+    """
     keyed = forms.select(block, form, F.xxhash64(form).alias("_form_id"))
-    keys = keyed.select(
-        block, "_form_id", F.posexplode(variants).alias("_pos", "_key")
+    length = F.char_length(form)
+    short = keyed.filter(length <= SHORT_FORM + 1).select(
+        block, "_form_id", F.lit(0).alias("_kind"), F.posexplode(_deletion_keys(form)).alias("_pos", "_key")
     ).withColumn("_pos", F.col("_pos") - 1)
+    long_ = keyed.filter(length >= SHORT_FORM).select(
+        block, "_form_id", F.lit(1).alias("_kind"), F.lit(-2).alias("_pos"), F.explode(_half_keys(form)).alias("_key")
+    )
+    keys = short.unionByName(long_)
     a = keys.alias("a")
     b = keys.alias("b")
-    on = [F.col(f"a.{block}") == F.col(f"b.{block}"), F.col("a._key") == F.col("b._key")]
+    on = [
+        F.col(f"a.{block}") == F.col(f"b.{block}"),
+        F.col("a._kind") == F.col("b._kind"),
+        F.col("a._key") == F.col("b._key"),
+    ]
     one_edit = (F.col("a._pos") == -1) != (F.col("b._pos") == -1)
     same_position = (F.col("a._pos") >= 0) & (F.col("a._pos") == F.col("b._pos"))
+    halves = F.col("a._kind") == 1
     candidates = (
         a.join(b, on)
-        .filter((F.col("a._form_id") != F.col("b._form_id")) & (one_edit | same_position))
+        .filter((F.col("a._form_id") < F.col("b._form_id")) & (halves | one_edit | same_position))
         .select(
             F.col(f"a.{block}").alias(block),
             F.col("a._form_id").alias("_id_a"),
@@ -75,16 +116,17 @@ def one_edit_form_pairs(forms: DataFrame, block: str, form: str) -> DataFrame:
         )
         .distinct()
     )
-    texts_a = keyed.select(block, F.col("_form_id").alias("_id_a"), F.col(form).alias("form_a"))
-    texts_b = keyed.select(block, F.col("_form_id").alias("_id_b"), F.col(form).alias("form_b"))
+    texts_a = keyed.select(block, F.col("_form_id").alias("_id_a"), F.col(form).alias("_text_a"))
+    texts_b = keyed.select(block, F.col("_form_id").alias("_id_b"), F.col(form).alias("_text_b"))
     return (
         candidates.join(texts_a, [block, "_id_a"])
         .join(texts_b, [block, "_id_b"])
-        .filter(
-            (F.col("form_a") < F.col("form_b"))
-            & (F.levenshtein("form_a", "form_b", 1) == 1)
+        .filter(F.levenshtein("_text_a", "_text_b", 1) == 1)
+        .select(
+            block,
+            F.least("_text_a", "_text_b").alias("form_a"),
+            F.greatest("_text_a", "_text_b").alias("form_b"),
         )
-        .select(block, "form_a", "form_b")
         .distinct()
     )
 

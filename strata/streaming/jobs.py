@@ -175,9 +175,28 @@ def refresh_all_layers_at(
 ) -> DataFrame:
     """Run every layer once over the drops landed so far and return the stored summary."""
     paths = LayerPaths(root)
-    for entity, drops in ((specs.ORDERS, order_drops), (specs.CUSTOMERS, customer_drops)):
-        run_bronze(spark, paths, entity, drops)
-        run_silver(spark, paths, entity)
+    feeds = ((specs.ORDERS, order_drops), (specs.CUSTOMERS, customer_drops))
+    # The two entities are independent: their streams run side by side.
+    stream_layers.await_all(
+        [
+            stream_layers.start_bronze(
+                drop_records_stream(spark, drops, entity),
+                entity,
+                paths.bronze(entity),
+                paths.checkpoint("bronze", entity),
+            )
+            for entity, drops in feeds
+        ]
+    )
+    stream_layers.await_all(
+        [
+            stream_layers.start_silver(
+                spark, entity, paths.bronze(entity), paths.silver(entity), paths.checkpoint("silver", entity)
+            )
+            for entity, _ in feeds
+        ]
+    )
+    for entity, _ in feeds:
         cluster_silver(spark, paths, entity, target_bytes)
     publish_summary(spark, paths)
     return read_summary(spark, paths)
