@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.aggregate import inner_equi_join
+from strata.operators.keys import drop_null_keys
 from strata.operators.sequence import running_totals
 from strata.plans import layers
 
@@ -25,12 +27,12 @@ def summarize_customer_sales(orders: DataFrame, customers: DataFrame) -> DataFra
     are NULL and NaN when any is NaN; total_orders counts every order.
     """
     per_customer = (
-        orders.filter(F.col("customer_id").isNotNull())
+        drop_null_keys(orders, ["customer_id"])
         .groupBy("customer_id")
         .agg(F.sum("amount").alias("total_spent"), F.count("order_id").alias("total_orders"))
     )
-    return per_customer.join(
-        customers.select("customer_id", "customer_name", "state"), "customer_id", "inner"
+    return inner_equi_join(
+        per_customer, customers.select("customer_id", "customer_name", "state"), "customer_id"
     ).select(*SUMMARY_COLUMNS)
 
 

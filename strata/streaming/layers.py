@@ -25,9 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from strata import specs
+from strata.functions import audit_timestamp
+from strata.operators.keys import drop_null_keys, stream_dedup
 from strata.plans.layers import silver_expressions
 from strata.sources import storage
 from strata.sources.tables import table_stream_source
+from strata.streaming import sinks
 
 # Landing time of the kept record; stored beside the bronze columns so that
 # downstream streams can window on it, and left out by readers of the table.
@@ -38,20 +41,6 @@ def bronze_storage_schema(entity: specs.EntitySpec) -> StructType:
     return StructType(list(entity.bronze_schema.fields) + [StructField(LANDED_AT, TimestampType())])
 
 
-def guard_checkpoint(spark: SparkSession, sink: str, checkpoint: str) -> None:
-    """Refuse a new checkpoint for a sink that already holds data.
-
-    With a fresh checkpoint, Spark would start over and either replay every
-    input row into the sink or, for a file sink, skip batches it believes are
-    committed; both silently corrupt the table.
-    """
-    has_data = any(not n.startswith((".", "_")) for n in storage.list_names(spark, sink)) or storage.exists(
-        spark, f"{sink}/_spark_metadata"
-    )
-    if has_data and not storage.exists(spark, f"{checkpoint}/offsets"):
-        raise RuntimeError(f"sink {sink} holds data but checkpoint {checkpoint} is new")
-
-
 def first_seen_versions(
     records: DataFrame, entity: specs.EntitySpec, order_cols: Sequence[str]
 ) -> DataFrame:
@@ -90,16 +79,13 @@ def start_bronze(
     `records` holds the record fields plus `landed_at` and the tie-break
     columns in `order_cols`.  The query drains what is available and stops.
     """
-    spark = records.sparkSession
-    guard_checkpoint(spark, sink, checkpoint)
-    return (
+    sinks.guard_checkpoint(records.sparkSession, sink, checkpoint)
+    writer = (
         first_seen_versions(records, entity, order_cols)
         .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
         .foreachBatch(_append_new_keys(sink, entity))
-        .trigger(availableNow=True)
-        .start()
     )
+    return sinks.drain_available_now(sinks.checkpoint_resume(writer, checkpoint)).start()
 
 
 def read_bronze(spark: SparkSession, sink: str, entity: specs.EntitySpec, with_landing: bool = False) -> DataFrame:
@@ -113,24 +99,8 @@ def read_bronze(spark: SparkSession, sink: str, entity: specs.EntitySpec, with_l
 def silver_stream(bronze: DataFrame, entity: specs.EntitySpec) -> DataFrame:
     """Cleanse a stream of bronze rows: drop NULL keys, apply silver rules,
     stamp, keep one row per key."""
-    return (
-        bronze.filter(F.col(entity.key).isNotNull())
-        .withColumns(silver_expressions(entity))
-        .withColumn("_silver_processed_at", F.current_timestamp())
-        .dropDuplicates([entity.key])
-    )
-
-
-def point_table_at(spark: SparkSession, name: str, path: str) -> None:
-    """Make an existing catalog table `name` use `path`, so that a stream
-    started with `toTable(name)` appends at that location."""
-    if not spark.catalog.tableExists(name):
-        return
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").take(1)
-    current = rows[0]["data_type"] if rows else None
-    wanted = path if "://" in path else f"file:{path}"
-    if current not in (path, wanted):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    cleansed = drop_null_keys(bronze, [entity.key]).withColumns(silver_expressions(entity))
+    return stream_dedup(audit_timestamp(cleansed, "_silver_processed_at"), [entity.key])
 
 
 def start_silver(
@@ -142,21 +112,10 @@ def start_silver(
     database: str = specs.SILVER_DATABASE,
 ) -> StreamingQuery:
     """Stream the bronze table into the named silver table at `silver_path`."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    guard_checkpoint(spark, silver_path, checkpoint)
-    table = f"{database}.{entity.silver_table}"
-    point_table_at(spark, table, silver_path)
     storage.make_dirs(spark, bronze_path)
     bronze = table_stream_source(spark, bronze_path, entity.bronze_schema)
     cleansed = silver_stream(bronze, entity).select(*[f.name for f in entity.silver_schema.fields])
-    return (
-        cleansed.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", silver_path)
-        .trigger(availableNow=True)
-        .toTable(table)
-    )
+    return sinks.stream_table_sink(cleansed, entity.silver_table, silver_path, checkpoint, database)
 
 
 def read_silver(spark: SparkSession, silver_path: str, entity: specs.EntitySpec) -> DataFrame:
@@ -170,12 +129,8 @@ def silver_stream_with_landing(spark: SparkSession, bronze_path: str, entity: sp
     """Silver rows as a stream, each with `accepted_at`, the kept record's landing time."""
     storage.make_dirs(spark, bronze_path)
     bronze = table_stream_source(spark, bronze_path, bronze_storage_schema(entity))
-    return (
-        bronze.filter(F.col(entity.key).isNotNull())
-        .withColumns(silver_expressions(entity))
-        .withColumnRenamed(LANDED_AT, "accepted_at")
-        .dropDuplicates([entity.key])
-    )
+    cleansed = drop_null_keys(bronze, [entity.key]).withColumns(silver_expressions(entity))
+    return stream_dedup(cleansed.withColumnRenamed(LANDED_AT, "accepted_at"), [entity.key])
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
