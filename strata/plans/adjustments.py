@@ -117,3 +117,45 @@ def dedup_price_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return adj.groupBy(*key).agg(
         F.min("adjustment_id").alias("adjustment_id"), F.count(F.lit(1)).alias("copies")
     ).select("adjustment_id", *key, "copies")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views.
+APPLY_DISCOUNT_SQL = """
+SELECT adjustment_id, order_id, price - discount AS net_price FROM price_adjustments
+"""
+
+ADJUSTMENTS_BY_REASON_SQL = r"""
+SELECT trim(regexp_replace(lower(reason), '\s+', ' ', 'g')) AS reason_key,
+       COUNT(*) AS adjustments, COUNT(DISTINCT order_id) AS orders,
+       SUM(discount) AS total_discount,
+       COUNT(*) FILTER (WHERE discount < 0) AS negative_discounts,
+       COUNT(*) FILTER (WHERE discount > price) AS over_price
+FROM price_adjustments GROUP BY 1
+"""
+
+ORDER_ADJUSTMENT_SUMMARY_SQL = """
+SELECT order_id, COUNT(*) AS adjustments, SUM(discount) AS total_discount,
+       any_value(latest) AS latest_net_price
+FROM (SELECT *, first_value(price - discount) OVER (
+          PARTITION BY order_id ORDER BY created_at DESC, adjustment_id DESC) AS latest
+      FROM price_adjustments)
+GROUP BY order_id
+"""
+
+DEDUP_PRICE_ADJUSTMENTS_SQL = """
+SELECT MIN(adjustment_id) AS adjustment_id, order_id, price, discount, reason, created_at,
+       COUNT(*) AS copies
+FROM price_adjustments GROUP BY order_id, price, discount, reason, created_at
+"""
+
+SUSPICIOUS_ADJUSTMENTS_SQL = """
+WITH known AS (SELECT DISTINCT rec.order_id AS order_id
+               FROM (SELECT unnest(orders) AS rec FROM order_drops) WHERE rec.order_id IS NOT NULL),
+flagged AS (
+  SELECT a.adjustment_id, a.order_id, a.price, a.discount, a.price - a.discount AS net_price,
+         list_filter([CASE WHEN a.discount < 0 THEN 'negative_discount' END,
+                      CASE WHEN a.discount > a.price THEN 'discount_above_price' END,
+                      CASE WHEN k.order_id IS NULL THEN 'unknown_order' END], lambda x: x IS NOT NULL) AS problems
+  FROM price_adjustments a LEFT JOIN known k ON a.order_id = k.order_id)
+SELECT * FROM flagged WHERE len(problems) > 0
+"""

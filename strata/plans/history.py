@@ -111,3 +111,23 @@ def current_customer_sales_summary(spark: SparkSession, tables_dir: str) -> Data
     return marts.summarize_customer_sales(
         orders_current(spark, tables_dir), customers_current(spark, tables_dir)
     )
+
+
+# Reference SQL (DuckDB dialect) over the drop tables registered as views.
+ORDER_VERSION_CONFLICTS_SQL = """
+SELECT rec.order_id AS order_id,
+       COUNT(DISTINCT {'c': rec.customer_id, 'a': rec.amount, 's': rec.order_status}) AS versions,
+       COUNT(*) AS deliveries, MIN(landed_at) AS first_landed_at, MAX(landed_at) AS last_landed_at
+FROM (SELECT landed_at, unnest(orders) AS rec FROM order_drops)
+WHERE rec.order_id IS NOT NULL
+GROUP BY 1 HAVING versions >= 2
+"""
+
+CUSTOMER_VERSION_CONFLICTS_SQL = """
+SELECT rec.customer_id AS customer_id,
+       COUNT(DISTINCT {'n': rec.customer_name, 's': rec.state}) AS versions,
+       COUNT(*) AS deliveries, MIN(landed_at) AS first_landed_at, MAX(landed_at) AS last_landed_at
+FROM (SELECT landed_at, unnest(data) AS rec FROM customer_drops)
+WHERE rec.customer_id IS NOT NULL
+GROUP BY 1 HAVING versions >= 2
+"""

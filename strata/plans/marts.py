@@ -276,3 +276,45 @@ WITH so AS ({layers.SILVER_ORDERS_SQL}), sc AS ({layers.SILVER_CUSTOMERS_SQL})
 SELECT customer_id, customer_name, state FROM sc
 WHERE customer_id NOT IN (SELECT customer_id FROM so WHERE customer_id IS NOT NULL)
 """
+
+ORPHAN_ORDERS_SQL = f"""
+WITH so AS ({layers.SILVER_ORDERS_SQL}), sc AS ({layers.SILVER_CUSTOMERS_SQL})
+SELECT order_id, customer_id, amount, order_status,
+       CASE WHEN customer_id IS NULL THEN 'null_customer' ELSE 'unknown_customer' END AS reason
+FROM so WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM sc)
+"""
+
+ORDERS_WITH_CUSTOMER_SQL = f"""
+WITH so AS ({layers.SILVER_ORDERS_SQL}), sc AS ({layers.SILVER_CUSTOMERS_SQL})
+SELECT so.order_id, so.customer_id, so.amount, so.order_status, sc.customer_name, sc.state,
+       sc.customer_id IS NOT NULL AS has_customer
+FROM so LEFT JOIN sc ON so.customer_id = sc.customer_id
+"""
+
+CUSTOMER_STATUS_COUNTS_SQL = f"""
+WITH so AS ({layers.SILVER_ORDERS_SQL}), sc AS ({layers.SILVER_CUSTOMERS_SQL}),
+j AS (SELECT so.* FROM so JOIN sc ON so.customer_id = sc.customer_id),
+p AS (SELECT customer_id, order_status, COUNT(*) AS orders, SUM(amount) AS amount
+      FROM j GROUP BY customer_id, order_status)
+SELECT customer_id, order_status, orders, amount,
+       orders / SUM(orders) OVER (PARTITION BY customer_id) AS share
+FROM p
+"""
+
+TOP_CUSTOMERS_BY_SPEND_SQL = f"""
+WITH s AS ({CUSTOMER_SALES_SUMMARY_SQL})
+SELECT CAST(row_number() OVER (ORDER BY total_spent DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, customer_name, state, total_spent, total_orders
+FROM s WHERE total_spent IS NOT NULL AND NOT isnan(total_spent)
+ORDER BY total_spent DESC, customer_id LIMIT 100
+"""
+
+SALES_ROLLUP_STATE_STATUS_SQL = f"""
+WITH so AS ({layers.SILVER_ORDERS_SQL}), sc AS ({layers.SILVER_CUSTOMERS_SQL}),
+j AS (SELECT so.*, sc.state FROM so JOIN sc ON so.customer_id = sc.customer_id)
+SELECT CASE GROUPING(state, order_status) WHEN 0 THEN 'state_status' WHEN 1 THEN 'state' ELSE 'all' END
+         AS level,
+       state, order_status, COUNT(*) AS orders, COUNT(DISTINCT customer_id) AS customers,
+       SUM(amount) AS amount
+FROM j GROUP BY ROLLUP (state, order_status)
+"""

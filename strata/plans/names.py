@@ -164,3 +164,19 @@ def near_duplicate_customer_names(spark: SparkSession, tables_dir: str) -> DataF
         F.when(first_is_a, F.col("name_2")).otherwise(F.col("name_1")).alias("name_b"),
         F.col("state_form").alias("state"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the drop tables registered as views.
+STATE_CODE_VARIANTS_SQL = f"""
+WITH sc AS ({layers.SILVER_CUSTOMERS_SQL}),
+p AS (SELECT upper(regexp_replace(state, '\\s+', '', 'g')) AS state_key, state, COUNT(*) AS customers
+      FROM sc WHERE state IS NOT NULL GROUP BY 1, 2)
+SELECT state_key, state, customers, COUNT(*) OVER (PARTITION BY state_key) AS variants FROM p
+"""
+
+DUPLICATE_CUSTOMER_NAMES_SQL = f"""
+WITH sc AS ({layers.SILVER_CUSTOMERS_SQL}),
+k AS (SELECT customer_id, lower(trim(regexp_replace(customer_name, '\\s+', ' ', 'g'))) AS name_key FROM sc)
+SELECT name_key, COUNT(*) AS customers, list(customer_id ORDER BY customer_id) AS customer_ids
+FROM k WHERE name_key IS NOT NULL AND name_key <> '' GROUP BY name_key HAVING COUNT(*) >= 2
+"""

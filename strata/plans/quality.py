@@ -245,3 +245,23 @@ def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
         silver = layers.silver_rows(entity_recs, entity)
         rows.append(reconcile_layer_counts(recs, bronze, silver, summary, entity))
     return rows[0].unionByName(rows[1])
+
+
+# Reference SQL (DuckDB dialect) over the drop tables registered as views.
+LANDING_FILE_INVENTORY_SQL = """
+SELECT 'orders' AS entity, source_file, MIN(landed_at) AS landed_at, MIN(modified_at) AS modified_at,
+       COUNT(*) AS envelopes, COUNT(*) FILTER (WHERE orders IS NULL OR len(orders) = 0) AS empty_envelopes,
+       SUM(coalesce(len(orders), 0)) AS records,
+       SUM(coalesce(len(list_filter(orders, lambda x: x IS NULL)), 0)) AS null_elements,
+       SUM(coalesce(len(list_filter(orders, lambda x: x IS NULL OR x.order_id IS NULL)), 0)) AS null_key_records,
+       CAST(floor((epoch_us(MIN(landed_at)) - epoch_us(MIN(modified_at))) / 1000000) AS BIGINT) AS lag_seconds
+FROM order_drops GROUP BY source_file
+UNION ALL
+SELECT 'customers', source_file, MIN(landed_at), MIN(modified_at),
+       COUNT(*), COUNT(*) FILTER (WHERE data IS NULL OR len(data) = 0),
+       SUM(coalesce(len(data), 0)),
+       SUM(coalesce(len(list_filter(data, lambda x: x IS NULL)), 0)),
+       SUM(coalesce(len(list_filter(data, lambda x: x IS NULL OR x.customer_id IS NULL)), 0)),
+       CAST(floor((epoch_us(MIN(landed_at)) - epoch_us(MIN(modified_at))) / 1000000) AS BIGINT)
+FROM customer_drops GROUP BY source_file
+"""

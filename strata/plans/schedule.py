@@ -172,3 +172,16 @@ def orphan_resolution_latency(spark: SparkSession, tables_dir: str) -> DataFrame
             trunc_seconds_between("customer_landed_at", "accepted_at").alias("wait_seconds"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over the drop tables registered as views.
+ORPHAN_RESOLUTION_LATENCY_SQL = f"""
+WITH so AS ({layers.SILVER_ORDERS_SQL}),
+seen AS (SELECT rec.customer_id AS customer_id, MIN(landed_at) AS first_seen
+         FROM (SELECT landed_at, unnest(data) AS rec FROM customer_drops)
+         WHERE rec.customer_id IS NOT NULL GROUP BY 1)
+SELECT so.order_id, so.customer_id, so.accepted_at, seen.first_seen AS customer_landed_at,
+       CAST(trunc((epoch_us(seen.first_seen) - epoch_us(so.accepted_at)) / 1000000) AS BIGINT) AS wait_seconds
+FROM so LEFT JOIN seen ON so.customer_id = seen.customer_id
+WHERE so.customer_id IS NOT NULL AND (seen.first_seen IS NULL OR seen.first_seen > so.accepted_at)
+"""
