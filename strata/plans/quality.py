@@ -265,3 +265,12 @@ SELECT 'customers', source_file, MIN(landed_at), MIN(modified_at),
        CAST(floor((epoch_us(MIN(landed_at)) - epoch_us(MIN(modified_at))) / 1000000) AS BIGINT)
 FROM customer_drops GROUP BY source_file
 """
+
+
+def late_landing_files(spark: SparkSession, tables_dir: str, min_lag_days: int = 7) -> DataFrame:
+    """Landing files that became visible at least `min_lag_days` after their
+    modification time: the late files a file-age limit would silently skip."""
+    inventory = landing_file_inventory(spark, tables_dir)
+    return inventory.filter(F.col("lag_seconds") >= min_lag_days * 86400).select(
+        "entity", "source_file", "landed_at", "modified_at", "lag_seconds", "envelopes", "records"
+    )

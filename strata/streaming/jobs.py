@@ -296,3 +296,29 @@ def refresh_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_all_layers_at(
         spark, paths.root, drops_table_path(tables_dir, specs.ORDERS), drops_table_path(tables_dir, specs.CUSTOMERS)
     )
+
+
+def file_key_ranges(spark: SparkSession, path: str, schema, key: str) -> DataFrame:
+    """Per data file of a stored table: rows and the key range it holds.
+
+    Computed by a distributed aggregation over the table grouped by each row's
+    source file (`_metadata.file_name`), so it scales with the table.
+    """
+    return (
+        spark.read.schema(schema)
+        .parquet(path)
+        .groupBy(F.col("_metadata.file_name").alias("file_name"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min(key).alias("min_key"),
+            F.max(key).alias("max_key"),
+        )
+    )
+
+
+def clustered_order_file_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Layout check of the clustered silver orders copy: one row per file with
+    its row count and order_id range; ranges of different files never overlap."""
+    paths, _ = _silver_only(spark, tables_dir, specs.ORDERS)
+    path = cluster_silver(spark, paths, specs.ORDERS, target_bytes=256 * 1024)
+    return file_key_ranges(spark, path, specs.SILVER_ORDERS, "order_id")

@@ -124,3 +124,17 @@ def test_run_counts_match_daily_streaming_runs(spark, scratch):
         assert bc - before_bc == want.bronze_customers_added
         assert summary.count() == want.summary_rows
         assert summary.agg(F.sum("total_orders")).first()[0] == want.summary_orders
+
+
+def test_late_files_and_clustered_ranges(spark, tables_small):
+    from strata.plans import quality
+    from strata.streaming import jobs
+
+    late = quality.late_landing_files(spark, tables_small).collect()
+    assert late and all(r.lag_seconds >= 7 * 86400 for r in late)
+    ranges = sorted((r.min_key, r.max_key, r.rows) for r in jobs.clustered_order_file_ranges(spark, tables_small).collect())
+    assert len(ranges) > 1
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    from strata.plans import layers
+
+    assert sum(r[2] for r in ranges) == layers.silver_orders(spark, tables_small).count()
