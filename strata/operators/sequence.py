@@ -1,4 +1,4 @@
-"""Ranks and running totals within groups that may be very large.
+"""Ranks, running totals and neighbours within groups that may be very large.
 
 A window partitioned by the group key puts a whole group in one task, so a
 key holding a third of all rows makes one task do a third of the work.  Here
@@ -69,3 +69,54 @@ def running_totals(
     helper = ["_slice", "_local_n", "_g", "_s", "_n_before"]
     helper += [f"_local_{n}" for n in sums] + [f"_before_{n}" for n in sums]
     return out.drop(*helper)
+
+
+def neighbours(
+    df: DataFrame,
+    group: str,
+    order: Sequence[str],
+    carry: Sequence[str],
+    partitions: int,
+    before: str | None = "_before",
+    after: str | None = "_after",
+) -> DataFrame:
+    """Add the `carry` columns of the previous and next row of each group.
+
+    `before` / `after` name struct columns holding the `carry` values of the
+    row just before and just after in the group, ordered ascending by `order`
+    (which must not tie within a group); they are NULL at the group's ends.
+    Pass None to leave one out.  The result equals `lag` / `lead` over a
+    window per group, but a large group is cut into range-partitioned slices:
+    rows look up their neighbours within their slice, and the first and last
+    row of every slice (one row per slice, so at most `partitions` rows, which
+    is broadcast) supply the neighbours across slice borders.
+    """
+    carried = F.struct(*[F.col(c) for c in carry])
+    position = F.struct(F.col(group), *[F.col(c) for c in order])
+    ranged = (
+        df.repartitionByRange(partitions, F.col(group), *[F.col(c) for c in order])
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_carried", carried)
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("_slice", group).orderBy(*[F.col(c) for c in order])
+    edge = F.struct(F.col(group).alias("g"), F.col("_carried").alias("c"))
+    edges = ranged.groupBy("_slice").agg(
+        F.min_by(edge, position).alias("_head"), F.max_by(edge, position).alias("_tail")
+    )
+    by_slice = Window.orderBy("_slice")
+    links = edges.select(
+        F.col("_slice").alias("_s"),
+        F.lag("_tail").over(by_slice).alias("_tail_before"),
+        F.lead("_head").over(by_slice).alias("_head_after"),
+    )
+    out = ranged.join(F.broadcast(links), F.col("_slice") == F.col("_s"))
+    if before is not None:
+        local = F.lag("_carried").over(within)
+        across = F.when(F.col("_tail_before.g").eqNullSafe(F.col(group)), F.col("_tail_before.c"))
+        out = out.withColumn(before, F.coalesce(local, across))
+    if after is not None:
+        local = F.lead("_carried").over(within)
+        across = F.when(F.col("_head_after.g").eqNullSafe(F.col(group)), F.col("_head_after.c"))
+        out = out.withColumn(after, F.coalesce(local, across))
+    return out.drop("_slice", "_carried", "_s", "_tail_before", "_head_after")

@@ -1,16 +1,19 @@
 """Pick one version of each key, and build version histories.
 
-All operators here are aggregations or windows keyed on the business key, so
-they shuffle once on that key; the aggregations combine map-side first.
+The picks are aggregations keyed on the business key, so they shuffle once on
+that key and combine map-side first; histories walk each key's records in
+order over range-partitioned slices, so a much-redelivered key is split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.sequence import neighbours
+
 
 def _ordering(order_cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order_cols])
@@ -71,6 +74,7 @@ def version_history(
     records: DataFrame,
     key: str,
     version_cols: Sequence[str],
+    partitions: int,
     order_cols: Sequence[str] = ("landed_at", "drop_id", "pos"),
     time_col: str = "landed_at",
 ) -> DataFrame:
@@ -81,20 +85,24 @@ def version_history(
     return to an older tuple is a new version.  Output: key, version columns,
     valid_from, valid_to (next version's valid_from, NULL for the last) and
     is_current.
+
+    One key may be redelivered a very large number of times, so the previous
+    record and the next change come from range-partitioned slices
+    (`strata.operators.sequence.neighbours`), not from one window per key.
+    `order_cols` must not tie within a key.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order_cols])
     tuple_col = F.struct(*[F.col(c) for c in version_cols])
-    changes = (
-        records.filter(F.col(key).isNotNull())
-        .withColumn("_t", tuple_col)
-        .withColumn("_prev", F.lag("_t").over(w))
-        .filter(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("_t")))
-    )
-    w2 = Window.partitionBy(key).orderBy(*[F.col(c) for c in order_cols])
-    return changes.select(
+    kept = list(dict.fromkeys([key, *version_cols, *order_cols, time_col]))
+    recs = records.filter(F.col(key).isNotNull()).select(*kept).withColumn("_t", tuple_col)
+    steps = neighbours(recs, key, order_cols, ["_t"], partitions, after=None)
+    changes = steps.filter(
+        F.col("_before").isNull() | ~F.col("_before._t").eqNullSafe(F.col("_t"))
+    ).drop("_before", "_t")
+    linked = neighbours(changes, key, order_cols, [time_col], partitions, before=None)
+    return linked.select(
         key,
         *version_cols,
         F.col(time_col).alias("valid_from"),
-        F.lead(time_col).over(w2).alias("valid_to"),
-        F.lead(F.lit(1)).over(w2).isNull().alias("is_current"),
+        F.col(f"_after.{time_col}").alias("valid_to"),
+        F.col("_after").isNull().alias("is_current"),
     )

@@ -7,10 +7,11 @@ status transitions, and current-state tables where the latest delivery wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import specs
+from strata.operators.sequence import neighbours
 from strata.operators.versions import distinct_versions, latest_version, version_history
 from strata.plans import layers, marts
 
@@ -21,12 +22,17 @@ def _cleansed_records(spark: SparkSession, tables_dir: str, entity: specs.Entity
     return recs.withColumns(layers.silver_expressions(entity))
 
 
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per change of (customer_id, amount, order_status) of each order."""
     return version_history(
         _cleansed_records(spark, tables_dir, specs.ORDERS),
         "order_id",
         ["customer_id", "amount", "order_status"],
+        _partitions(spark),
     )
 
 
@@ -36,6 +42,7 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         _cleansed_records(spark, tables_dir, specs.CUSTOMERS),
         "customer_id",
         ["customer_name", "state"],
+        _partitions(spark),
     )
 
 
@@ -67,7 +74,9 @@ def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of status changes across redeliveries of each order.
 
     Records are first reduced to one status per (order, landing time); an order
-    whose records at one landing time disagree is left out.
+    whose records at one landing time disagree is left out.  The previous
+    landing time's status comes from range-partitioned slices, so an order
+    redelivered very often is not walked by one task.
     """
     recs = _cleansed_records(spark, tables_dir, specs.ORDERS)
     per_time = recs.groupBy("order_id", "landed_at").agg(
@@ -76,11 +85,17 @@ def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     disputed = per_time.filter(F.col("_n") > 1).select("order_id").distinct()
     agreed = per_time.join(disputed, "order_id", "left_anti")
-    w = Window.partitionBy("order_id").orderBy("landed_at")
-    steps = agreed.select(
+    walked = neighbours(
+        agreed.select("order_id", "landed_at", "order_status"),
         "order_id",
-        F.lag(F.struct("order_status")).over(w).alias("_prev"),
-        F.col("order_status").alias("to_status"),
+        ["landed_at"],
+        ["order_status"],
+        _partitions(spark),
+        before="_prev",
+        after=None,
+    )
+    steps = walked.select(
+        "order_id", "_prev", F.col("order_status").alias("to_status")
     ).filter(
         F.col("_prev").isNotNull() & ~F.col("_prev.order_status").eqNullSafe(F.col("to_status"))
     )
@@ -131,3 +146,57 @@ FROM (SELECT landed_at, unnest(data) AS rec FROM customer_drops)
 WHERE rec.customer_id IS NOT NULL
 GROUP BY 1 HAVING versions >= 2
 """
+
+_ORDER_RECORDS_SQL = """
+SELECT drop_id, landed_at, pos, rec.order_id AS order_id, rec.customer_id AS customer_id,
+       CAST(rec.amount AS DOUBLE) AS amount, upper(trim(rec.order_status, ' ')) AS order_status
+FROM (SELECT drop_id, landed_at, unnest(orders) AS rec,
+             generate_subscripts(orders, 1) AS pos FROM order_drops)
+WHERE rec.order_id IS NOT NULL
+"""
+
+ORDER_HISTORY_SQL = f"""
+WITH r AS ({_ORDER_RECORDS_SQL}),
+c AS (SELECT *, {{'c': customer_id, 'a': amount, 's': order_status}} AS t,
+             lag({{'c': customer_id, 'a': amount, 's': order_status}}) OVER w AS prev
+      FROM r WINDOW w AS (PARTITION BY order_id ORDER BY landed_at, drop_id, pos)),
+v AS (SELECT * FROM c WHERE prev IS NULL OR prev IS DISTINCT FROM t)
+SELECT order_id, customer_id, amount, order_status, landed_at AS valid_from,
+       lead(landed_at) OVER w AS valid_to,
+       row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC, drop_id DESC, pos DESC) = 1
+           AS is_current
+FROM v WINDOW w AS (PARTITION BY order_id ORDER BY landed_at, drop_id, pos)
+"""
+
+CUSTOMER_HISTORY_SQL = """
+WITH r AS (
+    SELECT drop_id, landed_at, pos, rec.customer_id AS customer_id,
+           trim(rec.customer_name, ' ') AS customer_name, trim(rec.state, ' ') AS state
+    FROM (SELECT drop_id, landed_at, unnest(data) AS rec,
+                 generate_subscripts(data, 1) AS pos FROM customer_drops)
+    WHERE rec.customer_id IS NOT NULL),
+c AS (SELECT *, {'n': customer_name, 's': state} AS t,
+             lag({'n': customer_name, 's': state}) OVER w AS prev
+      FROM r WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at, drop_id, pos)),
+v AS (SELECT * FROM c WHERE prev IS NULL OR prev IS DISTINCT FROM t)
+SELECT customer_id, customer_name, state, landed_at AS valid_from,
+       lead(landed_at) OVER w AS valid_to,
+       row_number() OVER (PARTITION BY customer_id ORDER BY landed_at DESC, drop_id DESC, pos DESC) = 1
+           AS is_current
+FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at, drop_id, pos)
+"""
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""
+WITH r AS ({_ORDER_RECORDS_SQL}),
+t AS (SELECT order_id, landed_at, COUNT(DISTINCT {{'s': order_status}}) AS n,
+             MIN(order_status) AS order_status
+      FROM r GROUP BY order_id, landed_at),
+ok AS (SELECT * FROM t WHERE order_id NOT IN (SELECT order_id FROM t WHERE n > 1)),
+s AS (SELECT order_id, order_status AS to_status,
+             lag({{'s': order_status}}) OVER (PARTITION BY order_id ORDER BY landed_at) AS prev
+      FROM ok)
+SELECT prev.s AS from_status, to_status, COUNT(*) AS transitions,
+       COUNT(DISTINCT order_id) AS orders
+FROM s WHERE prev IS NOT NULL AND prev.s IS DISTINCT FROM to_status
+GROUP BY prev.s, to_status
+"""

@@ -172,24 +172,33 @@ def landing_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redelivered_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drops carrying the same non-empty envelope as an earlier drop."""
+    """Drops carrying the same non-empty envelope as an earlier drop.
+
+    The first delivery of each envelope content is an aggregation (combined
+    map-side, so repeats within a partition collapse before the shuffle); the
+    drops are then joined to the contents delivered more than once.  A content
+    redelivered very often is one hot join key, which adaptive execution
+    splits across tasks, instead of one window partition walked by one task.
+    """
     frames = []
     for entity in (specs.ORDERS, specs.CUSTOMERS):
+        content = entity.array_field
         drops = read_drops(spark, tables_dir, entity).filter(
-            F.col(entity.array_field).isNotNull() & (F.size(entity.array_field) > 0)
+            F.col(content).isNotNull() & (F.size(content) > 0)
         )
-        w = Window.partitionBy(entity.array_field)
-        first = F.min(F.struct("landed_at", "drop_id")).over(w)
-        frames.append(
-            drops.select(
-                F.lit(entity.name).alias("entity"),
-                "drop_id",
-                "landed_at",
-                first.alias("_first"),
+        firsts = (
+            drops.groupBy(F.col(content).alias("_content"))
+            .agg(
+                F.min(F.struct("landed_at", "drop_id")).alias("_first"),
+                F.count(F.lit(1)).alias("_deliveries"),
             )
+            .filter(F.col("_deliveries") > 1)
+        )
+        frames.append(
+            drops.join(firsts, drops[content] == firsts["_content"])
             .filter(F.col("drop_id") != F.col("_first.drop_id"))
             .select(
-                "entity",
+                F.lit(entity.name).alias("entity"),
                 "drop_id",
                 F.col("_first.drop_id").alias("first_drop_id"),
                 "landed_at",

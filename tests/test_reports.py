@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.operators.sequence import running_totals
+from strata.operators.sequence import neighbours, running_totals
 from strata.functions import fold_key
 from strata.plans import activity, marts, names, schedule
 from tests import helpers
@@ -32,6 +32,28 @@ def test_running_totals_split_a_hot_group(spark):
         assert (pd.isna(a) and pd.isna(b)) or math.isclose(a, b, rel_tol=1e-12)
 
 
+def test_neighbours_match_lag_and_lead_across_slices(spark):
+    # made-up rows: group 1 holds most rows and spans several slices; a NULL
+    # group, a NULL value and single-row groups sit beside it
+    rows = [(1, i, None if i % 13 == 0 else f"v{i % 5}") for i in range(500)]
+    rows += [(2, 0, "a"), (3, 0, "b"), (3, 1, "c"), (None, 0, "n"), (None, 1, "m")]
+    df = spark.createDataFrame(rows, "g int, t int, v string")
+    got = neighbours(df, "g", ["t"], ["v"], partitions=8).select(
+        "g", "t", F.col("_before.v").alias("b"), F.col("_before").isNull().alias("b0"),
+        F.col("_after.v").alias("a"), F.col("_after").isNull().alias("a0"),
+    )
+    w = Window.partitionBy("g").orderBy("t")
+    ref = df.select(
+        "g", "t", F.lag("v").over(w).alias("rb"), (F.row_number().over(w) == 1).alias("rb0"),
+        F.lead("v").over(w).alias("ra"), F.lead(F.lit(1)).over(w).isNull().alias("ra0"),
+    )
+    m = got.toPandas().merge(ref.toPandas(), on=["g", "t"], how="outer")
+    assert len(m) == len(rows)
+    assert (m["b0"] == m["rb0"]).all() and (m["a0"] == m["ra0"]).all()
+    for x, y in list(zip(m["b"], m["rb"])) + list(zip(m["a"], m["ra"])):
+        assert (pd.isna(x) and pd.isna(y)) or x == y
+
+
 def test_running_spend_ends_at_summary_totals(spark, tables_odd):
     run = activity.running_spend_per_customer(spark, tables_odd)
     last = run.groupBy("customer_id").agg(
