@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.sources.storage import cut_lineage
+
 
 def running_totals(
     df: DataFrame,
@@ -33,10 +35,9 @@ def running_totals(
     `name -> column` in `sums`, the running sum of that column up to and
     including the row (NULL until the first non-NULL value, NaN from the first
     NaN on)."""
-    ranged = (
+    ranged = cut_lineage(
         df.repartitionByRange(partitions, F.col(group).asc_nulls_first(), *order)
         .withColumn("_slice", F.spark_partition_id())
-        .checkpoint(eager=True)
     )
     upto = Window.partitionBy("_slice", group).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -93,11 +94,10 @@ def neighbours(
     """
     carried = F.struct(*[F.col(c) for c in carry])
     position = F.struct(F.col(group), *[F.col(c) for c in order])
-    ranged = (
+    ranged = cut_lineage(
         df.repartitionByRange(partitions, F.col(group), *[F.col(c) for c in order])
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_carried", carried)
-        .checkpoint(eager=True)
     )
     within = Window.partitionBy("_slice", group).orderBy(*[F.col(c) for c in order])
     edge = F.struct(F.col(group).alias("g"), F.col("_carried").alias("c"))
