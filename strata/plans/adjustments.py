@@ -159,3 +159,10 @@ flagged AS (
   FROM price_adjustments a LEFT JOIN known k ON a.order_id = k.order_id)
 SELECT * FROM flagged WHERE len(problems) > 0
 """
+
+ORDERS_WITH_ADJUSTMENTS_SQL = f"""
+WITH so AS ({layers.SILVER_ORDERS_SQL}), a AS ({ORDER_ADJUSTMENT_SUMMARY_SQL})
+SELECT so.order_id, so.customer_id, so.amount, COALESCE(a.adjustments, 0) AS adjustments,
+       a.total_discount, a.latest_net_price, a.latest_net_price - so.amount AS net_change
+FROM so LEFT JOIN a ON so.order_id = a.order_id
+"""

@@ -318,3 +318,14 @@ SELECT CASE GROUPING(state, order_status) WHEN 0 THEN 'state_status' WHEN 1 THEN
        SUM(amount) AS amount
 FROM j GROUP BY ROLLUP (state, order_status)
 """
+
+CUSTOMER_RANK_IN_STATE_SQL = f"""
+WITH s AS ({CUSTOMER_SALES_SUMMARY_SQL}),
+r AS (SELECT *, total_spent IS NOT NULL AND NOT isnan(total_spent) AS ok FROM s)
+SELECT customer_id, state, total_spent,
+       CASE WHEN ok THEN CAST(row_number() OVER (
+           PARTITION BY state, ok ORDER BY total_spent DESC, customer_id) AS INTEGER) END AS state_rank,
+       CASE WHEN ok THEN total_spent / NULLIF(SUM(CASE WHEN ok THEN total_spent END)
+           OVER (PARTITION BY state), 0) END AS share_of_state
+FROM r
+"""

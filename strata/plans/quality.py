@@ -283,3 +283,19 @@ def late_landing_files(spark: SparkSession, tables_dir: str, min_lag_days: int =
     return inventory.filter(F.col("lag_seconds") >= min_lag_days * 86400).select(
         "entity", "source_file", "landed_at", "modified_at", "lag_seconds", "envelopes", "records"
     )
+
+REDELIVERED_ENVELOPES_SQL = """
+WITH o AS (
+    SELECT 'orders' AS entity, drop_id, landed_at,
+           first_value(drop_id) OVER w AS first_drop_id, first_value(landed_at) OVER w AS first_landed_at
+    FROM order_drops WHERE len(orders) > 0
+    WINDOW w AS (PARTITION BY orders ORDER BY landed_at, drop_id)),
+c AS (
+    SELECT 'customers' AS entity, drop_id, landed_at,
+           first_value(drop_id) OVER w AS first_drop_id, first_value(landed_at) OVER w AS first_landed_at
+    FROM customer_drops WHERE len(data) > 0
+    WINDOW w AS (PARTITION BY data ORDER BY landed_at, drop_id))
+SELECT entity, drop_id, first_drop_id, landed_at, first_landed_at FROM o WHERE drop_id <> first_drop_id
+UNION ALL
+SELECT entity, drop_id, first_drop_id, landed_at, first_landed_at FROM c WHERE drop_id <> first_drop_id
+"""
