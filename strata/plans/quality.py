@@ -299,3 +299,66 @@ SELECT entity, drop_id, first_drop_id, landed_at, first_landed_at FROM o WHERE d
 UNION ALL
 SELECT entity, drop_id, first_drop_id, landed_at, first_landed_at FROM c WHERE drop_id <> first_drop_id
 """
+
+# White space here is ASCII blanks plus the Unicode space separators.
+ORDER_QUALITY_PROFILE_SQL = r"""
+WITH e AS (
+    SELECT COUNT(*) AS envelopes,
+           COUNT(*) FILTER (WHERE orders IS NULL OR len(orders) = 0) AS empty_envelopes,
+           COALESCE(SUM(len(orders)), 0) AS records,
+           COALESCE(SUM(len(list_filter(orders, lambda x: x IS NULL))), 0) AS null_elements
+    FROM order_drops),
+r AS (SELECT unnest(orders) AS rec FROM order_drops),
+s AS (
+    SELECT COUNT(*) FILTER (WHERE rec IS NOT NULL AND rec.order_id IS NULL) AS null_order_ids,
+           COUNT(*) FILTER (WHERE rec IS NOT NULL AND rec.customer_id IS NULL) AS null_customer_ids,
+           COUNT(*) FILTER (WHERE rec IS NOT NULL AND rec.amount IS NULL) AS null_amounts,
+           COUNT(*) FILTER (WHERE rec IS NOT NULL AND isnan(rec.amount)) AS nan_amounts,
+           COUNT(*) FILTER (WHERE rec IS NOT NULL AND rec.amount < 0) AS negative_amounts,
+           COUNT(*) FILTER (WHERE rec IS NOT NULL AND rec.amount = 0) AS zero_amounts,
+           COUNT(*) FILTER (WHERE rec IS NOT NULL AND rec.order_status IS NULL) AS null_statuses,
+           COUNT(*) FILTER (WHERE rec IS NOT NULL
+                            AND regexp_full_match(rec.order_status, '[\s\p{Z}]*')) AS blank_statuses,
+           COUNT(DISTINCT rec.order_id) AS distinct_orders,
+           COUNT(*) - COUNT(DISTINCT rec) - MAX(CASE WHEN rec IS NULL THEN 1 ELSE 0 END)
+               AS repeated_records
+    FROM r),
+k AS (
+    SELECT COUNT(*) AS conflicting_orders FROM (
+        SELECT rec.order_id FROM r WHERE rec.order_id IS NOT NULL
+        GROUP BY rec.order_id HAVING COUNT(DISTINCT rec) >= 2))
+SELECT e.*, s.null_order_ids, s.null_customer_ids, s.null_amounts, s.nan_amounts,
+       s.negative_amounts, s.zero_amounts, s.null_statuses, s.blank_statuses, s.distinct_orders,
+       COALESCE(s.repeated_records, 0) AS repeated_records, k.conflicting_orders
+FROM e, s, k
+"""
+
+CUSTOMER_QUALITY_PROFILE_SQL = r"""
+WITH e AS (
+    SELECT COUNT(*) AS envelopes,
+           COUNT(*) FILTER (WHERE data IS NULL OR len(data) = 0) AS empty_envelopes,
+           COALESCE(SUM(len(data)), 0) AS records,
+           COALESCE(SUM(len(list_filter(data, lambda x: x IS NULL))), 0) AS null_elements
+    FROM customer_drops),
+r AS (SELECT unnest(data) AS rec FROM customer_drops),
+b AS (SELECT rec, regexp_full_match(rec.customer_name, '[\s\p{Z}]*') AS blank_name,
+             regexp_full_match(rec.state, '[\s\p{Z}]*') AS blank_state FROM r),
+s AS (
+    SELECT COUNT(*) FILTER (WHERE rec IS NOT NULL AND rec.customer_id IS NULL) AS null_customer_ids,
+           COUNT(*) FILTER (WHERE rec IS NOT NULL AND rec.customer_name IS NULL) AS null_names,
+           COUNT(*) FILTER (WHERE rec IS NOT NULL AND rec.state IS NULL) AS null_states,
+           COUNT(*) FILTER (WHERE rec IS NOT NULL AND blank_name) AS blank_names,
+           COUNT(*) FILTER (WHERE rec IS NOT NULL AND blank_state) AS blank_states,
+           COUNT(*) FILTER (WHERE rec IS NOT NULL AND NOT blank_name
+                            AND regexp_matches(rec.customer_name, '^[\s\p{Z}]|[\s\p{Z}]$'))
+               AS padded_names,
+           COUNT(*) FILTER (WHERE rec IS NOT NULL
+                            AND regexp_matches(rec.customer_name, '[^\x00-\x7F]')) AS non_ascii_names,
+           COUNT(DISTINCT rec.customer_id) AS distinct_customers
+    FROM b),
+k AS (
+    SELECT COUNT(*) AS conflicting_customers FROM (
+        SELECT rec.customer_id FROM r WHERE rec.customer_id IS NOT NULL
+        GROUP BY rec.customer_id HAVING COUNT(DISTINCT rec) >= 2))
+SELECT e.*, s.*, k.conflicting_customers FROM e, s, k
+"""
