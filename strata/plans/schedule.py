@@ -185,3 +185,69 @@ SELECT so.order_id, so.customer_id, so.accepted_at, seen.first_seen AS customer_
 FROM so LEFT JOIN seen ON so.customer_id = seen.customer_id
 WHERE so.customer_id IS NOT NULL AND (seen.first_seen IS NULL OR seen.first_seen > so.accepted_at)
 """
+
+
+def _next_run_sql(ts: str, hour: int = RUN_HOUR) -> str:
+    """DuckDB expression: the first daily run (hour:00 UTC) at or after `ts`."""
+    offset = hour * 3600
+    return (
+        f"to_timestamp(ceil((epoch_us({ts}) - {offset * 1_000_000}) / 86400000000) * 86400 + {offset})"
+    )
+
+
+_SCHEDULE_STEPS_SQL = f"""
+so AS ({layers.SILVER_ORDERS_SQL}), sc AS ({layers.SILVER_CUSTOMERS_SQL}),
+steps AS (
+    SELECT so.customer_id, sc.customer_name, sc.state, so.amount,
+           greatest({_next_run_sql('so.accepted_at')}, {_next_run_sql('sc.accepted_at')}) AS run_at
+    FROM so JOIN sc ON so.customer_id = sc.customer_id)
+"""
+
+DAILY_REFRESH_RUN_COUNTS_SQL = f"""
+WITH lt AS (SELECT landed_at FROM order_drops UNION ALL SELECT landed_at FROM customer_drops),
+bounds AS (SELECT epoch({_next_run_sql('MIN(landed_at)')}) AS lo,
+                  epoch({_next_run_sql('MAX(landed_at)')}) AS hi FROM lt),
+runs AS (SELECT to_timestamp(s) AS run_at
+         FROM (SELECT unnest(range(CAST(lo AS BIGINT), CAST(hi AS BIGINT) + 1, 86400)) AS s FROM bounds)),
+ok AS (SELECT rec.order_id AS k, MIN(landed_at) AS t
+       FROM (SELECT landed_at, unnest(orders) AS rec FROM order_drops) GROUP BY 1),
+ck AS (SELECT rec.customer_id AS k, MIN(landed_at) AS t
+       FROM (SELECT landed_at, unnest(data) AS rec FROM customer_drops) GROUP BY 1),
+bo AS (SELECT {_next_run_sql('t')} AS run_at, COUNT(*) AS b, COUNT(k) AS s FROM ok GROUP BY 1),
+bc AS (SELECT {_next_run_sql('t')} AS run_at, COUNT(*) AS b, COUNT(k) AS s FROM ck GROUP BY 1),
+{_SCHEDULE_STEPS_SQL},
+nr AS (SELECT run_at, COUNT(*) AS n
+       FROM (SELECT customer_id, MIN(run_at) AS run_at FROM steps GROUP BY 1) GROUP BY 1),
+no AS (SELECT run_at, COUNT(*) AS n FROM steps GROUP BY 1)
+SELECT runs.run_at,
+       COALESCE(bo.b, 0) AS bronze_orders_added, COALESCE(bo.s, 0) AS silver_orders_added,
+       COALESCE(bc.b, 0) AS bronze_customers_added, COALESCE(bc.s, 0) AS silver_customers_added,
+       CAST(SUM(COALESCE(nr.n, 0)) OVER (ORDER BY runs.run_at) AS BIGINT) AS summary_rows,
+       CAST(SUM(COALESCE(no.n, 0)) OVER (ORDER BY runs.run_at) AS BIGINT) AS summary_orders
+FROM runs
+LEFT JOIN bo ON bo.run_at = runs.run_at LEFT JOIN bc ON bc.run_at = runs.run_at
+LEFT JOIN nr ON nr.run_at = runs.run_at LEFT JOIN no ON no.run_at = runs.run_at
+"""
+
+DAILY_SUMMARY_CHANGES_SQL = f"""
+WITH {_SCHEDULE_STEPS_SQL},
+p AS (SELECT run_at, customer_id, any_value(customer_name) AS customer_name,
+             any_value(state) AS state, COUNT(*) AS n, SUM(amount) AS amount
+      FROM steps GROUP BY run_at, customer_id)
+SELECT run_at, customer_id,
+       CASE WHEN row_number() OVER w = 1 THEN 'new' ELSE 'changed' END AS change,
+       customer_name, state,
+       SUM(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_spent,
+       CAST(SUM(n) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_orders
+FROM p WINDOW w AS (PARTITION BY customer_id ORDER BY run_at)
+"""
+
+CUSTOMER_SALES_SUMMARY_AS_OF_SQL = f"""
+WITH order_drops_as_of AS (
+    SELECT * FROM order_drops WHERE landed_at <= TIMESTAMPTZ '2026-02-15 00:00:00+00'),
+customer_drops_as_of AS (
+    SELECT * FROM customer_drops WHERE landed_at <= TIMESTAMPTZ '2026-02-15 00:00:00+00'),
+s AS ({marts.CUSTOMER_SALES_SUMMARY_SQL.replace("FROM order_drops", "FROM order_drops_as_of")
+       .replace("FROM customer_drops", "FROM customer_drops_as_of")})
+SELECT * FROM s
+"""

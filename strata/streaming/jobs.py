@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from strata import specs
 from strata.operators.flatten import envelope_records
 from strata.operators.layout import DEFAULT_TARGET_BYTES, compact, compact_and_cluster
+from strata.plans.layers import SILVER_ORDERS_SQL
 from strata.plans.marts import summarize_customer_sales, with_gold_stamp
 from strata.sources import snapshots, storage
 from strata.sources.tables import drop_table_stream_source
@@ -322,3 +323,10 @@ def clustered_order_file_ranges(spark: SparkSession, tables_dir: str) -> DataFra
     paths, _ = _silver_only(spark, tables_dir, specs.ORDERS)
     path = cluster_silver(spark, paths, specs.ORDERS, target_bytes=256 * 1024)
     return file_key_ranges(spark, path, specs.SILVER_ORDERS, "order_id")
+
+
+# Reference SQL (DuckDB dialect) for the default range of `order_range_lookup`.
+ORDER_RANGE_LOOKUP_SQL = f"""
+WITH so AS ({SILVER_ORDERS_SQL})
+SELECT order_id, customer_id, amount, order_status FROM so WHERE order_id BETWEEN 1000 AND 2000
+"""
