@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.sequence import neighbours
+from strata.sources.storage import cut_lineage
 
 
 def _ordering(order_cols: Sequence[str]) -> Column:
@@ -87,17 +88,21 @@ def version_history(
     is_current.
 
     One key may be redelivered a very large number of times, so the previous
-    record and the next change come from range-partitioned slices
-    (`strata.operators.sequence.neighbours`), not from one window per key.
-    `order_cols` must not tie within a key.
+    record and the next change come from `strata.operators.sequence.neighbours`,
+    which splits hot keys into range-partitioned slices.  The change rows are
+    checkpointed once between the two walks, so the second walk (which reads
+    its input several times) does not recompute the first.  `order_cols` must
+    not tie within a key.
     """
     tuple_col = F.struct(*[F.col(c) for c in version_cols])
     kept = list(dict.fromkeys([key, *version_cols, *order_cols, time_col]))
     recs = records.filter(F.col(key).isNotNull()).select(*kept).withColumn("_t", tuple_col)
     steps = neighbours(recs, key, order_cols, ["_t"], partitions, after=None)
-    changes = steps.filter(
-        F.col("_before").isNull() | ~F.col("_before._t").eqNullSafe(F.col("_t"))
-    ).drop("_before", "_t")
+    changes = cut_lineage(
+        steps.filter(F.col("_before").isNull() | ~F.col("_before._t").eqNullSafe(F.col("_t"))).drop(
+            "_before", "_t"
+        )
+    )
     linked = neighbours(changes, key, order_cols, [time_col], partitions, before=None)
     return linked.select(
         key,

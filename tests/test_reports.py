@@ -5,21 +5,36 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.operators.sequence import neighbours, running_totals
+from strata.operators import sequence
+from strata.operators.sequence import hot_groups, neighbours, running_totals
 from strata.functions import fold_key
 from strata.plans import activity, marts, names, schedule
 from tests import helpers
 
 
-def test_running_totals_split_a_hot_group(spark):
+def test_hot_groups_are_those_above_one_partition_share(spark):
+    # made-up rows: 10 of 40 rows in group 1, 6 in the NULL group, 4 or fewer elsewhere
+    rows = [(1,)] * 10 + [(None,)] * 6 + [(2,)] * 4 + [(g,) for g in range(3, 23)]
+    df = spark.createDataFrame(rows, "g int")
+    hot = set(hot_groups(df, "g", partitions=8))
+    assert hot == {1, None}
+
+
+def _sliced_running_totals(df, group, order, sums, partitions, rank_name="_rank"):
+    return sequence._sliced_running_totals(df, group, order, sums, partitions, rank_name)
+
+
+@pytest.mark.parametrize("totals", [running_totals, _sliced_running_totals])
+def test_running_totals_split_a_hot_group(spark, totals):
     # made-up rows: group 1 holds most rows; NULLs and a NaN in the values
     rows = [(1, i, float(i % 7) if i % 11 else None) for i in range(400)]
     rows += [(2, i, 1.0) for i in range(5)] + [(None, 0, 2.0), (3, 0, float("nan")), (3, 1, 1.0)]
     df = spark.createDataFrame(rows, "g int, t int, v double")
-    got = running_totals(df, "g", [F.col("t").asc()], {"run": "v"}, partitions=8).toPandas()
+    got = totals(df, "g", [F.col("t").asc()], {"run": "v"}, partitions=8).toPandas()
     w = Window.partitionBy("g").orderBy("t")
     ref = df.select(
         "g", "t", F.row_number().over(w).alias("r"),
@@ -32,13 +47,18 @@ def test_running_totals_split_a_hot_group(spark):
         assert (pd.isna(a) and pd.isna(b)) or math.isclose(a, b, rel_tol=1e-12)
 
 
-def test_neighbours_match_lag_and_lead_across_slices(spark):
+def _sliced_neighbours(df, group, order, carry, partitions, before="_before", after="_after"):
+    return sequence._sliced_neighbours(df, group, order, carry, partitions, before, after)
+
+
+@pytest.mark.parametrize("walk", [neighbours, _sliced_neighbours])
+def test_neighbours_match_lag_and_lead_across_slices(spark, walk):
     # made-up rows: group 1 holds most rows and spans several slices; a NULL
     # group, a NULL value and single-row groups sit beside it
     rows = [(1, i, None if i % 13 == 0 else f"v{i % 5}") for i in range(500)]
     rows += [(2, 0, "a"), (3, 0, "b"), (3, 1, "c"), (None, 0, "n"), (None, 1, "m")]
     df = spark.createDataFrame(rows, "g int, t int, v string")
-    got = neighbours(df, "g", ["t"], ["v"], partitions=8).select(
+    got = walk(df, "g", ["t"], ["v"], partitions=8).select(
         "g", "t", F.col("_before.v").alias("b"), F.col("_before").isNull().alias("b0"),
         F.col("_after.v").alias("a"), F.col("_after").isNull().alias("a0"),
     )
