@@ -92,3 +92,13 @@ def customer_orders_nested_export(spark: SparkSession, tables_dir: str) -> DataF
     marts.export_customer_documents(documents, folder)
     schema = documents.schema
     return spark.read.schema(schema).json(folder)
+
+
+# Reference SQL (DuckDB dialect): what erasing the default ids leaves, and
+# what the export holds.
+ERASE_CUSTOMERS_SQL = f"""
+WITH s AS ({marts.CUSTOMER_SALES_SUMMARY_SQL})
+SELECT * FROM s WHERE customer_id NOT IN (1, 2, 3, 999999999)
+"""
+
+EXPORT_SUMMARY_BY_STATE_SQL = marts.CUSTOMER_SALES_SUMMARY_SQL
