@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.operators.aggregate import inner_equi_join
 from strata.operators.keys import drop_null_keys
 from strata.operators.sequence import running_totals
+from strata.sources.storage import cut_lineage
 from strata.plans import layers
 
 SUMMARY_COLUMNS = ["customer_id", "customer_name", "state", "total_spent", "total_orders"]
@@ -104,9 +105,10 @@ def customer_rank_in_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     NULL rank and share.  A state may hold a large share of all customers, so
     ranks come from range-partitioned slices of each state plus the counts of
     the slices before them (`strata.operators.sequence`), not from one window
-    per state.
+    per state.  The summary columns are checkpointed once, since the hot-state
+    count, the slices, the state totals and the unranked rows all read them.
     """
-    summary = summary_frame(spark, tables_dir)
+    summary = cut_lineage(summary_frame(spark, tables_dir).select("customer_id", "state", "total_spent"))
     rankable = F.col("total_spent").isNotNull() & ~F.isnan("total_spent")
     ranked_rows = summary.filter(rankable).select("customer_id", "state", "total_spent")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
