@@ -43,9 +43,10 @@ def state_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_spelling.withColumn("variants", F.count(F.lit(1)).over(w))
 
 
-# Forms up to this length are blocked by their single-character deletions;
-# longer ones by their halves (see `one_edit_form_pairs`).
-SHORT_FORM = 32
+# Forms up to this length are blocked by their single-character deletions
+# (L + 1 keys, exact: candidates are the one-edit pairs themselves); longer
+# ones by their halves (six keys), see `one_edit_form_pairs`.
+SHORT_FORM = 128
 
 
 def _deletion_keys(form: str) -> Column:
@@ -74,25 +75,27 @@ def _half_keys(form: str) -> Column:
     )
 
 
-def one_edit_form_pairs(forms: DataFrame, block: str, form: str) -> DataFrame:
+def one_edit_form_pairs(forms: DataFrame, block: str, form: str, short_form: int = SHORT_FORM) -> DataFrame:
     """Distinct (block, form_a, form_b) with form_a < form_b one edit apart.
 
     `forms` holds one row per distinct (block, form).  Short forms emit 64-bit
     hashes of themselves (position -1) and of each single-character deletion
     (its 0-based position); two distinct forms are one edit apart exactly when
     one equals a deletion of the other, or both share the deletion at the same
-    position.  Long forms emit six half keys instead, so a form of thousands of
-    characters costs six keys, not thousands.  Forms of length SHORT_FORM and
-    SHORT_FORM + 1 emit both kinds, so pairs across the boundary still meet.
+    position.  Forms longer than `short_form` emit six half keys instead, so
+    a form of thousands of characters costs six keys, not thousands (building
+    every deletion costs the square of the length).  Forms of length
+    `short_form` and `short_form` + 1 emit both kinds, so pairs across the
+    boundary still meet.
     Every candidate is confirmed on the text with a banded Levenshtein
     distance, which also removes hash collisions.
     """
     keyed = forms.select(block, form, F.xxhash64(form).alias("_form_id"))
     length = F.char_length(form)
-    short = keyed.filter(length <= SHORT_FORM + 1).select(
+    short = keyed.filter(length <= short_form + 1).select(
         block, "_form_id", F.lit(0).alias("_kind"), F.posexplode(_deletion_keys(form)).alias("_pos", "_key")
     ).withColumn("_pos", F.col("_pos") - 1)
-    long_ = keyed.filter(length >= SHORT_FORM).select(
+    long_ = keyed.filter(length >= short_form).select(
         block, "_form_id", F.lit(1).alias("_kind"), F.lit(-2).alias("_pos"), F.explode(_half_keys(form)).alias("_key")
     )
     keys = short.unionByName(long_)

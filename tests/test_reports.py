@@ -109,18 +109,38 @@ def test_status_shares_sum_to_one(spark, tables_odd):
     assert sums.filter(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
 
 
-def test_near_duplicates_match_brute_force(spark):
+def _long_name_rows(start: int) -> list:
+    # made-up long names and one-edit variants of them: a substitution,
+    # insertion or deletion at the start, middle and end, plus two-edit and
+    # shifted variants that must not pair
+    rows, i = [], start
+    for n in (30, 31, 32, 33, 34, 47, 48, 90):
+        base = "".join(chr(ord("a") + (k * 7 + n) % 26) for k in range(n))
+        variants = [base]
+        for at in (0, n // 2, n - 1):
+            variants += [base[:at] + "z" + base[at + 1:], base[:at] + "q" + base[at:], base[:at] + base[at + 1:]]
+        variants += [base[:n // 2] + "zz" + base[n // 2 + 2:], base[1:] + "x"]
+        for v in variants:
+            rows.append((i, v, "TX"))
+            i += 1
+    return rows
+
+
+@pytest.mark.parametrize("short_form", [names.SHORT_FORM, 32, 4])
+def test_near_duplicates_match_brute_force(spark, short_form):
     # made-up names: one-edit pairs by substitution, insertion, deletion,
     # case and padding differences, a two-edit pair and another state
     rows = [
         (1, "Anna Lee", "CA"), (2, "anna  lea", " ca "), (3, "Anna Le", "CA"), (4, "Ann Lee", "CA"),
         (5, "Bob", "CA"), (6, "Bbo", "CA"), (7, "Anna Lee", "NY"), (8, "ANNA LEE", "CA"), (9, "", "CA"),
         (10, None, "CA"), (11, "Anna Lee", None),
-    ]
+    ] + _long_name_rows(100)
     forms = spark.createDataFrame(rows, "id int, name string, state string").select(
         "id", "name", fold_key("name").alias("n"), fold_key("state", upper=True).alias("s")
     )
-    pairs = names.one_edit_form_pairs(forms.select("s", "n").filter("n is not null and n != '' and s is not null").distinct(), "s", "n")
+    pairs = names.one_edit_form_pairs(
+        forms.select("s", "n").filter("n is not null and n != '' and s is not null").distinct(), "s", "n", short_form
+    )
     got = {(r.s, r.form_a, r.form_b) for r in pairs.collect()}
 
     def one_edit(a, b):
