@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strata.operators import sequence
 from strata.operators.sequence import hot_groups, neighbours, running_totals
 from strata.functions import fold_key
-from strata.plans import activity, marts, names, schedule
+from strata.plans import activity, marts, names, schedule, segments
 from tests import helpers
 
 
@@ -200,3 +200,21 @@ def test_late_files_and_clustered_ranges(spark, tables_small):
     from strata.plans import layers
 
     assert sum(r[2] for r in ranges) == layers.silver_orders(spark, tables_small).count()
+
+
+def test_spend_segments_separate_clear_groups(spark):
+    # made-up summary rows: four well-separated spend groups of ten customers,
+    # plus customers with NULL and NaN spend (zero spend for the features)
+    rows = []
+    for g, (spend, orders) in enumerate([(10.0, 1), (1e3, 10), (1e5, 100), (1e7, 1000)]):
+        for i in range(10):
+            rows.append((g * 100 + i, f"c{g}-{i}", "CA", spend * (1 + i / 100), orders + i % 2))
+    rows += [(900, "null spend", None, None, 1), (901, "nan spend", "NY", float("nan"), 1)]
+    summary = spark.createDataFrame(
+        rows, "customer_id int, customer_name string, state string, total_spent double, total_orders bigint"
+    )
+    got = {r.customer_id: r.segment for r in segments.segment_customers(summary).collect()}
+    assert set(got) == {r[0] for r in rows}
+    for g in range(4):
+        assert {got[g * 100 + i] for i in range(10)} == {g}
+    assert got[900] == 0 and got[901] == 0
