@@ -362,3 +362,28 @@ k AS (
         GROUP BY rec.customer_id HAVING COUNT(DISTINCT rec) >= 2))
 SELECT e.*, s.*, k.conflicting_customers FROM e, s, k
 """
+
+RECONCILE_LAYERS_SQL = f"""
+WITH so AS ({layers.SILVER_ORDERS_SQL}), sc AS ({layers.SILVER_CUSTOMERS_SQL}),
+s AS ({marts.CUSTOMER_SALES_SUMMARY_SQL}),
+ro AS (SELECT rec, rec.order_id AS k FROM (SELECT unnest(orders) AS rec FROM order_drops)),
+rc AS (SELECT rec, rec.customer_id AS k FROM (SELECT unnest(data) AS rec FROM customer_drops)),
+o AS (SELECT 'orders' AS entity, COUNT(rec) AS records,
+             COUNT(*) FILTER (WHERE rec IS NOT NULL AND k IS NULL) AS null_key_records,
+             COUNT(DISTINCT k) AS distinct_keys,
+             COUNT(DISTINCT k) + MAX(CASE WHEN k IS NULL THEN 1 ELSE 0 END) AS bronze_rows,
+             (SELECT COUNT(*) FROM so) AS silver_rows,
+             (SELECT COALESCE(SUM(total_orders), 0) FROM s) AS in_summary FROM ro),
+c AS (SELECT 'customers' AS entity, COUNT(rec) AS records,
+             COUNT(*) FILTER (WHERE rec IS NOT NULL AND k IS NULL) AS null_key_records,
+             COUNT(DISTINCT k) AS distinct_keys,
+             COUNT(DISTINCT k) + MAX(CASE WHEN k IS NULL THEN 1 ELSE 0 END) AS bronze_rows,
+             (SELECT COUNT(*) FROM sc) AS silver_rows,
+             (SELECT COUNT(*) FROM s) AS in_summary FROM rc),
+u AS (SELECT * FROM o UNION ALL SELECT * FROM c)
+SELECT entity, records, null_key_records, distinct_keys, bronze_rows, silver_rows,
+       CAST(in_summary AS BIGINT) AS in_summary,
+       silver_rows = distinct_keys
+           AND bronze_rows = distinct_keys + CASE WHEN null_key_records > 0 THEN 1 ELSE 0 END AS balanced
+FROM u
+"""
