@@ -158,3 +158,33 @@ def unified_customer_sales_summary(spark: SparkSession, tables_dir: str) -> Data
         )
         silver[entity.name] = kept.withColumns(layers.silver_expressions(entity))
     return marts.summarize_customer_sales(silver["orders"], silver["customers"])
+
+
+# Reference SQL (DuckDB dialect) for `landing_field_drift` over the
+# landing_lines table registered as a view; U+FEFF is the byte-order mark.
+LANDING_FIELD_DRIFT_SQL = """
+WITH l AS (
+    SELECT line_id, entity,
+           CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS doc
+    FROM landing_lines),
+v AS (SELECT line_id, entity, CAST(doc AS JSON) AS j FROM l WHERE json_valid(doc)),
+env AS (
+    SELECT line_id, entity, j AS e FROM v WHERE json_type(j) = 'OBJECT'
+    UNION ALL
+    SELECT line_id, entity, unnest(CAST(j AS JSON[])) AS e FROM v
+    WHERE json_type(j) = 'ARRAY'
+      AND len(list_filter(CAST(j AS JSON[]), lambda x: json_type(x) <> 'OBJECT')) = 0),
+mem AS (
+    SELECT line_id, entity,
+           json_extract(e, CASE entity WHEN 'orders' THEN '$."orders"' ELSE '$."data"' END) AS m
+    FROM env),
+el AS (
+    SELECT line_id, entity, unnest(CAST(m AS JSON[])) AS x FROM mem WHERE json_type(m) = 'ARRAY'),
+nm AS (
+    SELECT line_id, entity, unnest(list_distinct(json_keys(x))) AS field_name
+    FROM el WHERE json_type(x) = 'OBJECT')
+SELECT entity, field_name, COUNT(DISTINCT line_id) AS lines, COUNT(*) AS elements,
+       (entity = 'orders' AND field_name IN ('order_id', 'customer_id', 'amount', 'order_status'))
+       OR (entity = 'customers' AND field_name IN ('customer_id', 'customer_name', 'state')) AS declared
+FROM nm GROUP BY entity, field_name
+"""
