@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from strata import specs
 from strata.plans import marts
+from strata.plans.layers import SILVER_CUSTOMERS_SQL, SILVER_ORDERS_SQL
 from strata.plans.layers import silver_customers as batch_silver_customers
 from strata.plans.layers import silver_orders as batch_silver_orders
 from strata.sources import snapshots, storage
@@ -94,11 +95,20 @@ def customer_orders_nested_export(spark: SparkSession, tables_dir: str) -> DataF
     return spark.read.schema(schema).json(folder)
 
 
-# Reference SQL (DuckDB dialect): what erasing the default ids leaves, and
-# what the export holds.
+# Reference SQL (DuckDB dialect): what erasing the default ids leaves, what
+# the by-state export holds, and the nested customer documents.
 ERASE_CUSTOMERS_SQL = f"""
 WITH s AS ({marts.CUSTOMER_SALES_SUMMARY_SQL})
 SELECT * FROM s WHERE customer_id NOT IN (1, 2, 3, 999999999)
 """
 
 EXPORT_SUMMARY_BY_STATE_SQL = marts.CUSTOMER_SALES_SUMMARY_SQL
+
+CUSTOMER_ORDERS_NESTED_EXPORT_SQL = f"""
+WITH so AS ({SILVER_ORDERS_SQL}), sc AS ({SILVER_CUSTOMERS_SQL})
+SELECT sc.customer_id, sc.customer_name, sc.state, COUNT(*) AS order_count,
+       list({{'order_id': so.order_id, 'amount': so.amount, 'order_status': so.order_status}}
+            ORDER BY so.order_id) AS orders
+FROM so JOIN sc ON so.customer_id = sc.customer_id
+GROUP BY sc.customer_id, sc.customer_name, sc.state
+"""
