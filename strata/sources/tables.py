@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from strata import specs
+from strata.sources.storage import is_file
+
+#: Files are never skipped for their age: copies and archives may carry any date.
+ANY_AGE = "100000d"
+#: JSON files of either case, compressed or not.
+JSON_FILES = "*.{[jJ][sS][oO][nN],[jJ][sS][oO][nN].*}"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -62,7 +68,7 @@ def table_stream_source(
     reader = (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", "true")
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -75,15 +81,15 @@ def drop_table_stream_source(
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream a folder of drop files (Parquet) in arrival order, sub-folders included."""
-    reader = (
-        spark.readStream.schema(schema)
-        .option("maxFileAge", "3650d")
-        .option("recursiveFileLookup", "true")
-    )
+    """Stream a Parquet table of drops: a single file, or a folder of part files and sub-folders."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if is_file(spark, path):
+        # A stream watches folders, so a single file is its folder with a filter.
+        folder, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def json_stream_source(
@@ -104,10 +110,10 @@ def json_stream_source(
     return (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", "true")
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", ANY_AGE)
         .option("mode", mode)
         .option("multiLine", str(multi_line).lower())
-        .option("pathGlobFilter", "*.[jJ][sS][oO][nN]")
+        .option("pathGlobFilter", JSON_FILES)
         .json(path)
         .withColumn("source_file", F.col("_metadata.file_path"))
         .withColumn("landed_at", F.col("_metadata.file_modification_time"))

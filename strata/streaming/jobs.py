@@ -57,18 +57,8 @@ class LayerPaths:
 
 
 def drop_records_stream(spark: SparkSession, drops_path: str, entity: specs.EntitySpec) -> DataFrame:
-    """Stream of records from a folder (or file glob) of drop files."""
-    if drops_path.endswith(".parquet"):
-        folder, name = drops_path.rsplit("/", 1)
-        drops = (
-            spark.readStream.schema(entity.drops_schema)
-            .option("pathGlobFilter", name)
-            .option("maxFileAge", "3650d")
-            .parquet(folder)
-        )
-    else:
-        drops = drop_table_stream_source(spark, drops_path, entity.drops_schema)
-    return envelope_records(drops, entity)
+    """Stream of records from a table of drops, a file or a folder."""
+    return envelope_records(drop_table_stream_source(spark, drops_path, entity.drops_schema), entity)
 
 
 def run_bronze(spark: SparkSession, paths: LayerPaths, entity: specs.EntitySpec, drops_path: str) -> None:
