@@ -48,13 +48,18 @@ def summary_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def joined_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver orders with their silver customer's name and state (inner join)."""
+def orders_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and amount per (customer, status), with the customer's state (inner join).
+
+    Orders are summed before the join, so a customer with very many orders
+    enters it with one row per status.
+    """
     orders = layers.silver_orders(spark, tables_dir).filter(F.col("customer_id").isNotNull())
-    customers = layers.silver_customers(spark, tables_dir).select(
-        "customer_id", "customer_name", "state"
+    sums = orders.groupBy("customer_id", "order_status").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")
     )
-    return orders.join(customers, "customer_id", "inner")
+    customers = layers.silver_customers(spark, tables_dir).select("customer_id", "state")
+    return sums.join(customers, "customer_id", "inner")
 
 
 def customer_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,11 +149,7 @@ def customer_rank_in_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, amount and share of the customer's orders per (customer, status)."""
-    per_pair = (
-        joined_orders(spark, tables_dir)
-        .groupBy("customer_id", "order_status")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))
-    )
+    per_pair = orders_by_status(spark, tables_dir).drop("state")
     w = Window.partitionBy("customer_id")
     return per_pair.withColumn("share", F.col("orders") / F.sum("orders").over(w))
 
@@ -158,18 +159,13 @@ def sales_rollup_state_status(spark: SparkSession, tables_dir: str) -> DataFrame
 
     `rollup` computes the three levels in one aggregation; `grouping_id` tells a
     NULL state or status apart from a subtotal.  Distinct customers per group
-    is exact: customer_id is added to the grouping first (partial aggregation),
-    then counted.
+    are counted exactly, from one row per customer and status.
     """
-    joined = joined_orders(spark, tables_dir)
-    per_customer = joined.groupBy("state", "order_status", "customer_id").agg(
-        F.count(F.lit(1)).alias("_orders"), F.sum("amount").alias("_amount")
-    )
-    rolled = per_customer.rollup("state", "order_status").agg(
+    rolled = orders_by_status(spark, tables_dir).rollup("state", "order_status").agg(
         F.grouping_id().alias("_gid"),
-        F.sum("_orders").alias("orders"),
+        F.sum("orders").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
-        F.sum("_amount").alias("amount"),
+        F.sum("amount").alias("amount"),
     )
     level = (
         F.when(F.col("_gid") == 0, F.lit("state_status"))
