@@ -11,6 +11,8 @@ from strata.sources.storage import work_root
 LINE_ENDS = ("\n", ". ", "! ", "? ", ", ", "; ", ": ")
 #: Stand after lines and before chunks while a text is cut; both are noncharacters that no text holds.
 LINE_CUT, CHUNK_CUT = "\ufdd0", "\ufdd1"
+#: Hashes of document ids that a task holds to tell which texts to compare.
+DOC_SLOTS = 1 << 18
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -43,14 +45,30 @@ def _words(text: Column) -> Column:
     return F.length(text) - F.length(F.translate(text, " \n", ""))
 
 
-def _same_bytes(texts: DataFrame, shared: DataFrame) -> DataFrame:
-    """The keys of `shared` whose chunks are equal byte by byte."""
-    places = shared.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    chunks = _chunked(texts.join(places, "doc_id"))
-    wanted = F.filter("chunks", lambda _, place: F.array_contains("places", place))
-    distinct = (
-        chunks.select(F.explode(wanted).alias("chunk")).select(F.xxhash64("chunk").alias("key"), "chunk").distinct()
+def _in_runs(places: DataFrame, min_words: int) -> DataFrame:
+    """Those of `places` (doc_id, place, n_words) that lie in long enough runs, with the number of their run."""
+    # Places that follow one another have the same distance from their rank.
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
+    run = Window.partitionBy("doc_id", "run")
+    return (
+        places.withColumn("run", F.col("place") - rank)
+        .withColumn("run_words", F.sum("n_words").over(run))
+        .where(F.col("run_words") >= min_words)
+        .drop("run_words")
     )
+
+
+def _same_bytes(texts: DataFrame, copied: DataFrame) -> DataFrame:
+    """The keys of `copied` whose chunks are equal byte by byte in all documents concerned."""
+    own, first = copied.select("doc_id", "key"), copied.select(F.col("first_id").alias("doc_id"), "key")
+    wanted = own.union(first).groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    # A bounded table of hashes keeps most other documents out of the join.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(DOC_SLOTS)).alias("slot")
+    slots = own.union(first).select(slot).distinct()
+    near = texts.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi").drop("slot")
+    held = F.filter("chunks", lambda chunk: F.array_contains("keys", F.xxhash64(chunk)))
+    chunks = _chunked(near.join(wanted, "doc_id")).select(F.explode(held).alias("chunk"))
+    distinct = chunks.select(F.xxhash64("chunk").alias("key"), "chunk").distinct()
     return distinct.groupBy("key").agg(F.count("*").alias("n_texts")).where("n_texts = 1").select("key")
 
 
@@ -77,17 +95,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 24) -> DataFrame:
         "chunks",
     )
     first = found.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    shared = found.join(first.where("first_id != last_id"), "key")
-    # Places that follow one another form a run: their distance from their rank is the same.
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
+    repeated = found.join(first.where("first_id != last_id").drop("last_id"), "key").where("doc_id != first_id")
+    copied = _stored(_in_runs(repeated.dropDuplicates(["doc_id", "place"]), min_words).drop("run"), "copied")
     runs = (
-        shared.join(_same_bytes(texts, shared), "key", "left_semi")
-        .where("doc_id != first_id")
-        .dropDuplicates(["doc_id", "place"])
-        .withColumn("run", F.col("place") - rank)
+        _in_runs(copied.join(_same_bytes(texts, copied), "key", "left_semi"), min_words)
         .groupBy("doc_id", "run")
-        .agg(F.min("place").alias("start"), F.max("place").alias("end"), F.sum("n_words").alias("n_words"))
-        .where(F.col("n_words") >= min_words)
+        .agg(F.min("place").alias("start"), F.max("place").alias("end"))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("_runs"))
     )
