@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -15,45 +16,89 @@ from pyspark.sql import functions as F
 from strata.sources.storage import cut_lineage
 
 #: Ids kept for words seen before; the store is emptied when it is full.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 800_000
+#: Stands between words that are tokenised together; a single token.
+BETWEEN = "|"
+#: Punctuation that commonly ends a word.
+MARKS = ".,;:!?"
+#: Characters of text whose unknown words are tokenised together.
+TEXT_CHARS = 1_000_000
 #: Pieces of one length ranked in one group.
 SALTS = 64
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids, as little-endian 32-bit bytes, of runs of text between spaces.
 
-    The tokenizer must cut its input at spaces and drop them, so that a text's
-    ids are those of its runs put together.
+    The tokenizer must ignore case, and cut its input at spaces, which it drops,
+    and between letters and punctuation: a text's ids are then those of its
+    parts put together.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-
-    def __missing__(self, run: str) -> bytes:
-        ids = self.tokenizer.encode(run, add_special_tokens=False).ids
-        out = np.array(ids, "<u4").tobytes()
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        if len(run) <= 100:
-            self[run] = out
-        return out
-
-    def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        (self.between,) = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
+        self.known: dict[str, bytes] = {"": b""}
+
+    def learn(self, runs: set[str]) -> None:
+        """Store the ids of runs: those of a word, and of a punctuation mark that ends it."""
+        if len(self.known) + len(runs) > WORDS_KEPT:
+            self.known = {"": b""}
+        known, parts = self.known, {}
+        for run in runs - known.keys():
+            word, mark = (run[:-1], run[-1]) if run[-1] in MARKS and run[:-1].isalpha() else (run, "")
+            parts[run] = (word.lower() if word.isascii() and word.isalpha() else word), mark
+        self._encode({x for pair in parts.values() for x in pair} - known.keys())
+        for run, (word, mark) in parts.items():
+            known[run] = known[word] + known[mark]
+
+    def _encode(self, runs: set[str]) -> None:
+        """Tokenise runs together, with a mark between them that tells their ids apart."""
+        new = [run for run in runs if BETWEEN not in run]
+        lines = [f" {BETWEEN} ".join([*new[i : i + 500], ""]) for i in range(0, len(new), 500)]
+        found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.array(f.ids, "<u4") for f in found] or [np.empty(0, "<u4")])
+        ends = np.flatnonzero(ids == self.between).tolist()
+        data = ids.tobytes()
+        self.known.update((run, data[4 * a + 4 : 4 * b]) for run, a, b in zip(new, [-1, *ends], ends))
+        for run in runs.difference(new):
+            self.known[run] = np.array(self.tokenizer.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def ids(self, texts: list[str]) -> Iterator[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        self.learn(set().union(*split))
+        return (b"".join(map(self.known.__getitem__, runs)) for runs in split)
+
+
+@cache
+def word_ids(tokenizer_file: str) -> WordIds:
+    """One store for all tasks of a worker."""
+    return WordIds(tokenizer_file)
+
+
+def _portions(texts: pa.Array) -> Iterator[list[str]]:
+    """Texts in lists of bounded size."""
+    out, size = [], 0
+    for text in texts:
+        out.append(text.as_py() or "")
+        size += len(out[-1])
+        if size > TEXT_CHARS:
+            yield out
+            out, size = [], 0
+    yield out
 
 
 def _pieces(
     batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    words, end, step = WordIds(tokenizer_file), np.array([end_id], "<u4").tobytes(), 4 * capacity
+    words, end, step = word_ids(tokenizer_file), np.array([end_id], "<u4").tobytes(), 4 * capacity
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = words.ids(text.as_py() or "") + end
+        tokens = (ids for texts in _portions(batch.column("text")) for ids in words.ids(texts))
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens):
+            ids += end
             for piece, at in enumerate(range(0, len(ids), step)):
                 part = ids[at : at + step]
                 rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
