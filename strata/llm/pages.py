@@ -299,6 +299,11 @@ def template_of(wrapper: Wrapper) -> Template:
 NO_TEMPLATE = Template(frozenset(), frozenset(), "")
 
 
+@lru_cache(1000)
+def stored_template(wrapper: str | None) -> Template:
+    return template_of(Wrapper.load(wrapper)) if wrapper else NO_TEMPLATE
+
+
 def main_text(blocks: list[Block], template: Template = NO_TEMPLATE) -> str:
     """The text of a page's article.
 
@@ -370,14 +375,10 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
     hosted = pages.select("page_id", "url", "html", F.lower(F.try_parse_url(F.col("url"), F.lit("HOST"))).alias("host"))
 
-    @lru_cache(1000)
-    def template(wrapper: str | None) -> Template:
-        return template_of(Wrapper.load(wrapper)) if wrapper else NO_TEMPLATE
-
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                main_text(blocks_of(html.as_py() or ""), template(wrapper.as_py()))
+                main_text(blocks_of(html.as_py() or ""), stored_template(wrapper.as_py()))
                 for html, wrapper in zip(batch.column("html"), batch.column("wrapper"))
             ]
             yield pa.RecordBatch.from_arrays(
