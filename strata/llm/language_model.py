@@ -51,6 +51,16 @@ def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
     return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
+def packed(keys: np.ndarray) -> bytes:
+    """Ascending keys as their differences, byte by byte in planes: the upper planes are zero and compress away."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).reshape(-1), dtype=np.uint64)
+
+
 def log_scores(grams: list[np.ndarray], keys: np.ndarray, counts: np.ndarray, total: int, backoff: float) -> float:
     """The sum of log scores of a document's words.
 
@@ -109,14 +119,14 @@ def corpus_scores(docs: DataFrame, order: int, least: int, backoff: float) -> Da
             {
                 "part": pa.array([i for i, _, _ in dealt], pa.int64()),
                 "block": pa.array([block[0].as_py()] * len(dealt), pa.int64()),
-                "keys": pa.array([k.tobytes() for _, k, _ in dealt], pa.binary()),
+                "keys": pa.array([packed(k) for _, k, _ in dealt], pa.binary()),
                 "counts": pa.array([c.astype(np.uint32).tobytes() for _, _, c in dealt], pa.binary()),
             }
         )
 
     def answer(table: pa.Table) -> pa.Table:
         """The totals of one part of the count table, for each block that asked."""
-        asked = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
+        asked = [unpacked(k.as_py()) for k in table["keys"]]
         counts = [np.frombuffer(c.as_py(), np.uint32) for c in table["counts"]]
         keys, totals = _counted(np.concatenate(asked), np.concatenate(counts).astype(np.int64))
         kept = (totals >= least) | ((keys & ORDER_BITS) == 1)
@@ -125,7 +135,7 @@ def corpus_scores(docs: DataFrame, order: int, least: int, backoff: float) -> Da
         for own in asked:
             at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
             known = keys[at] == own if len(keys) else np.zeros(len(own), bool)
-            replies.append((own[known].tobytes(), totals[at[known]].tobytes() if len(keys) else b""))
+            replies.append((packed(own[known]), totals[at[known]].tobytes() if len(keys) else b""))
         return pa.table(
             {
                 "block": table["block"],
@@ -135,7 +145,7 @@ def corpus_scores(docs: DataFrame, order: int, least: int, backoff: float) -> Da
         )
 
     def score(block: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(k.as_py(), np.uint64) for k in replies["keys"]] or [np.empty(0, np.uint64)])
+        keys = np.concatenate([unpacked(k.as_py()) for k in replies["keys"]] or [np.empty(0, np.uint64)])
         totals = np.concatenate([np.frombuffer(t.as_py(), np.int64) for t in replies["totals"]] or [np.empty(0, np.int64)])
         at = np.argsort(keys)
         keys, totals, hashes = keys[at], totals[at], WordHashes()
