@@ -5,7 +5,6 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.sources.storage import cut_lineage
 
 #: Ids kept for words seen before; the store is emptied when it is full.
-WORDS_KEPT = 800_000
+WORDS_KEPT = 200_000
 #: Stands between words that are tokenised together; a single token.
 BETWEEN = "|"
 #: Punctuation that commonly ends a word.
@@ -72,12 +71,6 @@ class WordIds:
         return (b"".join(map(self.known.__getitem__, runs)) for runs in split)
 
 
-@cache
-def word_ids(tokenizer_file: str) -> WordIds:
-    """One store for all tasks of a worker."""
-    return WordIds(tokenizer_file)
-
-
 def _portions(texts: pa.Array) -> Iterator[list[str]]:
     """Texts in lists of bounded size."""
     out, size = [], 0
@@ -93,7 +86,7 @@ def _portions(texts: pa.Array) -> Iterator[list[str]]:
 def _pieces(
     batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    words, end, step = word_ids(tokenizer_file), np.array([end_id], "<u4").tobytes(), 4 * capacity
+    words, end, step = WordIds(tokenizer_file), np.array([end_id], "<u4").tobytes(), 4 * capacity
     for batch in batches:
         rows = []
         tokens = (ids for texts in _portions(batch.column("text")) for ids in words.ids(texts))
@@ -107,6 +100,8 @@ def _pieces(
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "piece", "start", "length", "ids_crc32"]
         )
+    # The worker process stays for other tasks, which need the memory.
+    pa.default_memory_pool().release_unused()
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> pd.DataFrame:
