@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -35,6 +36,8 @@ class WordIds:
     """
 
     def __init__(self, tokenizer_file: str):
+        # A task has one core: threads of the tokenizer would take those of other tasks, and memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -57,8 +60,8 @@ class WordIds:
         """Tokenise runs together, with a mark between them that tells their ids apart."""
         new = [run for run in runs if BETWEEN not in run]
         lines = [f" {BETWEEN} ".join([*new[i : i + 500], ""]) for i in range(0, len(new), 500)]
-        found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
-        ids = np.concatenate([np.array(f.ids, "<u4") for f in found] or [np.empty(0, "<u4")])
+        found = (self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
+        ids = np.concatenate([np.empty(0, "<u4"), *(np.array(f.ids, "<u4") for f in found)])
         ends = np.flatnonzero(ids == self.between).tolist()
         data = ids.tobytes()
         self.known.update((run, data[4 * a + 4 : 4 * b]) for run, a, b in zip(new, [-1, *ends], ends))
