@@ -307,11 +307,13 @@ def file_key_ranges(spark: SparkSession, path: str, schema, key: str) -> DataFra
     )
 
 
-def clustered_order_file_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clustered_order_file_ranges(
+    spark: SparkSession, tables_dir: str, target_bytes: int = DEFAULT_TARGET_BYTES
+) -> DataFrame:
     """Layout check of the clustered silver orders copy: one row per file with
     its row count and order_id range; ranges of different files never overlap."""
     paths, _ = _silver_only(spark, tables_dir, specs.ORDERS)
-    path = cluster_silver(spark, paths, specs.ORDERS, target_bytes=256 * 1024)
+    path = cluster_silver(spark, paths, specs.ORDERS, target_bytes)
     return file_key_ranges(spark, path, specs.SILVER_ORDERS, "order_id")
 
 

@@ -2,11 +2,11 @@
 
 Erasure is recorded as a table of erased customer ids under the layer root.
 Every reader of the bronze and silver layers in `strata.streaming.jobs`
-filters those ids out, the clustered and compacted copies are rewritten
-without them, and the summary is recomputed and stored as a new version.
-The streaming folders themselves stay append-only so their checkpoints keep
-working; the erased rows disappear from them physically at the next
-compaction.
+filters those ids out, the clustered copies are rewritten without them, and
+the summary is recomputed and stored as a new version.  The erased rows stay
+in the files of the streaming folders, which are append-only so that their
+checkpoints keep working, and in earlier versions of the copies and the
+summary.
 """
 
 from __future__ import annotations

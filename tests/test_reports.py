@@ -194,7 +194,8 @@ def test_late_files_and_clustered_ranges(spark, tables_small):
 
     late = quality.late_landing_files(spark, tables_small).collect()
     assert late and all(r.lag_seconds >= 7 * 86400 for r in late)
-    ranges = sorted((r.min_key, r.max_key, r.rows) for r in jobs.clustered_order_file_ranges(spark, tables_small).collect())
+    files = jobs.clustered_order_file_ranges(spark, tables_small, target_bytes=256 * 1024).collect()
+    ranges = sorted((r.min_key, r.max_key, r.rows) for r in files)
     assert len(ranges) > 1
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     from strata.plans import layers
