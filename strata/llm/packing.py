@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -15,24 +17,34 @@ from pyspark.sql import functions as F
 
 from strata.sources.storage import cut_lineage
 
-#: Ids kept for words seen before; the store is emptied when it is full.
-WORDS_KEPT = 200_000
-#: Stands between words that are tokenised together; a single token.
-BETWEEN = "|"
-#: Punctuation that commonly ends a word.
-MARKS = ".,;:!?"
-#: Characters of text whose unknown words are tokenised together.
-TEXT_CHARS = 1_000_000
+#: Words whose ids are kept; as many older ones are kept beside them.
+WORDS_KEPT = 150_000
+#: Latin letters up to U+00FF.
+LETTERS = re.compile("([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)")
+#: Text that can be cut between its letters and the rest: no contractions, special tokens or combining characters.
+SEPARABLE = re.compile("[^'|\u0100-\U0010ffff]+")
 #: Pieces of one length ranked in one group.
 SALTS = 64
 
 
-class WordIds:
+def byte_letters() -> dict[int, int]:
+    """The letters by which byte-level tokenizers write bytes: printable ones stand for themselves."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: 256 + n for n, byte in enumerate(others)}
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class WordIds(dict):
     """Token ids, as little-endian 32-bit bytes, of runs of text between spaces.
 
-    The tokenizer must ignore case, and cut its input at spaces, which it drops,
-    and between letters and punctuation: a text's ids are then those of its
-    parts put together.
+    The tokenizer must be a byte-level one that ignores case and cuts its input
+    at spaces, which it drops, and between letters and other characters: a
+    text's ids are then those of its parts put together.  Ids of recent runs
+    are kept.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -41,49 +53,33 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        (self.between,) = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
-        self.known: dict[str, bytes] = {"": b""}
-
-    def learn(self, runs: set[str]) -> None:
-        """Store the ids of runs: those of a word, and of a punctuation mark that ends it."""
-        if len(self.known) + len(runs) > WORDS_KEPT:
-            self.known = {"": b""}
-        known, parts = self.known, {}
-        for run in runs - known.keys():
-            word, mark = (run[:-1], run[-1]) if run[-1] in MARKS and run[:-1].isalpha() else (run, "")
-            parts[run] = (word.lower() if word.isascii() and word.isalpha() else word), mark
-        self._encode({x for pair in parts.values() for x in pair} - known.keys())
-        for run, (word, mark) in parts.items():
-            known[run] = known[word] + known[mark]
-
-    def _encode(self, runs: set[str]) -> None:
-        """Tokenise runs together, with a mark between them that tells their ids apart."""
-        new = [run for run in runs if BETWEEN not in run]
-        lines = [f" {BETWEEN} ".join([*new[i : i + 500], ""]) for i in range(0, len(new), 500)]
-        found = (self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
-        ids = np.concatenate([np.empty(0, "<u4"), *(np.array(f.ids, "<u4") for f in found)])
-        ends = np.flatnonzero(ids == self.between).tolist()
-        data = ids.tobytes()
-        self.known.update((run, data[4 * a + 4 : 4 * b]) for run, a, b in zip(new, [-1, *ends], ends))
-        for run in runs.difference(new):
-            self.known[run] = np.array(self.tokenizer.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self.learn(set().union(*split))
-        return (b"".join(map(self.known.__getitem__, runs)) for runs in split)
-
-
-def _portions(texts: pa.Array) -> Iterator[list[str]]:
-    """Texts in lists of bounded size."""
-    out, size = [], 0
-    for text in texts:
-        out.append(text.as_py() or "")
-        size += len(out[-1])
-        if size > TEXT_CHARS:
-            yield out
-            out, size = [], 0
-    yield out
+        self.model, self.letters = self.tokenizer.model, byte_letters()
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, run: str) -> bytes:
+        ids = self.older.get(run)
+        if ids is None:
+            ids = self._tokenise(run)
+        if len(self) >= WORDS_KEPT:
+            self.older = dict(self)
+            self.clear()
+        self[run] = ids
+        return ids
+
+    def _tokenise(self, run: str) -> bytes:
+        if not SEPARABLE.fullmatch(run):
+            return _packed(self.tokenizer.encode(run, add_special_tokens=False).ids)
+        parts = [part for part in LETTERS.split(run.lower()) if part]
+        if parts != [run]:
+            return b"".join([self[part] for part in parts])
+        if not run[0].isalpha():
+            return _packed(self.tokenizer.encode(run, add_special_tokens=False).ids)
+        # A word needs no cutting, so the model takes it as it is.
+        written = run if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
+        return _packed([token.id for token in self.model.tokenize(written)])
+
+    def ids(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def _pieces(
@@ -92,9 +88,8 @@ def _pieces(
     words, end, step = WordIds(tokenizer_file), np.array([end_id], "<u4").tobytes(), 4 * capacity
     for batch in batches:
         rows = []
-        tokens = (ids for texts in _portions(batch.column("text")) for ids in words.ids(texts))
-        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens):
-            ids += end
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            ids = words.ids(text.as_py() or "") + end
             for piece, at in enumerate(range(0, len(ids), step)):
                 part = ids[at : at + step]
                 rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
