@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata import specs
 from strata.operators.flatten import envelope_records
 from strata.operators.versions import first_version
 from strata.plans import layers, marts
 from strata.sources import landing
-from strata.sources.tables import read_drops, read_landing_lines
+from strata.sources.storage import work_root
+from strata.sources.tables import read_drops, read_landing_lines, read_table
 
 
 def parse_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,35 +32,44 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines set aside by validation: line_id, entity, source_file, line."""
-    return bad_lines(read_landing_lines(spark, tables_dir)).select(
-        "line_id", "entity", "source_file", "line"
-    )
+def split_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store validated lines under `path` and return (good lines, quarantined lines).
+
+    Each line is validated once, by the write; both results read what it stored.
+    Blank lines count as good: they hold no records.
+    """
+    bad = ~landing.is_blank(F.col("line")) & landing.bad_line(F.col("line"), F.col("entity"))
+    lines.withColumn("bad", F.coalesce(bad, F.lit(False))).write.partitionBy("bad").parquet(path)
+    stored = lines.sparkSession.read.schema(
+        T.StructType([*lines.schema.fields, T.StructField("bad", T.BooleanType())])
+    ).parquet(path)
+    return stored.where(~F.col("bad")).drop("bad"), stored.where("bad").drop("bad")
 
 
-def split_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write bad lines to a quarantine table and return the good ones.
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines set aside by validation: line_id, entity, source_file, line.
 
-    The validity flag is computed once and the flagged lines are
-    checkpointed-by-write: the quarantine table is written first, then the
-    remaining lines are read through the same flag.
+    They are stored in a quarantine partition, beside the good lines.
     """
-    flagged = lines.withColumn(
-        "_bad", ~landing.is_blank(F.col("line")) & landing.bad_line(F.col("line"), F.col("entity"))
-    )
-    flagged.filter("_bad").drop("_bad").write.mode("append").parquet(quarantine_path)
-    return flagged.filter(~F.col("_bad")).drop("_bad")
+    _, bad = split_lines(read_landing_lines(spark, tables_dir), f"{work_root(spark, 'quarantine')}/lines")
+    return bad.select("line_id", "entity", "source_file", "line")
 
 
-def parse_order_files_whole(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order records of landing files read as one whole JSON document each.
+def whole_file_orders(lines: DataFrame) -> DataFrame:
+    """Order records of landing files that are one JSON document each.
 
     Lines are put back together per file in line_id order.  A file whose text
-    is not exactly one envelope or one array of envelopes gives no rows.
+    is not exactly one envelope or one array of envelopes gives no rows.  A
+    file whose first line is a document by itself and is followed by more text
+    cannot be one, so its lines are never put together.
     """
-    lines = read_landing_lines(spark, tables_dir).filter(F.col("entity") == specs.ORDERS.name)
-    files = lines.groupBy("source_file").agg(
+    lines = lines.filter(F.col("entity") == specs.ORDERS.name)
+    filled = lines.filter(~landing.is_blank(F.col("line")))
+    heads = filled.groupBy("source_file").agg(
+        F.min_by("line", "line_id").alias("head"), F.count(F.lit(1)).alias("filled")
+    )
+    candidates = heads.filter((F.col("filled") == 1) | ~landing.single_document(F.col("head"))).select("source_file")
+    files = filled.join(candidates, "source_file", "left_semi").groupBy("source_file").agg(
         F.array_join(
             F.transform(F.sort_array(F.collect_list(F.struct("line_id", "line"))), lambda x: x["line"]),
             "\n",
@@ -70,6 +81,13 @@ def parse_order_files_whole(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.line_records(whole, specs.ORDERS, ("source_file",)).drop("pos")
 
 
+def parse_order_files_whole(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order records of landing files read as one whole JSON document each,
+    over the files of both landing areas."""
+    line_files = whole_file_orders(read_landing_lines(spark, tables_dir))
+    return line_files.unionByName(whole_file_orders(read_table(spark, tables_dir, "landing_documents")))
+
+
 def _null_key_test(key: str):
     def test(r):
         return r.isNull() | r[key].isNull()

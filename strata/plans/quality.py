@@ -8,12 +8,11 @@ aggregate through a join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import specs
 from strata.functions import floor_seconds_between, fold_key
-from strata.operators.flatten import envelope_records
 from strata.operators.versions import distinct_versions
 from strata.plans import layers, marts
 from strata.sources.tables import read_drops
@@ -41,7 +40,7 @@ def _envelope_counts(drops: DataFrame, entity: specs.EntitySpec) -> list[Column]
     ]
 
 
-def _records_with_element_flag(drops: DataFrame, entity: specs.EntitySpec) -> DataFrame:
+def records_with_element_flag(drops: DataFrame, entity: specs.EntitySpec) -> DataFrame:
     """Exploded records plus `_elem`, the raw element struct (NULL for a NULL element)."""
     exploded = drops.select(F.explode(entity.array_field).alias("_elem"))
     return exploded.select("_elem", *[F.col(f"_elem.{f}").alias(f) for f in entity.fields])
@@ -59,7 +58,7 @@ def _conflicting_keys(recs: DataFrame, entity: specs.EntitySpec) -> Column:
 
 def _profile(spark: SparkSession, tables_dir: str, entity: specs.EntitySpec, value_counts) -> DataFrame:
     drops = read_drops(spark, tables_dir, entity)
-    recs = _records_with_element_flag(drops, entity)
+    recs = records_with_element_flag(drops, entity)
     envelope = drops.agg(*_envelope_counts(drops, entity))
     elem = F.col("_elem")
     record_stats = recs.agg(
@@ -242,20 +241,6 @@ def reconcile_layer_counts(
     )
 
 
-def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reconcile records, bronze, silver and summary counts for both entities."""
-    summary = marts.summary_frame(spark, tables_dir)
-    rows = []
-    for entity in (specs.ORDERS, specs.CUSTOMERS):
-        drops = read_drops(spark, tables_dir, entity)
-        recs = _records_with_element_flag(drops, entity)
-        entity_recs = layers.records(spark, tables_dir, entity)
-        bronze = layers.bronze_rows(entity_recs, entity, with_landing=False)
-        silver = layers.silver_rows(entity_recs, entity)
-        rows.append(reconcile_layer_counts(recs, bronze, silver, summary, entity))
-    return rows[0].unionByName(rows[1])
-
-
 # Reference SQL (DuckDB dialect) over the drop tables registered as views.
 LANDING_FILE_INVENTORY_SQL = """
 SELECT 'orders' AS entity, source_file, MIN(landed_at) AS landed_at, MIN(modified_at) AS modified_at,

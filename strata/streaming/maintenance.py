@@ -1,4 +1,4 @@
-"""Maintenance jobs over the stored layers: erasure and exports.
+"""Maintenance jobs over the stored layers: reconciliation, erasure and exports.
 
 Erasure is recorded as a table of erased customer ids under the layer root.
 Every reader of the bronze and silver layers in `strata.streaming.jobs`
@@ -18,16 +18,45 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import specs
-from strata.plans import marts
+from strata.plans import marts, quality
 from strata.plans.layers import SILVER_CUSTOMERS_SQL, SILVER_ORDERS_SQL
 from strata.plans.layers import silver_customers as batch_silver_customers
 from strata.plans.layers import silver_orders as batch_silver_orders
 from strata.sources import snapshots, storage
+from strata.sources.tables import read_drops
 from strata.streaming import jobs
 
 ERASED = T.StructType([T.StructField("customer_id", T.IntegerType())])
 
 
+def reconcile_layers_at(spark: SparkSession, paths: jobs.LayerPaths, tables_dir: str) -> DataFrame:
+    """Compare the keys of the landed drops with the row counts of the layers stored under `paths`."""
+    summary = jobs.read_summary(spark, paths)
+    orders, customers = (
+        quality.reconcile_layer_counts(
+            quality.records_with_element_flag(read_drops(spark, tables_dir, entity), entity),
+            jobs.layer_bronze(spark, paths, entity),
+            jobs.layer_silver(spark, paths, entity),
+            summary,
+            entity,
+        )
+        for entity in (specs.ORDERS, specs.CUSTOMERS)
+    )
+    return orders.unionByName(customers)
+
+
+def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh all layers from the drop tables, then reconcile what was stored."""
+    paths = jobs.LayerPaths(storage.work_root(spark, "reconcile"))
+    jobs.refresh_all_layers_at(
+        spark,
+        paths.root,
+        jobs.drops_table_path(tables_dir, specs.ORDERS),
+        jobs.drops_table_path(tables_dir, specs.CUSTOMERS),
+    )
+    return reconcile_layers_at(spark, paths, tables_dir)
+
+
 def erase_customers_at(spark: SparkSession, paths: jobs.LayerPaths, ids: DataFrame) -> DataFrame:
     """Erase the customers in `ids` (one column customer_id) from every layer
     under `paths` and return the summary that remains."""

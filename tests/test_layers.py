@@ -10,7 +10,7 @@ import pytest
 from strata import specs
 from strata.plans import layers, marts
 from strata.sources import snapshots
-from strata.streaming import jobs
+from strata.streaming import jobs, maintenance
 from strata.streaming import layers as stream_layers
 from tests import helpers
 
@@ -142,3 +142,22 @@ def test_clustered_copy_has_disjoint_key_ranges(spark, tables_small):
     assert copy.exceptAll(rows).count() == 0 and rows.exceptAll(copy).count() == 0
     again = jobs.cluster_silver(spark, paths, specs.ORDERS, target_bytes=64 * 1024)
     assert again == path
+
+
+def test_reconciliation_reads_the_stored_layers(spark, scratch):
+    tables = helpers.write_tables(
+        scratch,
+        order_drops=helpers.order_drops(spark, helpers.WAVE1_ORDERS),
+        customer_drops=helpers.customer_drops(spark, helpers.WAVE1_CUSTOMERS),
+    )
+    paths = jobs.LayerPaths(f"{scratch}/lake")
+    jobs.refresh_all_layers_at(
+        spark, paths.root, f"{tables}/order_drops.parquet", f"{tables}/customer_drops.parquet"
+    )
+    rows = {r.entity: r for r in maintenance.reconcile_layers_at(spark, paths, tables).collect()}
+    assert (rows["orders"].distinct_keys, rows["orders"].bronze_rows, rows["orders"].balanced) == (5, 6, True)
+    assert (rows["customers"].distinct_keys, rows["customers"].silver_rows, rows["customers"].balanced) == (3, 3, True)
+    # A customer without orders leaves the stored layers: only customers lose a key.
+    maintenance.erase_customers_at(spark, paths, spark.createDataFrame([(30,)], "customer_id int"))
+    rows = {r.entity: r for r in maintenance.reconcile_layers_at(spark, paths, tables).collect()}
+    assert rows["orders"].balanced and not rows["customers"].balanced

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+
+import pandas as pd
+
 from strata import specs
 from strata.plans import lines as line_reports
 from strata.sources import landing
@@ -65,11 +70,42 @@ def test_whole_file_parse_recovers_pretty_printed_document(spark):
     df = spark.createDataFrame(rows, specs.LANDING_LINES)
     line_recs = landing.parse_lines(df, specs.ORDERS).filter("source_file = 'f1.json'").count()
     assert line_recs == 0
-    from pyspark.sql import functions as F
-
-    files = df.groupBy("source_file").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_id", "line"))), lambda x: x["line"]), "\n").alias("line")
-    )
-    whole = files.filter(landing.single_document(F.col("line"))).withColumn("entity", F.lit("orders"))
-    got = landing.line_records(whole, specs.ORDERS, ("source_file",)).collect()
+    got = line_reports.whole_file_orders(df).collect()
     assert [(r.source_file, r.order_id, r.amount) for r in got] == [("f1.json", 5, 1.25)]
+
+
+def test_lines_with_more_than_one_value_give_no_records(spark):
+    one = '{"orders":[{"order_id":1}]}'
+    texts = [f"{one} trailing", f"{one} {one}", f"{one},{one}", f"\ufeff{one}", f"  {one}  ", f"[{one}]", f"{one}]", None]
+    got = landing.parse_lines(_lines(spark, texts), specs.ORDERS).collect()
+    assert sorted(r.line_id for r in got) == [3, 4, 5]
+
+
+def test_validation_of_extreme_values():
+    assert landing.line_problem('{"x":' + "[" * 200_000 + "]" * 200_000 + "}", "orders")
+    assert landing.line_problem('{"orders":[{"amount":Infinity}]}', "orders")
+    assert not landing.line_problem('{"orders":[{"amount":NaN}]}', "orders")
+    assert not landing.line_problem('{"orders":[{"other":' + "9" * 5000 + "}]}", "orders")
+    assert landing.line_problem('{"orders":[{"order_id":' + "9" * 5000 + "}]}", "orders")
+
+
+def test_split_stores_good_and_bad_lines(spark, tmp_path):
+    good, bad = line_reports.split_lines(_lines(spark, [*ORDER_LINES, None]), str(tmp_path / "lines"))
+    assert {r.line_id for r in bad.collect()} == {1, 2, 4, 6, 10}
+    assert {r.line_id for r in good.collect()} == {0, 3, 5, 7, 8, 9, 11}
+
+
+def test_whole_files_match_reading_each_file_at_once(spark, tables_small):
+    want = Counter()
+    for table in ("landing_lines", "landing_documents"):
+        lines = pd.read_parquet(f"{tables_small}/{table}.parquet").query("entity == 'orders'").sort_values("line_id")
+        for source_file, own in lines.groupby("source_file"):
+            try:
+                value = json.loads("\n".join(own["line"]).lstrip("\ufeff"))
+            except ValueError:
+                continue
+            for envelope in value if isinstance(value, list) else [value]:
+                found = envelope.get("orders")
+                want[source_file] += len(found) if isinstance(found, list) else 0
+    got = Counter(r.source_file for r in line_reports.parse_order_files_whole(spark, tables_small).collect())
+    assert got and got == +want
