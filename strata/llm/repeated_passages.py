@@ -1,4 +1,4 @@
-"""Passages repeated across documents, found by content-defined chunks of lines."""
+"""Passages repeated across documents, found by windows of whole lines."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from strata.sources.storage import work_root
 
 #: Lines end at line breaks and after punctuation: a long paragraph has many.
 LINE_ENDS = ("\n", ". ", "! ", "? ", ", ", "; ", ": ")
-#: Stand after lines and before chunks while a text is cut; both are noncharacters that no text holds.
-LINE_CUT, CHUNK_CUT = "\ufdd0", "\ufdd1"
+#: Stands after lines while a text is cut; a noncharacter that no text holds.
+LINE_CUT = "\ufdd0"
 #: Hashes of document ids that a task holds to tell which texts to compare.
 DOC_SLOTS = 1 << 18
 
@@ -22,54 +22,85 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _chunked(texts: DataFrame) -> DataFrame:
-    """`texts` with its column `text` cut into an array `chunks`; put together they are the text.
-
-    A chunk starts where the hash of a line and the line before it is even,
-    whatever surrounds the two.
-    """
-    ended = F.col("text")
+def _cut(text: str | Column) -> Column:
+    """A text with a mark after each of its lines."""
+    ended = F.col(text) if isinstance(text, str) else text
     for end in LINE_ENDS:
         ended = F.replace(ended, F.lit(end), F.lit(end + LINE_CUT))
-    lines = texts.withColumn("_lines", F.split(ended, LINE_CUT))
-    hashed = lines.withColumn("_hashes", F.transform("_lines", lambda line: F.xxhash64(line)))
-    before = F.slice(F.concat(F.array(F.lit(None).cast("long")), "_hashes"), F.lit(1), F.size("_hashes"))
-    marked = hashed.withColumn(
-        "_even", F.zip_with("_hashes", before, lambda own, last: last.isNotNull() & (F.xxhash64(own, last) % 2 == 0))
-    )
-    cut = F.zip_with("_lines", "_even", lambda line, even: F.when(even, F.concat(F.lit(CHUNK_CUT), line)).otherwise(line))
-    return marked.withColumn("chunks", F.split(F.array_join(cut, ""), CHUNK_CUT)).drop("_lines", "_hashes", "_even", "text")
+    return ended
 
 
-def _words(text: Column) -> Column:
-    return F.length(text) - F.length(F.translate(text, " \n", ""))
+def _windows(cut: Column, min_words: int) -> Column:
+    """For each line of a marked text, the fewest lines from there on that hold `min_words` words.
 
+    The last lines, with fewer words after them, have no window.
+    """
+    blank = rf"\s{LINE_CUT}"
+    words = rf"(?:[{blank}]*+[^{blank}]++){{{min_words}}}"
+    return F.regexp_extract_all(cut, F.lit(rf"(?<![^{LINE_CUT}])(?=({words}[^{LINE_CUT}]*+))"), F.lit(1))
 
-def _in_runs(places: DataFrame, min_words: int) -> DataFrame:
-    """Those of `places` (doc_id, place, n_words) that lie in long enough runs, with the number of their run."""
-    # Places that follow one another have the same distance from their rank.
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
-    run = Window.partitionBy("doc_id", "run")
-    return (
-        places.withColumn("run", F.col("place") - rank)
-        .withColumn("run_words", F.sum("n_words").over(run))
-        .where(F.col("run_words") >= min_words)
-        .drop("run_words")
-    )
+
+def _bare(text: Column) -> Column:
+    """A text without the blanks at its end, which depend on what follows."""
+    return F.rtrim(text, F.lit(" \n"))
 
 
-def _same_bytes(texts: DataFrame, copied: DataFrame) -> DataFrame:
-    """The keys of `copied` whose chunks are equal byte by byte in all documents concerned."""
+def _key(window: Column) -> Column:
+    return F.xxhash64(_bare(window))
+
+
+def _held_before(found: DataFrame, key: str) -> DataFrame:
+    """Those rows of `found` whose key a document with a smaller doc_id has too, with the smallest as first_id."""
+    first = found.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    return found.join(first.where("first_id != last_id").drop("last_id"), key).where("doc_id != first_id")
+
+
+def _passages(texts: DataFrame, copied: DataFrame, min_words: int) -> DataFrame:
+    """The passages (doc_id, start, end, print) around the windows in `copied`, in all documents concerned.
+
+    A passage is a window, or a window and more lines up to where the window of
+    the next line ends: so one of them ends at each line that a repetition can end at.
+    """
     own, first = copied.select("doc_id", "key"), copied.select(F.col("first_id").alias("doc_id"), "key")
     wanted = own.union(first).groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     # A bounded table of hashes keeps most other documents out of the join.
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(DOC_SLOTS)).alias("slot")
     slots = own.union(first).select(slot).distinct()
     near = texts.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi").drop("slot")
-    held = F.filter("chunks", lambda chunk: F.array_contains("keys", F.xxhash64(chunk)))
-    chunks = _chunked(near.join(wanted, "doc_id")).select(F.explode(held).alias("chunk"))
-    distinct = chunks.select(F.xxhash64("chunk").alias("key"), "chunk").distinct()
-    return distinct.groupBy("key").agg(F.count("*").alias("n_texts")).where("n_texts = 1").select("key")
+    cut = near.join(wanted, "doc_id").withColumn("cut", _cut("text")).drop("text")
+    held = cut.withColumn("lines", F.split("cut", LINE_CUT)).withColumn("windows", _windows(F.col("cut"), min_words))
+
+    def n_lines(window: Column) -> Column:
+        return F.length(window) - F.length(F.replace(window, F.lit(LINE_CUT), F.lit(""))) + 1
+
+    def passages(window: Column, start: Column) -> Column:
+        least = start + n_lines(window) - 1
+        most = F.coalesce(start + n_lines(F.get("windows", start + 1)) - 1, F.size("lines") - 1)
+        return F.transform(
+            F.sequence(least, F.greatest(least, most)),
+            lambda end: F.struct(
+                start.alias("start"),
+                end.alias("end"),
+                F.unhex(F.sha2(_bare(F.array_join(F.slice("lines", start + 1, end - start + 1), "")), 256)).alias("print"),
+            ),
+        )
+
+    around = F.transform("windows", lambda w, start: F.when(F.array_contains("keys", _key(w)), passages(w, start)))
+    return held.select("doc_id", F.inline(F.flatten(F.filter(around, lambda found: found.isNotNull()))))
+
+
+def _joined(passages: DataFrame) -> DataFrame:
+    """For each document, the runs of lines that its `passages` (doc_id, start, end) cover."""
+    before = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        passages.withColumn("opens", F.coalesce(F.col("start") > reached + 1, F.lit(True)).cast("int"))
+        .withColumn("run", F.sum("opens").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "end")).alias("_runs"))
+    )
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 24) -> DataFrame:
@@ -78,39 +109,26 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 24) -> DataFrame:
     `docs` has doc_id, text and any other columns; each row comes back with the
     text that remains, and `n_removed`, the characters taken out.  Of the
     documents that share a passage the one with the smallest doc_id keeps it.
-    Only runs of repeated chunks with at least `min_words` words go, so licence
+    A passage is a run of whole lines with at least `min_words` words, so licence
     lines and other short phrases stay; a repetition inside one document stays
     too.  Null and empty texts are returned as they are; an empty table gives no
     rows.  Rows that repeat a doc_id count as one document.
 
-    Lines are hashed, and a rolling hash over them picks the ends of chunks, so
-    a passage is cut alike wherever it stands.  Chunks with equal hashes are
-    compared by their bytes: a hash shared by different texts removes nothing.
+    Every line starts a window of just enough lines, so each passage holds one
+    at least.  Windows are found by a short hash; around repeated ones, passages
+    are compared by SHA-256, so a short hash shared by different texts removes
+    nothing.
     """
     texts = docs.where("text != ''").select("doc_id", "text")
-    found = _stored(
-        _chunked(texts)
-        .select("doc_id", F.posexplode("chunks").alias("place", "chunk"))
-        .select("doc_id", "place", F.xxhash64("chunk").alias("key"), _words(F.col("chunk")).alias("n_words")),
-        "chunks",
-    )
-    first = found.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    repeated = found.join(first.where("first_id != last_id").drop("last_id"), "key").where("doc_id != first_id")
-    copied = _stored(_in_runs(repeated.dropDuplicates(["doc_id", "place"]), min_words).drop("run"), "copied")
-    runs = (
-        _in_runs(copied.join(_same_bytes(texts, copied), "key", "left_semi"), min_words)
-        .groupBy("doc_id", "run")
-        .agg(F.min("place").alias("start"), F.max("place").alias("end"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end")).alias("_runs"))
-    )
+    windows = F.transform(_windows(_cut("text"), min_words), _key)
+    found = _stored(texts.select("doc_id", F.explode(windows).alias("key")), "windows")
+    copied = _stored(_held_before(found, "key"), "copied")
+    passages = _stored(_passages(texts, copied, min_words), "passages")
+    runs = _joined(_held_before(passages, "print"))
     # Only texts with something to remove are cut again.
     whole = docs.drop("n_removed").withColumnRenamed("text", "_whole").join(runs, "doc_id", "left")
-    kept = F.filter(
-        "chunks", lambda _, place: ~F.exists("_runs", lambda run: place.between(run["start"], run["end"]))
-    )
-    left = _chunked(whole.withColumn("text", F.when(F.col("_runs").isNotNull(), F.col("_whole")))).withColumn(
-        "text", F.coalesce(F.array_join(kept, ""), "_whole")
-    )
+    lines = F.split(_cut(F.when(F.col("_runs").isNotNull(), F.col("_whole"))), LINE_CUT)
+    kept = F.filter(lines, lambda _, place: ~F.exists("_runs", lambda run: place.between(run["start"], run["end"])))
+    left = whole.withColumn("text", F.coalesce(F.array_join(kept, ""), "_whole"))
     n_removed = F.coalesce(F.length("_whole") - F.length("text"), F.lit(0)).alias("n_removed")
     return left.select(*[c for c in docs.columns if c != "n_removed"], n_removed)

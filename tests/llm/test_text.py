@@ -107,6 +107,20 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert remove_repeated_passages(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_repeated_passages_go_whole_from_the_least_length_on(spark):
+    rng = random.Random(12)
+    passages = [prose(rng, n) for n in [*range(20, 84), 24, 24, 51, 51]]
+    passages += [" ".join(words(rng, n)) + "." for n in (23, 24, 40)]
+    around = [[prose(rng, 30) for _ in range(4)] for _ in passages]
+    texts = [f"{a} {p} {b}" for p, (a, b, _, _) in zip(passages, around)]
+    texts += [f"{c}\n{p}\n{d}" for p, (_, _, c, d) in zip(passages, around)]
+    rows = {r["doc_id"]: r["text"] for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    for i, (passage, (_, _, before, after)) in enumerate(zip(passages, around)):
+        later = i + len(passages)
+        assert rows[i] == texts[i]
+        assert rows[later] == (f"{before}\n{after}" if len(passage.split()) >= 24 else texts[later])
+
+
 def test_corpus_scores_match_brute_force(spark):
     rng = random.Random(9)
     texts = [None, "", "Solo", "a a a a"] + [" ".join(words(rng, rng.randint(1, 60), 30)) for _ in range(80)]
