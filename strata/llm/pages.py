@@ -46,8 +46,8 @@ NOISE_NAMES = set(
     "signup signin login share sharing social related recommended recommendations trending comment comments "
     "commentlist respond reply replies disqus pagination pager widget widgets form search skip copyright".split()
 )
-#: Prefixes that only say what else is on the page, as in `has-sidebar`.
-ABOUT = {"has", "with", "no", "is", "without"}
+#: Prefixes that only say what else is on the page, as in `has-sidebar`, or what it is about, as in `category-social`.
+ABOUT = {"has", "with", "no", "is", "without", "category", "tag"}
 PAGES_TO_TRUST = 3
 PAGES_TO_TRUST_INSIDE = 5
 LARGE_WRAPPER = 2000
@@ -59,20 +59,26 @@ class Block:
 
     path: tuple[str, ...]
     text: str
+    #: Whether its elements or their roles surround an article.
     noise: bool
+    #: The paths of elements around it whose names say the same.
+    named: tuple[str, ...]
     #: Which article and which main element it lies in (0: none).
     article: int
     main: int
 
 
 def _noisy(tag: str, attributes: dict[str, str], inside: bool) -> bool:
-    """Whether an element, by its tag, role or names, surrounds an article."""
+    """Whether an element, by its tag or role, surrounds an article."""
     if tag in NOISE_TAGS or (tag == "header" and not inside):
         return True
     if "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style", "")):
         return True
-    if attributes.get("role", "").lower() in NOISE_ROLES:
-        return True
+    return attributes.get("role", "").lower() in NOISE_ROLES
+
+
+def _noisy_name(tag: str, attributes: dict[str, str], inside: bool) -> bool:
+    """Whether an element, by its class names or id, surrounds an article."""
     if tag in ("html", "body", "main"):
         return False
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
@@ -84,22 +90,48 @@ def _noisy(tag: str, attributes: dict[str, str], inside: bool) -> bool:
 
 
 @lru_cache(20_000)
-def _element(tag: str, rest: str, inside: bool) -> tuple[str, bool, bool]:
-    """Signature, noise and main mark of an element."""
+def _element(tag: str, rest: str, inside: bool) -> tuple[str, bool, bool, bool]:
+    """Signature, noise, noise by name and main mark of an element."""
     attributes = {}
     if rest.strip(" /"):
         for name, a, b, c in ATTRIBUTE.findall(rest):
             attributes.setdefault(name.lower(), unescape(a or b or c))
-    names = re.sub(r"\d+", "", attributes.get("class") or attributes.get("id") or "")
+    names = re.sub(r"[\d/]+", "", attributes.get("class") or attributes.get("id") or "")
     main = tag == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
-    return f"{tag}.{names}" if names else tag, _noisy(tag, attributes, inside), main
+    noise, named = _noisy(tag, attributes, inside), _noisy_name(tag, attributes, inside)
+    return f"{tag}.{names}" if names else tag, noise, named, main
+
+
+def _unmark(blocks: list[Block], around: dict[int, tuple[str, ...]]) -> None:
+    """Take back names that mark the article itself, or what holds it.
+
+    `around` has the named elements around each article and main element.  A
+    main element is never noise.  An article is none if no other is free of
+    such names and it is longer than all that is.
+    """
+    cleared = {n for b in blocks if b.main and not b.noise for n in around[b.main]}
+    sizes: dict[int, int] = defaultdict(int)
+    free = 0
+    for b in blocks:
+        if not b.noise:
+            sizes[b.article] += len(b.text)
+            free += len(b.text) * cleared.issuperset(b.named)
+    sizes.pop(0, None)
+    if sizes and not any(cleared.issuperset(around[a]) for a in sizes):
+        longest = max(sizes, key=sizes.get)
+        if sizes[longest] > free:
+            cleared.update(around[longest])
+    if cleared:
+        for b in blocks:
+            b.named = tuple(n for n in b.named if n not in cleared)
 
 
 def blocks_of(html: str) -> list[Block]:
     """The blocks of text of a page, in order, each with the elements around it."""
     out: list[Block] = []
-    # (tag, signature, noise, article, main, skipped) of the open elements; of inline ones only the skipped.
-    stack: list[tuple[str, str, bool, int, int, bool]] = [("", "", False, 0, 0, False)]
+    # (tag, signature, noise, named, article, main, skipped) of the open elements; of inline ones only the skipped.
+    stack: list[tuple[str, str, bool, tuple[str, ...], int, int, bool]] = [("", "", False, (), 0, 0, False)]
+    around: dict[int, tuple[str, ...]] = {}
     pending: list[str] = []
     marks, at, size = 0, 0, len(html)
 
@@ -108,9 +140,9 @@ def blocks_of(html: str) -> list[Block]:
             text = " ".join(unescape("".join(pending)).split())
             pending.clear()
             if text:
-                around = [s for s in stack if not s[5]]
-                _, _, noise, article, main, _ = around[-1]
-                out.append(Block(tuple(s[1] for s in around[1:]), text, noise, article, main))
+                shown = [s for s in stack if not s[6]]
+                _, _, noise, named, article, main, _ = shown[-1]
+                out.append(Block(tuple(s[1] for s in shown[1:]), text, noise, named, article, main))
 
     while at < size:
         token = TOKEN.match(html, at)
@@ -118,7 +150,7 @@ def blocks_of(html: str) -> list[Block]:
         closing, tag, rest = token.groups()
         if tag is None:
             text = token[0]
-            if (text[0] != "<" or text == "<") and not stack[-1][5]:
+            if (text[0] != "<" or text == "<") and not stack[-1][6]:
                 pending.append(text)
             continue
         tag = tag.lower()
@@ -150,23 +182,20 @@ def blocks_of(html: str) -> list[Block]:
                 if stack[depth][0] in SIBLINGS.get(tag, ()):
                     del stack[depth:]
                     break
-        _, _, noise, article, main, skipped = stack[-1]
-        signature, own_noise, own_main = _element(tag, rest, bool(article or main))
+        _, _, noise, named, article, main, skipped = stack[-1]
+        signature, own_noise, own_named, own_main = _element(tag, rest, bool(article or main))
+        if own_named:
+            named += ("/".join([*(s[1] for s in stack[1:] if not s[6]), signature]),)
         if tag in BLOCKS:
             marks += 1
-            stack.append(
-                (
-                    tag,
-                    signature,
-                    noise or own_noise,
-                    article or (marks if tag == "article" else 0),
-                    main or (marks if own_main else 0),
-                    False,
-                )
-            )
-        elif skipped or own_noise:
-            stack.append((tag, signature, True, article, main, True))
+            if tag == "article" or own_main:
+                around[marks] = named
+            article, main = article or (marks if tag == "article" else 0), main or (marks if own_main else 0)
+            stack.append((tag, signature, noise or own_noise, named, article, main, False))
+        elif skipped or own_noise or own_named:
+            stack.append((tag, signature, noise or own_noise, named, article, main, True))
     flush()
+    _unmark(out, around)
     return out
 
 
@@ -213,7 +242,7 @@ class Wrapper:
 
 def page_wrapper(blocks: list[Block]) -> Wrapper:
     """The wrapper of a single page: blocks in a row that repeat up to three surroundings become one group."""
-    keys = [("/".join(b.path), b.text) for b in blocks if not b.noise]
+    keys = [("/".join(b.path), b.text) for b in blocks if not (b.noise or b.named)]
     parts, at = [], 0
     while at < len(keys):
         width, times = 1, 1
@@ -310,7 +339,7 @@ def main_text(blocks: list[Block], template: Template = NO_TEMPLATE) -> str:
     That is the longest article element, else the main element, else what the
     host's wrapper marks as the changing region, each without noise and template.
     """
-    rest = [b for b in blocks if not b.noise]
+    rest = [b for b in blocks if not (b.noise or b.named)]
     for mark in ("article", "main"):
         sizes: dict[int, int] = defaultdict(int)
         for b in rest:

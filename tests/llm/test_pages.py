@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from strata.llm.pages import page_texts
+from strata.llm.pages import blocks_of, main_text, page_texts
 from tests.llm.helpers import prose
 
 SCHEMA = "page_id long, url string, html string, host string, wrapper string"
@@ -34,3 +34,15 @@ def test_articles_come_back_without_their_surroundings(spark):
     assert {k: r["text"] for k, r in found.items()} == want
     assert all(r["n_chars"] == len(r["text"]) for r in found.values())
     assert page_texts(pages.limit(0)).count() == 0
+
+
+def test_names_of_what_holds_the_article_do_not_remove_it():
+    comments = "<section id='comments'><article><p>A long remark by a reader of this page</p></article></section>"
+    for page in (
+        "<div class='content-sidebar-wrap'><main><p>One two</p></main><div class='sidebar'>x</div></div>",
+        "<div class='content-sidebar-wrap'><article><p>One two</p></article></div>",
+        "<article class='post category-social'><p>One two</p></article>" + comments,
+        "<main><article class='post social'><p>One two</p><div class='share'>Send</div></article></main>",
+        "<main><p>One two</p><div class='related'><article>x</article></div></main>",
+    ):
+        assert main_text(blocks_of(f"<body>{page}</body>")) == "One two"
