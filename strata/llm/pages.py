@@ -7,14 +7,12 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from difflib import SequenceMatcher
 from functools import lru_cache
 from html import unescape
 
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(
@@ -48,9 +46,12 @@ NOISE_NAMES = set(
 )
 #: Prefixes that only say what else is on the page, as in `has-sidebar`, or what it is about, as in `category-social`.
 ABOUT = {"has", "with", "no", "is", "without", "category", "tag"}
-PAGES_TO_TRUST = 3
-PAGES_TO_TRUST_INSIDE = 5
-LARGE_WRAPPER = 2000
+#: Text is part of a host's template if so many different pages, and this share of the host's, have it at one place.
+PAGES_TO_TRUST, SHARE_TO_TRUST = 3, 0.3
+#: The same within an article or main element.
+PAGES_TO_TRUST_INSIDE, SHARE_TO_TRUST_INSIDE = 5, 0.9
+#: Surroundings with a smaller share of a host's changing text do not count.
+LEAST_SHARE = 0.01
 
 
 @dataclass
@@ -203,134 +204,60 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text) >> 1
 
 
-@dataclass
-class Part:
-    """One element of a wrapper: a group of blocks with equal surroundings.
-
-    `text` is what the group says on every page that has it, or None for a slot.
-    A group on fewer pages than the wrapper has is optional; `repeated` tells
-    that some page has it several times in a row.
-    """
-
-    group: tuple[str, ...]
-    text: int | None
-    size: int
-    pages: int
-    repeated: bool
+BLOCK_COLUMNS = ["host", "page", "path", "place", "size", "free"]
 
 
-@dataclass
-class Wrapper:
-    """A union-free expression that all pages of a host match: a list of parts.
-
-    `seen` holds the smallest hashes of page texts, to tell copies of one page
-    from different pages.
-    """
+def _place(block: Block) -> int:
+    """A hash of what a block says and where."""
+    return _hash("/".join(block.path) + "\n" + block.text)
 
-    parts: list[Part]
-    pages: int
-    seen: list[int]
-
-    def dump(self) -> str:
-        return json.dumps([[[p.group, p.text, p.size, p.pages, p.repeated] for p in self.parts], self.pages, self.seen])
-
-    @staticmethod
-    def load(text: str) -> Wrapper:
-        parts, pages, seen = json.loads(text)
-        return Wrapper([Part(tuple(g), *rest) for g, *rest in parts], pages, seen)
-
-
-def page_wrapper(blocks: list[Block]) -> Wrapper:
-    """The wrapper of a single page: blocks in a row that repeat up to three surroundings become one group."""
-    keys = [("/".join(b.path), b.text) for b in blocks if not (b.noise or b.named)]
-    parts, at = [], 0
-    while at < len(keys):
-        width, times = 1, 1
-        for w in (1, 2, 3):
-            group, n = [k for k, _ in keys[at : at + w]], 1
-            while [k for k, _ in keys[at + n * w : at + (n + 1) * w]] == group and len(group) == w:
-                n += 1
-            if n > 1:
-                width, times = w, n
-                break
-        own = keys[at : at + width * times]
-        text = "\n".join(t for _, t in own)
-        parts.append(Part(tuple(k for k, _ in own[:width]), _hash(text), len(text), 1, times > 1))
-        at += width * times
-    return Wrapper(parts, 1, [_hash("\n".join(t for _, t in keys))])
-
-
-def align(left: Wrapper, right: Wrapper) -> Wrapper:
-    """A wrapper for the pages of both.
-
-    Groups that match are merged: different texts become a slot, and a group
-    that repeats in either repeats.  What has no counterpart becomes optional.
-    """
 
-    def merged(a: Part, b: Part) -> Part:
-        same = a.text if a.text == b.text else None
-        return Part(a.group, same, a.size + b.size, a.pages + b.pages, a.repeated or b.repeated)
-
-    ours, theirs = [p.group for p in left.parts], [p.group for p in right.parts]
-    if ours == theirs:
-        parts = list(map(merged, left.parts, right.parts))
-    else:
-        parts = []
-        for kind, a, b, c, d in SequenceMatcher(None, ours, theirs, autojunk=False).get_opcodes():
-            if kind == "equal":
-                parts += map(merged, left.parts[a:b], right.parts[c:d])
-            else:
-                parts += left.parts[a:b] + right.parts[c:d]
-    pages = left.pages + right.pages
-    if len(parts) > LARGE_WRAPPER:
-        # A group that one page of many has says nothing about the template.
-        parts = [p for p in parts if p.pages > 1]
-    return Wrapper(parts, pages, sorted({*left.seen, *right.seen})[:PAGES_TO_TRUST_INSIDE])
+def _within(path: str, region: str) -> bool:
+    return not region or path == region or path.startswith(region + "/")
 
 
 @dataclass
 class Template:
-    """What a wrapper tells about a page's blocks."""
+    """What the wrapper of a host tells about a page's blocks."""
 
-    #: Hashes of texts that are part of the template; `inside`: even within an article element.
+    #: Hashes of blocks that are part of the template; `inside`: even within an article or main element.
     fixed: frozenset[int]
     inside: frozenset[int]
     #: The innermost surroundings that hold most of the text that changes from page to page.
     region: str
+    #: Surroundings that hold most of it, whatever their names say.
+    trusted: frozenset[str]
 
 
-def template_of(wrapper: Wrapper) -> Template:
-    distinct = len(wrapper.seen)
-    constant = [p for p in wrapper.parts if p.text is not None and p.pages > 1]
-    fixed = frozenset(p.text for p in constant if distinct >= PAGES_TO_TRUST and p.pages >= PAGES_TO_TRUST)
-    inside = frozenset(p.text for p in constant if distinct >= PAGES_TO_TRUST_INSIDE and p.pages >= 0.9 * wrapper.pages)
-    slots: dict[str, int] = defaultdict(int)
-    for part in wrapper.parts:
-        if part.text not in fixed:
-            steps = part.group[0].split("/")
-            for depth in range(len(steps) + 1):
-                slots["/".join(steps[:depth])] += part.size
+def _region(slots: dict[str, int]) -> str:
+    """The innermost of the surroundings `slots` that holds most of the text."""
     region = ""
     while slots:
         depth = region.count("/") + 1 if region else 0
-        inner = [k for k in slots if k and k.count("/") == depth and (not region or k.startswith(region + "/"))]
+        inner = [k for k in slots if k and k.count("/") == depth and _within(k, region)]
         # A headline beside the text keeps both together.
         best = max(inner, key=lambda k: (slots[k], k), default=None)
-        heads = any(re.search(r"/h1(\.|$)", k) for k in inner if k != best) or any(
-            re.match(r"(.*/)?h1(\.|$)", k) and not k.startswith(f"{best}/") and k.startswith(region) for k in slots
-        )
-        if best is None or slots[best] < 0.7 * slots[region] or heads or re.search(r"(^|/)(p|li|h\d|td)(\.|$)", best):
+        heads = any(re.search(r"(^|/)h1(\.|$)", k) and _within(k, region) and not _within(k, best) for k in slots)
+        if best is None or slots[best] < 0.7 * slots.get(region, 0) or heads or re.search(r"(^|/)(p|li|h\d|td)(\.|$)", best):
             break
         region = best
-    return Template(fixed, inside, region)
+    return region
 
 
-NO_TEMPLATE = Template(frozenset(), frozenset(), "")
+NO_TEMPLATE = Template(frozenset(), frozenset(), "", frozenset())
 
 
 @lru_cache(1000)
 def stored_template(wrapper: str | None) -> Template:
-    return template_of(Wrapper.load(wrapper)) if wrapper else NO_TEMPLATE
+    if not wrapper:
+        return NO_TEMPLATE
+    stored = json.loads(wrapper)
+    whole = {s["path"]: s["size"] for s in stored["slots"]}
+    free = {s["path"]: s["free"] for s in stored["slots"] if s["free"]}
+    trusted = frozenset(k for k, size in whole.items() if k and size > 0.5 * whole[""])
+    # Without names that speak against it, the text is looked for among the rest only.
+    region = _region(free if free.get("", 0) > 0.5 * whole.get("", 0) else whole)
+    return Template(frozenset(stored["fixed"]), frozenset(stored["inside"]), region, trusted)
 
 
 def main_text(blocks: list[Block], template: Template = NO_TEMPLATE) -> str:
@@ -339,7 +266,7 @@ def main_text(blocks: list[Block], template: Template = NO_TEMPLATE) -> str:
     That is the longest article element, else the main element, else what the
     host's wrapper marks as the changing region, each without noise and template.
     """
-    rest = [b for b in blocks if not (b.noise or b.named)]
+    rest = [b for b in blocks if not b.noise and template.trusted.issuperset(b.named)]
     for mark in ("article", "main"):
         sizes: dict[int, int] = defaultdict(int)
         for b in rest:
@@ -348,44 +275,67 @@ def main_text(blocks: list[Block], template: Template = NO_TEMPLATE) -> str:
         if sizes:
             longest = max(sizes, key=sizes.get)
             own = [b for b in rest if getattr(b, mark) == longest]
-            return "\n".join(b.text for b in own if _hash(b.text) not in template.inside)
-    rest = [b for b in rest if _hash(b.text) not in template.fixed]
-    inner = [b for b in rest if "/".join(b.path).startswith(template.region)]
+            return "\n".join(b.text for b in own if _place(b) not in template.inside)
+    rest = [b for b in rest if _place(b) not in template.fixed]
+    inner = [b for b in rest if _within("/".join(b.path), template.region)]
     return "\n".join(b.text for b in inner or rest)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """(host, wrapper): one wrapper for each host of `pages` (host, html).
 
-    Each task aligns its pages of a host one after another.  The results are
-    aligned in two more steps, so that the pages of a large host never meet in
-    one task; only their wrappers do.
+    For each block of text, by its surroundings and what it says, the different
+    pages of the host that have it are counted; copies of a page count once.
+    What enough of them share is template, and the rest fills the slots between.
+    Counts are summed over all pages of a host, however they are spread.
     """
 
-    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, Wrapper] = {}
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = []
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
-                page = page_wrapper(blocks_of(html.as_py()))
-                found[host] = align(found[host], page) if host in found else page
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(found), pa.string()), pa.array([w.dump() for w in found.values()], pa.string())],
-            ["host", "wrapper"],
-        )
-
-    def together(group: pd.DataFrame) -> pd.DataFrame:
-        wrappers = map(Wrapper.load, sorted(group["wrapper"]))
-        whole = next(wrappers)
-        for more in wrappers:
-            whole = align(whole, more)
-        return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [whole.dump()]})
-
-    parts = pages.where("host is not null and html is not null").select("host", "html")
-    wrappers = parts.mapInArrow(own, "host string, wrapper string")
-    for salts in (64, 1):
-        salt = F.pmod(F.xxhash64("wrapper"), F.lit(salts)).alias("salt")
-        wrappers = wrappers.groupBy("host", salt).applyInPandas(together, "host string, wrapper string")
-    return wrappers
+                own = [b for b in blocks_of(html.as_py()) if not b.noise]
+                page = _hash("\n".join(b.text for b in own))
+                rows += {(host, page, "/".join(b.path), _place(b), len(b.text), not b.named) for b in own}
+            columns = list(zip(*rows)) or [()] * 6
+            types = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], BLOCK_COLUMNS)
+
+    given = pages.where("host is not null and html is not null").select("host", "html")
+    found = given.mapInArrow(blocks, "host string, page long, path string, place long, size long, free boolean")
+    found = found.groupBy("host", "page", "path", "place", "size").agg(F.max("free").alias("free"))
+    hosts = found.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
+    counted = found.groupBy("host", "path", "place", "size").agg(F.count("*").alias("n_pages"), F.max("free").alias("free"))
+
+    def shared(least: int, share: float) -> Column:
+        return (F.col("n_pages") >= least) & (F.col("n_pages") >= share * F.col("all_pages"))
+
+    marked = counted.join(hosts, "host").select(
+        "*",
+        shared(PAGES_TO_TRUST, SHARE_TO_TRUST).alias("fixed"),
+        shared(PAGES_TO_TRUST_INSIDE, SHARE_TO_TRUST_INSIDE).alias("inside"),
+    )
+    template = marked.where("fixed").groupBy("host").agg(
+        F.collect_set("place").alias("fixed"), F.collect_set(F.when(F.col("inside"), F.col("place"))).alias("inside")
+    )
+    chars = F.col("size") * F.col("n_pages")
+    slots = marked.where("not fixed").groupBy("host", "path").agg(
+        F.sum(chars).alias("size"), F.sum(F.when(F.col("free"), chars).otherwise(0)).alias("free")
+    )
+    steps = F.split("path", "/")
+    outer = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
+    around = slots.select("host", F.explode(F.array_distinct(outer)).alias("path"), "size", "free")
+    around = around.groupBy("host", "path").agg(F.sum("size").alias("size"), F.sum("free").alias("free"))
+    whole = around.where("path = ''").select("host", F.col("size").alias("whole"))
+    kept = around.join(whole, "host").where((F.col("size") >= LEAST_SHARE * F.col("whole")) | F.col("path").rlike(r"(^|/)h1(\.[^/]*)?$"))
+    places = kept.groupBy("host").agg(F.collect_list(F.struct("path", "size", "free")).alias("slots"))
+    none = F.array().cast("array<bigint>")
+    stored = F.struct(
+        F.coalesce("slots", F.array().cast("array<struct<path:string,size:bigint,free:bigint>>")).alias("slots"),
+        F.coalesce("fixed", none).alias("fixed"),
+        F.coalesce("inside", none).alias("inside"),
+    )
+    return places.join(template, "host", "full").select("host", F.to_json(stored).alias("wrapper"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -393,8 +343,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
     reader comments are left out, by their elements, roles and names, and by
-    the wrapper of the page's host: text that different pages of a host repeat
-    at the same place belongs to its template.  References are decoded, white
+    the wrapper of the page's host: text that a good share of a host's different
+    pages repeat at the same place belongs to its template.  References are decoded, white
     space within a block is one space, and blocks are joined by line breaks.
 
     `pages` has page_id, url and html; other columns are ignored.  A null or

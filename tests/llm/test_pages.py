@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from strata.llm.pages import blocks_of, main_text, page_texts
-from tests.llm.helpers import prose
+from tests.llm.helpers import prose, words
 
 SCHEMA = "page_id long, url string, html string, host string, wrapper string"
 
@@ -46,3 +46,41 @@ def test_names_of_what_holds_the_article_do_not_remove_it():
         "<main><p>One two</p><div class='related'><article>x</article></div></main>",
     ):
         assert main_text(blocks_of(f"<body>{page}</body>")) == "One two"
+
+
+def texts_of(spark, pages):
+    rows = [(i, f"https://{host}.example.org/{i}", html, None, None) for i, (host, html) in enumerate(pages)]
+    return [r["text"] for r in page_texts(spark.createDataFrame(rows, SCHEMA)).orderBy("page_id").collect()]
+
+
+def test_lists_that_all_pages_repeat_are_template(spark):
+    rng = random.Random(13)
+    texts = [prose(rng, 40) for _ in range(12)]
+    menu = "<ul><li>Home</li><li>News</li><li>Help</li></ul>"
+    inside = [("a", f"<body><article>{menu}<p>{t}</p></article></body>") for t in texts]
+    beside = [("b", f"<body><div>{menu}<p>{t}</p></div></body>") for t in texts]
+    assert texts_of(spark, inside + beside) == texts * 2
+
+
+def test_copies_of_a_page_and_rare_repetitions_are_no_template(spark):
+    rng = random.Random(14)
+    texts = [prose(rng, 40) for _ in range(20)]
+    pages = [f"<body><div><p>{t}</p></div></body>" for t in texts]
+    copied = "<body><div><p>Text</p><blockquote>Said once</blockquote></div></body>"
+    quoting = [f"<body><div><p>{t}</p><h3>Method</h3></div></body>" for t in texts[:3]]
+    found = texts_of(spark, [("c", p) for p in [copied] * 12 + pages + quoting])
+    assert found == ["Text\nSaid once"] * 12 + texts + [f"{t}\nMethod" for t in texts[:3]]
+
+
+def test_template_of_a_varied_host_is_found(spark):
+    rng = random.Random(15)
+    texts = [prose(rng, 30) for _ in range(60)]
+    varied = ["".join(f"<p class='{a}{b}'>{w}</p>" for b, w in zip("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMN", words(rng, 40, 10**9))) for a in map(chr, range(0x3B1, 0x3B1 + 60))]
+    pages = [("d", f"<body><div>{v}<p>{t}</p>{'<h4>Send us news</h4>' * (i % 3 == 0)}</div></body>") for i, (t, v) in enumerate(zip(texts, varied))]
+    assert not any("Send us news" in t for t in texts_of(spark, pages))
+
+
+def test_text_in_an_element_with_a_noisy_name_stays_if_the_host_has_no_other(spark):
+    rng = random.Random(16)
+    texts = [prose(rng, 40) for _ in range(6)]
+    assert texts_of(spark, [("e", f"<body><div class='content-sidebar-wrap'><p>{t}</p></div></body>") for t in texts]) == texts
