@@ -15,6 +15,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.sources.storage import work_root
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>|[^<]++|<", re.S
 )
@@ -200,6 +202,13 @@ def blocks_of(html: str) -> list[Block]:
     return out
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written to the cluster's shared folder and read back: computed once, and of known size."""
+    path = work_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text) >> 1
 
@@ -227,6 +236,8 @@ class Template:
     region: str
     #: Surroundings that hold most of it, whatever their names say.
     trusted: frozenset[str]
+    #: Whether enough different pages were seen to tell the region.
+    sure: bool
 
 
 def _region(slots: dict[str, int]) -> str:
@@ -244,41 +255,54 @@ def _region(slots: dict[str, int]) -> str:
     return region
 
 
-NO_TEMPLATE = Template(frozenset(), frozenset(), "", frozenset())
+NO_TEMPLATE = Template(frozenset(), frozenset(), "", frozenset(), False)
 
 
 @lru_cache(1000)
 def stored_template(wrapper: str | None) -> Template:
     if not wrapper:
         return NO_TEMPLATE
-    stored = json.loads(wrapper)
-    whole = {s["path"]: s["size"] for s in stored["slots"]}
-    free = {s["path"]: s["free"] for s in stored["slots"] if s["free"]}
+    parts = json.loads(wrapper)
+    whole = {s["path"]: s["size"] for s in parts["slots"]}
+    free = {s["path"]: s["free"] for s in parts["slots"] if s["free"]}
     trusted = frozenset(k for k, size in whole.items() if k and size > 0.5 * whole[""])
     # Without names that speak against it, the text is looked for among the rest only.
     region = _region(free if free.get("", 0) > 0.5 * whole.get("", 0) else whole)
-    return Template(frozenset(stored["fixed"]), frozenset(stored["inside"]), region, trusted)
+    return Template(frozenset(parts["fixed"]), frozenset(parts["inside"]), region, trusted, parts["pages"] >= PAGES_TO_TRUST)
+
+
+def _article_path(block: Block) -> str:
+    """The surroundings of a block's article element, with the first of the element's own names."""
+    depth = next((i for i, step in enumerate(block.path) if step.split(".")[0] == "article"), len(block.path) - 1)
+    return "/".join([*block.path[:depth], block.path[depth].split()[0]])
 
 
 def main_text(blocks: list[Block], template: Template = NO_TEMPLATE) -> str:
-    """The text of a page's article.
+    """The text of a page's article, without noise and template.
 
-    That is the longest article element, else the main element, else what the
-    host's wrapper marks as the changing region, each without noise and template.
+    The host's wrapper tells the region where text changes.  If article elements
+    reach into it, the longest and all others of its kind beside it are the
+    text, else a main element, else the region itself.
     """
     rest = [b for b in blocks if not b.noise and template.trusted.issuperset(b.named)]
+    rest = [b for b in rest if _place(b) not in (template.inside if b.article or b.main else template.fixed)]
+    marked = any(b.article or b.main for b in rest)
+    # A few pages do not tell a region well enough to overrule elements.
+    region = template.region if template.sure or not marked else ""
+    inner = [b for b in rest if _within("/".join(b.path), region)] or rest
     for mark in ("article", "main"):
         sizes: dict[int, int] = defaultdict(int)
-        for b in rest:
+        for b in inner:
             sizes[getattr(b, mark)] += len(b.text)
         sizes.pop(0, None)
         if sizes:
             longest = max(sizes, key=sizes.get)
             own = [b for b in rest if getattr(b, mark) == longest]
-            return "\n".join(b.text for b in own if _place(b) not in template.inside)
-    rest = [b for b in rest if _place(b) not in template.fixed]
-    inner = [b for b in rest if _within("/".join(b.path), template.region)]
-    return "\n".join(b.text for b in inner or rest)
+            if mark == "article":
+                kind = _article_path(own[0])
+                own = [b for b in rest if b.article and _article_path(b) == kind]
+            return "\n".join(b.text for b in own)
+    return "\n".join(b.text for b in inner)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -303,7 +327,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     given = pages.where("host is not null and html is not null").select("host", "html")
     found = given.mapInArrow(blocks, "host string, page long, path string, place long, size long, free boolean")
-    found = found.groupBy("host", "page", "path", "place", "size").agg(F.max("free").alias("free"))
+    found = stored(found.groupBy("host", "page", "path", "place", "size").agg(F.max("free").alias("free")), "page_blocks")
     hosts = found.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
     counted = found.groupBy("host", "path", "place", "size").agg(F.count("*").alias("n_pages"), F.max("free").alias("free"))
 
@@ -330,12 +354,13 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     kept = around.join(whole, "host").where((F.col("size") >= LEAST_SHARE * F.col("whole")) | F.col("path").rlike(r"(^|/)h1(\.[^/]*)?$"))
     places = kept.groupBy("host").agg(F.collect_list(F.struct("path", "size", "free")).alias("slots"))
     none = F.array().cast("array<bigint>")
-    stored = F.struct(
+    whole_wrapper = F.struct(
         F.coalesce("slots", F.array().cast("array<struct<path:string,size:bigint,free:bigint>>")).alias("slots"),
         F.coalesce("fixed", none).alias("fixed"),
         F.coalesce("inside", none).alias("inside"),
+        F.col("all_pages").alias("pages"),
     )
-    return places.join(template, "host", "full").select("host", F.to_json(stored).alias("wrapper"))
+    return hosts.join(places, "host", "left").join(template, "host", "left").select("host", F.to_json(whole_wrapper).alias("wrapper"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -365,6 +390,6 @@ def page_texts(pages: DataFrame) -> DataFrame:
                 ["page_id", "url", "text", "n_chars"],
             )
 
-    joined = hosted.join(infer_wrappers(hosted), "host", "left").select("page_id", "url", "html", "wrapper")
+    joined = hosted.join(stored(infer_wrappers(hosted), "wrappers"), "host", "left").select("page_id", "url", "html", "wrapper")
     id_type = pages.schema["page_id"].dataType.simpleString()
     return joined.mapInArrow(extract, f"page_id {id_type}, url string, text string, n_chars long")

@@ -84,3 +84,14 @@ def test_text_in_an_element_with_a_noisy_name_stays_if_the_host_has_no_other(spa
     rng = random.Random(16)
     texts = [prose(rng, 40) for _ in range(6)]
     assert texts_of(spark, [("e", f"<body><div class='content-sidebar-wrap'><p>{t}</p></div></body>") for t in texts]) == texts
+
+
+def test_the_wrapper_chooses_among_articles_and_keeps_all_parts(spark):
+    rng = random.Random(17)
+    parts = [[prose(rng, n) for n in (40, 20, 30)] for _ in range(8)]
+    report = ["".join(f"<article class='entry'><p>{p}</p></article>" for p in own) for own in parts]
+    live = [("f", f"<body><div class='live'>{r}</div></body>") for r in report]
+    # On one page a box that no other page has holds a longer article element.
+    box = f"<div class='box'><article><p>{prose(rng, 200)}</p></article></div>"
+    live[5] = ("f", f"<body><div class='live'>{report[5]}</div>{box}</body>")
+    assert texts_of(spark, live) == ["\n".join(own) for own in parts]
