@@ -61,11 +61,15 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).reshape(-1), dtype=np.uint64)
 
 
-def log_scores(grams: list[np.ndarray], keys: np.ndarray, counts: np.ndarray, total: int, backoff: float) -> float:
+def log_scores(
+    grams: list[np.ndarray], keys: np.ndarray, counts: np.ndarray, total: int, backoff: float, others_only: bool = False
+) -> float:
     """The sum of log scores of a document's words.
 
     A word scores the share of its longest counted n-gram among the occurrences
-    of that n-gram's context, times `backoff` for each shorter step.
+    of that n-gram's context, times `backoff` for each shorter step.  With
+    `others_only` the document's own occurrences are taken off all counts, and a
+    word that no other document has counts as one occurrence.
     """
     if not len(grams[0]):
         return 0.0
@@ -73,7 +77,13 @@ def log_scores(grams: list[np.ndarray], keys: np.ndarray, counts: np.ndarray, to
     for g in grams:
         at = np.minimum(np.searchsorted(keys, g), max(len(keys) - 1, 0))
         found.append(np.where(keys[at] == g, counts[at], 0))
-    score = np.log(found[0] / total)
+    words = found[0]
+    if others_only:
+        for n, g in enumerate(grams):
+            _, place, own = np.unique(g, return_inverse=True, return_counts=True)
+            found[n] = np.maximum(found[n] - own[place], 0)
+        words, total = np.maximum(found[0], 1), max(total - len(grams[0]), 1)
+    score = np.log(words / total)
     for n in range(2, len(grams) + 1):
         seen, context = found[n - 1], found[n - 2][:-1]
         score[n - 1 :] += np.log(backoff)
@@ -82,14 +92,15 @@ def log_scores(grams: list[np.ndarray], keys: np.ndarray, counts: np.ndarray, to
     return float(score.sum())
 
 
-def corpus_scores(docs: DataFrame, order: int, least: int, backoff: float) -> DataFrame:
+def corpus_scores(docs: DataFrame, order: int, least: int, backoff: float, others_only: bool = False) -> DataFrame:
     """Score each document by n-gram counts over all of `docs`.
 
     Returns one row per row of `docs` (doc_id, text; other columns are ignored):
     doc_id, n_words, log_score (the sum over its words) and mean_log_score.
     Words are runs of anything but ASCII white space, with A-Z in lower case.
     n-grams of two or more words count only if the corpus has them at least
-    `least` times, so a text cannot vouch for itself.  Null and blank texts
+    `least` times.  With `others_only` each document is scored by the counts of
+    all others, so a text cannot vouch for itself.  Null and blank texts
     have no words, log_score 0 and a null mean.  Copies count each time.  An
     empty table gives no rows.
 
@@ -129,7 +140,8 @@ def corpus_scores(docs: DataFrame, order: int, least: int, backoff: float) -> Da
         asked = [unpacked(k.as_py()) for k in table["keys"]]
         counts = [np.frombuffer(c.as_py(), np.uint32) for c in table["counts"]]
         keys, totals = _counted(np.concatenate(asked), np.concatenate(counts).astype(np.int64))
-        kept = (totals >= least) | ((keys & ORDER_BITS) == 1)
+        # What occurs once has no occurrence in another document.
+        kept = (totals >= (max(least, 2) if others_only else least)) | ((keys & ORDER_BITS) == 1)
         keys, totals = keys[kept], totals[kept]
         replies = []
         for own in asked:
@@ -153,7 +165,7 @@ def corpus_scores(docs: DataFrame, order: int, least: int, backoff: float) -> Da
         for text in table["text"]:
             grams = ngram_keys(text.as_py(), order, hashes)
             n_words.append(len(grams[0]))
-            scores.append(log_scores(grams, keys, totals, total, backoff))
+            scores.append(log_scores(grams, keys, totals, total, backoff, others_only))
         means = [s / n if n else None for s, n in zip(scores, n_words)]
         return pa.table(
             {

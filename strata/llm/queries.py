@@ -45,8 +45,8 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Bigram scores of all documents under the corpus's own counts."""
-    return language_model.corpus_scores(read(spark, tables, "documents"), order=2, least=2, backoff=0.4)
+    """Trigram scores of all documents, each under the counts of all others."""
+    return language_model.corpus_scores(read(spark, tables, "documents"), order=3, least=1, backoff=0.4, others_only=True)
 
 
 def document_severity(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter
 from strata.llm import contamination
 from strata.llm.contamination import benchmark_overlap
 from strata.llm.language_model import corpus_scores
+from strata.llm.queries import document_scores
 from strata.llm.repeated_passages import remove_repeated_passages
 from strata.llm.secret_scan import secrets
 from strata.llm.toxicity import fit_severity, severity
@@ -145,6 +146,25 @@ def test_corpus_scores_match_brute_force(spark):
     assert corpus_scores(documents(spark, texts).limit(0), 2, 2, 0.4).count() == 0
 
 
+def test_documents_are_scored_by_all_ngrams_of_the_others(spark, scratch):
+    rng = random.Random(18)
+    texts = ["x y z x y z x y z", "q"] + [" ".join(words(rng, rng.randint(1, 40), 12)) for _ in range(40)]
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    rows = {r["doc_id"]: r["log_score"] for r in document_scores(spark, scratch).collect()}
+    split = [t.split() for t in texts]
+    for i, text in enumerate(split):
+        others = split[:i] + split[i + 1 :]
+        grams = Counter(tuple(t[k : k + n]) for t in others for n in (1, 2, 3) for k in range(len(t) - n + 1))
+
+        def score(gram):
+            if len(gram) == 1:
+                return max(grams[gram], 1) / sum(map(len, others))
+            return grams[gram] / grams[gram[:-1]] if grams[gram] else 0.4 * score(gram[1:])
+
+        want = sum(math.log(score(tuple(text[max(k - 2, 0) : k + 1]))) for k in range(len(text)))
+        assert math.isclose(rows[i], want, abs_tol=1e-6)
+
+
 def test_toxic_texts_are_graded_on_held_out_rows(spark):
     rng = random.Random(10)
     bad = ["nastyword", "vileword", "grimes", "grimest", "grimeful"]
