@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
     contamination,
     exact_copies,
+    filter_overlap,
     language_model,
     near_copies,
     packing,
@@ -29,6 +30,13 @@ WINDOW_WORDS = 13
 #: A document is contaminated if at least one word in so many is a benchmark's.
 ONE_WORD_IN = 20
 SHARDS = 16
+#: Words compared for spelling have so many letters and occurrences, and a form so many times those of its word.
+LEAST_LETTERS = 7
+LEAST_COUNT = 2
+FORM_TIMES = 10
+#: White space of ASCII, which separates words.
+BLANKS = " \t\n\v\f\r"
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -100,3 +108,22 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that are nearly equal."""
     return near_copies.near_copies(read(spark, tables, "documents"), SHINGLE_WORDS, MAX_BITS)
+
+
+def quality_failures() -> dict[str, Column]:
+    """Conditions on a text that quality filters remove: few words (A), many
+    repeated words (B), many capitals (C) and symbols (D)."""
+    words = F.array_remove(F.split(F.translate("text", BLANKS[1:], " " * len(BLANKS[1:])), " "), "")
+    capitals = F.length("text") - F.length(F.translate("text", CAPITALS, ""))
+    return {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        "C": 100 * capitals > 3 * F.length("text"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+    }
+
+
+def filter_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """What quality filters and copy removal (E) take from each language, in every order."""
+    docs, labels = read(spark, tables, "documents"), read(spark, tables, "labels")
+    return filter_overlap.filter_overlap(docs, labels, quality_failures(), "E", "lang")
