@@ -16,6 +16,7 @@ from strata.llm import (
     packing,
     pages,
     repeated_passages,
+    repeated_strings,
     secret_scan,
     shards,
     toxicity,
@@ -34,6 +35,8 @@ SHARDS = 16
 LEAST_LETTERS = 7
 LEAST_COUNT = 2
 FORM_TIMES = 10
+#: Strings of so many bytes are removed wherever they occur twice.
+STRING_BYTES = 200
 #: White space of ASCII, which separates words.
 BLANKS = " \t\n\v\f\r"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -127,3 +130,9 @@ def filter_audit(spark: SparkSession, tables: str) -> DataFrame:
     """What quality filters and copy removal (E) take from each language, in every order."""
     docs, labels = read(spark, tables, "documents"), read(spark, tables, "labels")
     return filter_overlap.filter_overlap(docs, labels, quality_failures(), "E", "lang")
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document is long strings found elsewhere too, and a digest of the rest."""
+    kept = repeated_strings.remove_repeated_strings(read(spark, tables, "documents"), STRING_BYTES, with_text=False)
+    return kept.drop("kept")
