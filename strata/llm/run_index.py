@@ -8,13 +8,18 @@ import numpy as np
 def suffix_order(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted suffixes of all texts joined, each text closed by an end mark of its own.
 
-    Returns (order, symbols).  Suffixes are ordered by 1, 2, 4, ... symbols,
-    and only those not yet told apart are sorted again.
+    Returns (order, symbols).  Suffixes are ordered by 4, 8, 16, ... symbols,
+    and only those not yet told apart are sorted again.  Numbers that hold 4
+    symbols have room for 50,000 texts.
     """
     marks = len(texts)
     symbols = np.concatenate([np.append(np.frombuffer(t, np.uint8).astype(np.int64) + marks, i) for i, t in enumerate(texts)])
     size = len(symbols)
-    order = np.argsort(symbols, kind="stable")
+    # Past the last end mark the symbols start over, which orders nothing: the mark is unlike all others.
+    packed = symbols
+    for ahead in range(1, 4):
+        packed = packed * (marks + 256) + np.roll(symbols, -ahead)
+    order = np.argsort(packed)
     rank = np.empty(size, np.int64)
 
     def ranked(at: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -24,16 +29,15 @@ def suffix_order(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         last = np.append(first[1:], True)
         return at[~(first & last)]
 
-    ordered = symbols[order]
+    ordered = packed[order]
     unsure = ranked(np.arange(size), np.append(True, ordered[1:] != ordered[:-1]))
-    span = 1
+    span = 4
     while len(unsure):
         suffixes = order[unsure]
-        group, following = rank[suffixes], rank[np.minimum(suffixes + span, size - 1)]
-        again = np.lexsort((following, group))
-        group, following = group[again], following[again]
-        order[unsure] = suffixes[again]
-        unsure = ranked(unsure, np.append(True, (group[1:] != group[:-1]) | (following[1:] != following[:-1])))
+        packed = rank[suffixes] * size + rank[np.minimum(suffixes + span, size - 1)]
+        again = np.argsort(packed)
+        order[unsure], packed = suffixes[again], packed[again]
+        unsure = ranked(unsure, np.append(True, packed[1:] != packed[:-1]))
         span *= 2
     return order, symbols
 
