@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,15 +14,23 @@ from strata.sources.storage import cut_lineage
 
 #: Latin letters, of which A to Z are lower-cased and the others stand for themselves.
 WORD = "[a-zÀ-ÿ]"
-LOWER = {upper: upper + 32 for upper in range(65, 91)}
+CAPITALS = bytes(range(65, 91))
+LOWER = bytes.maketrans(CAPITALS, CAPITALS.lower())
 #: Words counted in a task before it passes them on.
 MOST_COUNTED = 200_000
 #: Letter groups of the trie; a letter's group is its code modulo this.
 GROUPS = 16
+#: Words that a leaf of the trie holds at most, unless they have the same counts in all groups.
+LEAF_WORDS = 500
 #: Words that one task holds at once at most, while the trie still has groups to divide them by.
 NODE_WORDS = 20_000
 
 
+def lower_case(text: str) -> str:
+    """`text` with A to Z in lower case."""
+    return text.encode().translate(LOWER).decode()
+
+
 def word_counts(docs: DataFrame, least_letters: int) -> DataFrame:
     """(word, n): occurrences of the words of `text` with so many letters or more."""
     run = re.compile(f"{WORD}{{{least_letters},}}")
@@ -31,7 +39,7 @@ def word_counts(docs: DataFrame, least_letters: int) -> DataFrame:
         counts: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column("text"):
-                counts.update(run.findall((text.as_py() or "").translate(LOWER)))
+                counts.update(run.findall(lower_case(text.as_py() or "")))
                 if len(counts) > MOST_COUNTED:
                     yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
                     counts.clear()
@@ -40,12 +48,9 @@ def word_counts(docs: DataFrame, least_letters: int) -> DataFrame:
     return docs.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def letter_counts(word: str, groups: int) -> list[int]:
-    """How many letters of `word` fall in each group."""
-    counts = [0] * groups
-    for letter in word:
-        counts[ord(letter) % GROUPS % groups] += 1
-    return counts
+def letter_groups(word: str, groups: int) -> bytes:
+    """The group of each letter; `count` gives how many letters a group has."""
+    return word.encode("latin-1").translate(bytes(code % GROUPS % groups for code in range(256)))
 
 
 def one_letter_apart(a: str, b: str) -> bool:
@@ -61,37 +66,41 @@ def one_letter_apart(a: str, b: str) -> bool:
 
 
 class Trie:
-    """Words arranged by their successive letter-group counts.
+    """Words of one length, arranged by their successive letter-group counts.
 
-    All words of a leaf have the same counts and so the same length.  They are
-    kept by their first and second halves, one of which any word one letter
-    away shares, so a leaf of many words is not read as a whole.
+    A node divides its words until a leaf holds few of them or no group tells
+    them apart.  A leaf keeps its words by their first and second halves, one
+    of which any word one letter away shares, so it is not read as a whole.
     """
 
     def __init__(self, words: list[str]):
-        self.root: dict = {}
+        self.head = len(words[0]) // 2
+        self.tail = len(words[0]) - self.head
+        self.root = self._divided([(word, letter_groups(word, GROUPS)) for word in words], 0)
+
+    def _divided(self, words: list[tuple[str, bytes]], level: int) -> dict | tuple[dict, dict]:
+        if len(words) <= LEAF_WORDS or level == GROUPS:
+            heads, tails = defaultdict(list), defaultdict(list)
+            for word, _ in words:
+                heads[word[: self.head]].append(word)
+                tails[word[self.head :]].append(word)
+            return heads, tails
+        parts = defaultdict(list)
         for word in words:
-            node = self.root
-            for count in letter_counts(word, GROUPS):
-                node = node.setdefault(count, {})
-            half = len(word) // 2
-            node.setdefault(("head", word[:half]), []).append(word)
-            node.setdefault(("tail", word[half:]), []).append(word)
-            node["length"] = len(word)
+            parts[word[1].count(level)].append(word)
+        return {count: self._divided(part, level + 1) for count, part in parts.items()}
 
     def near(self, word: str, surplus: int, deficit: int) -> set[str]:
         """Words one letter away that have at most so many letters more and fewer, by group."""
-        counts, found = letter_counts(word, GROUPS), set()
+        groups, found = letter_groups(word, GROUPS), set()
         stack = [(self.root, 0, surplus, deficit)]
         while stack:
             node, level, more, fewer = stack.pop()
-            if level == GROUPS:
-                half = node["length"] // 2
-                tail = word[len(word) - (node["length"] - half) :]
-                for key in (("head", word[:half]), ("tail", tail)):
-                    found.update(other for other in node.get(key, ()) if one_letter_apart(word, other))
+            if isinstance(node, tuple):
+                same_half = (*node[0].get(word[: self.head], ()), *node[1].get(word[len(word) - self.tail :], ()))
+                found.update(other for other in same_half if one_letter_apart(word, other))
                 continue
-            count = counts[level]
+            count = groups.count(level)
             if count in node:
                 stack.append((node[count], level + 1, more, fewer))
             if more and count + 1 in node:
@@ -115,7 +124,8 @@ def _visits(batches: Iterator[pa.RecordBatch], groups: int, at_home: bool) -> It
     for batch in batches:
         rows: list[tuple[str, str, int, int, int]] = []
         for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist()):
-            counts = letter_counts(word, groups)
+            letters = letter_groups(word, groups)
+            counts = [letters.count(group) for group in range(groups)]
             rows.append((_node(counts), word, n, -1, 0))
             for more in range(0 if at_home else groups):
                 counts[more] += 1

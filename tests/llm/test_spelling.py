@@ -53,6 +53,17 @@ def test_variants_equal_comparing_all_pairs(spark, monkeypatch):
     assert _variants(spark, texts, 3, 2, 3) == want
 
 
+def test_trie_finds_words_one_letter_away(monkeypatch):
+    monkeypatch.setattr(spelling, "LEAF_WORDS", 2)
+    rng = random.Random(6)
+    words = sorted({"".join(rng.choice("abcdé") for _ in range(5)) for _ in range(400)})
+    trie = spelling.Trie(words)
+    for size in (4, 5, 6):
+        for _ in range(100):
+            word = "".join(rng.choice("abcdé") for _ in range(size))
+            assert trie.near(word, 1, 1) == {o for o in words if _distance_one(word, o)}
+
+
 def test_no_words_give_no_rows(spark):
     assert _variants(spark, [None, "", "a b"], 3, 1, 2) == {}
     assert _variants(spark, [], 3, 1, 2) == {}
