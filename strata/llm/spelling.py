@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,9 +49,14 @@ def word_counts(docs: DataFrame, least_letters: int) -> DataFrame:
     return docs.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+@cache
+def _group_codes(groups: int) -> bytes:
+    return bytes(code % GROUPS % groups for code in range(256))
+
+
 def letter_groups(word: str, groups: int) -> bytes:
     """The group of each letter; `count` gives how many letters a group has."""
-    return word.encode("latin-1").translate(bytes(code % GROUPS % groups for code in range(256)))
+    return word.encode("latin-1").translate(_group_codes(groups))
 
 
 def one_letter_apart(a: str, b: str) -> bool:
