@@ -12,6 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Work folders made by this process, with names of their own.
+_made: set[str] = set()
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -77,7 +81,17 @@ def work_root(spark: SparkSession, name: str) -> str:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored layers")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    root = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(root)
+    return root
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder inside a work folder that this process made; refuse any other."""
+    if not any(path.startswith(f"{root}/") for root in _made) or ".." in path:
+        raise ValueError(f"{path} is not in a work folder of this run")
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strata import specs
 from strata.operators.flatten import envelope_records
@@ -25,8 +24,6 @@ from strata.sources import snapshots, storage
 from strata.sources.tables import drop_table_stream_source
 from strata.streaming import layers as stream_layers
 
-_ERASED = StructType([StructField("customer_id", IntegerType())])
-
 
 @dataclass(frozen=True)
 class LayerPaths:
@@ -49,9 +46,6 @@ class LayerPaths:
     def summary(self) -> str:
         return f"{self.root}/gold/customer_sales_summary"
 
-    def erased(self) -> str:
-        return f"{self.root}/_erased/customers"
-
     def checkpoint(self, layer: str, entity: specs.EntitySpec) -> str:
         return f"{self.root}/_checkpoints/{layer}/{entity.name}"
 
@@ -80,22 +74,14 @@ def run_silver(spark: SparkSession, paths: LayerPaths, entity: specs.EntitySpec)
     ).awaitTermination()
 
 
-def without_erased(spark: SparkSession, paths: LayerPaths, rows: DataFrame) -> DataFrame:
-    """Rows whose customer_id was not erased (NULL customer ids are kept)."""
-    if not snapshots.committed_versions(spark, paths.erased()):
-        return rows
-    erased = snapshots.read_snapshot(spark, paths.erased(), _ERASED)
-    return rows.join(erased, "customer_id", "left_anti")
-
-
 def layer_bronze(spark: SparkSession, paths: LayerPaths, entity: specs.EntitySpec, with_landing: bool = False) -> DataFrame:
-    """Bronze rows of an entity, erased customers left out."""
-    return without_erased(spark, paths, stream_layers.read_bronze(spark, paths.bronze(entity), entity, with_landing))
+    """Bronze rows of an entity."""
+    return stream_layers.read_bronze(spark, paths.bronze(entity), entity, with_landing)
 
 
 def layer_silver(spark: SparkSession, paths: LayerPaths, entity: specs.EntitySpec) -> DataFrame:
-    """Silver rows of an entity, erased customers left out."""
-    return without_erased(spark, paths, stream_layers.read_silver(spark, paths.silver(entity), entity))
+    """Silver rows of an entity."""
+    return stream_layers.read_silver(spark, paths.silver(entity), entity)
 
 
 def silver_batches_covered(spark: SparkSession, silver_path: str) -> int:
@@ -113,7 +99,6 @@ def cluster_silver(
     paths: LayerPaths,
     entity: specs.EntitySpec,
     target_bytes: int = DEFAULT_TARGET_BYTES,
-    force: bool = False,
 ) -> str:
     """Write a copy of the silver table clustered by its key, unless the latest
     copy already covers the latest silver batch.  The streaming table itself is
@@ -122,7 +107,7 @@ def cluster_silver(
     covered = silver_batches_covered(spark, silver)
     marker = f"{paths.clustered(entity)}/_covers/{covered}"
     latest = snapshots.latest_snapshot_path(spark, paths.clustered(entity))
-    if latest is not None and storage.exists(spark, marker) and not force:
+    if latest is not None and storage.exists(spark, marker):
         return latest
     rows = layer_silver(spark, paths, entity)
     written = compact_and_cluster(

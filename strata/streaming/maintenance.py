@@ -1,18 +1,7 @@
-"""Maintenance jobs over the stored layers: reconciliation, erasure and exports.
-
-Erasure is recorded as a table of erased customer ids under the layer root.
-Every reader of the bronze and silver layers in `strata.streaming.jobs`
-filters those ids out, the clustered copies are rewritten without them, and
-the summary is recomputed and stored as a new version.  The erased rows stay
-in the files of the streaming folders, which are append-only so that their
-checkpoints keep working, and in earlier versions of the copies and the
-summary.
-"""
+"""Jobs over the stored layers: reconciliation and exports."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,12 +11,10 @@ from strata.plans import marts, quality
 from strata.plans.layers import SILVER_CUSTOMERS_SQL, SILVER_ORDERS_SQL
 from strata.plans.layers import silver_customers as batch_silver_customers
 from strata.plans.layers import silver_orders as batch_silver_orders
-from strata.sources import snapshots, storage
+from strata.sources import storage
 from strata.sources.tables import read_drops
 from strata.streaming import jobs
 
-ERASED = T.StructType([T.StructField("customer_id", T.IntegerType())])
-
 
 def reconcile_layers_at(spark: SparkSession, paths: jobs.LayerPaths, tables_dir: str) -> DataFrame:
     """Compare the keys of the landed drops with the row counts of the layers stored under `paths`."""
@@ -57,32 +44,6 @@ def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_layers_at(spark, paths, tables_dir)
 
 
-def erase_customers_at(spark: SparkSession, paths: jobs.LayerPaths, ids: DataFrame) -> DataFrame:
-    """Erase the customers in `ids` (one column customer_id) from every layer
-    under `paths` and return the summary that remains."""
-    previous = snapshots.read_snapshot(spark, paths.erased(), ERASED)
-    snapshots.write_snapshot(
-        previous.unionByName(ids.select(F.col("customer_id").cast("int"))).distinct(), paths.erased()
-    )
-    for entity in (specs.ORDERS, specs.CUSTOMERS):
-        jobs.cluster_silver(spark, paths, entity, force=True)
-    jobs.publish_summary(spark, paths)
-    return jobs.read_summary(spark, paths)
-
-
-def erase_customers(spark: SparkSession, tables_dir: str, ids: Iterable[int] = (1, 2, 3, 999999999)) -> DataFrame:
-    """Refresh all layers from the drop tables, erase `ids`, return the summary."""
-    paths = jobs.LayerPaths(storage.work_root(spark, "erase"))
-    jobs.refresh_all_layers_at(
-        spark,
-        paths.root,
-        jobs.drops_table_path(tables_dir, specs.ORDERS),
-        jobs.drops_table_path(tables_dir, specs.CUSTOMERS),
-    )
-    id_rows = spark.createDataFrame([(int(i),) for i in ids], ERASED)
-    return erase_customers_at(spark, paths, id_rows).drop("_gold_processed_at")
-
-
 def export_by_state(summary: DataFrame, folder: str) -> None:
     """Write the summary to `folder` with one sub-folder per exact state value.
 
@@ -124,13 +85,8 @@ def customer_orders_nested_export(spark: SparkSession, tables_dir: str) -> DataF
     return spark.read.schema(schema).json(folder)
 
 
-# Reference SQL (DuckDB dialect): what erasing the default ids leaves, what
-# the by-state export holds, and the nested customer documents.
-ERASE_CUSTOMERS_SQL = f"""
-WITH s AS ({marts.CUSTOMER_SALES_SUMMARY_SQL})
-SELECT * FROM s WHERE customer_id NOT IN (1, 2, 3, 999999999)
-"""
-
+# Reference SQL (DuckDB dialect): what the by-state export holds, and the
+# nested customer documents.
 EXPORT_SUMMARY_BY_STATE_SQL = marts.CUSTOMER_SALES_SUMMARY_SQL
 
 CUSTOMER_ORDERS_NESTED_EXPORT_SQL = f"""

@@ -157,7 +157,11 @@ def test_reconciliation_reads_the_stored_layers(spark, scratch):
     rows = {r.entity: r for r in maintenance.reconcile_layers_at(spark, paths, tables).collect()}
     assert (rows["orders"].distinct_keys, rows["orders"].bronze_rows, rows["orders"].balanced) == (5, 6, True)
     assert (rows["customers"].distinct_keys, rows["customers"].silver_rows, rows["customers"].balanced) == (3, 3, True)
-    # A customer without orders leaves the stored layers: only customers lose a key.
-    maintenance.erase_customers_at(spark, paths, spark.createDataFrame([(30,)], "customer_id int"))
-    rows = {r.entity: r for r in maintenance.reconcile_layers_at(spark, paths, tables).collect()}
+    # A customer that landed since the refresh is missing from the stored layers only.
+    later = helpers.write_tables(
+        f"{scratch}/later",
+        order_drops=helpers.order_drops(spark, helpers.WAVE1_ORDERS),
+        customer_drops=helpers.customer_drops(spark, [*helpers.WAVE1_CUSTOMERS, (9, helpers.at(3), [(90, "New", "CA")])]),
+    )
+    rows = {r.entity: r for r in maintenance.reconcile_layers_at(spark, paths, later).collect()}
     assert rows["orders"].balanced and not rows["customers"].balanced
