@@ -13,8 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata import specs
 from strata.functions import fold_key, strip_all_white_space
+from strata.operators.components import components
+from strata.operators.flatten import envelope_records
 from strata.plans import layers
+from strata.sources.storage import cut_lineage
+from strata.sources.tables import read_table
 
 
 def duplicate_customer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,6 +174,45 @@ def near_duplicate_customer_names(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def identity_groups(customers: DataFrame) -> DataFrame:
+    """Group customers (customer_id, customer_name, state) that chains of near names link.
+
+    Two customers are linked if their states are equal and their names equal or
+    one character apart, case and white space folded.  Without a state or a
+    name a customer is alone.  Returns customer_id, person_id (the smallest
+    customer_id of the group) and members (its size).  Customers with the same
+    folded name and state enter the links as one.
+    """
+    folded = cut_lineage(
+        customers.select(
+            "customer_id", fold_key("customer_name").alias("name_form"), fold_key("state", upper=True).alias("state_form")
+        )
+    )
+    same = ["state_form", "name_form"]
+    forms = cut_lineage(
+        folded.where("state_form is not null and name_form <> ''").groupBy(same).agg(F.min("customer_id").alias("node"))
+    )
+    pairs = one_edit_form_pairs(forms, *same)
+    for side in ("a", "b"):
+        ends = forms.select("state_form", F.col("name_form").alias(f"form_{side}"), F.col("node").alias(side))
+        pairs = pairs.join(ends, ["state_form", f"form_{side}"])
+    persons = (
+        folded.join(forms, same, "left")
+        .join(components(pairs.select("a", "b")), "node", "left")
+        .select("customer_id", F.coalesce("root", "node", "customer_id").alias("person_id"))
+    )
+    return persons.join(persons.groupBy("person_id").agg(F.count("*").alias("members")), "person_id").select(
+        "customer_id", "person_id", "members"
+    )
+
+
+def customer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids of both customer feeds that probably belong to one person."""
+    in_stores = envelope_records(read_table(spark, tables_dir, "store_customer_drops"), specs.CUSTOMERS)
+    records = layers.records(spark, tables_dir, specs.CUSTOMERS).unionByName(in_stores)
+    return identity_groups(layers.silver_rows(records, specs.CUSTOMERS))
+
+
 # Reference SQL (DuckDB dialect) over the drop tables registered as views.
 STATE_CODE_VARIANTS_SQL = f"""
 WITH sc AS ({layers.SILVER_CUSTOMERS_SQL}),

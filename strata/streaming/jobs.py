@@ -10,6 +10,7 @@ so running the job again only processes drops that landed since.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,26 +143,28 @@ def read_summary(spark: SparkSession, paths: LayerPaths, as_of_version: int | No
     return snapshots.read_snapshot(spark, paths.summary(), specs.SALES_SUMMARY, as_of_version)
 
 
-def refresh_all_layers_at(
+def refresh_from_records(
     spark: SparkSession,
-    root: str,
-    order_drops: str,
-    customer_drops: str,
+    paths: LayerPaths,
+    records: dict[str, DataFrame],
+    order_cols: Sequence[str] = ("landed_at", "drop_id", "pos"),
     target_bytes: int = DEFAULT_TARGET_BYTES,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Run every layer once over the drops landed so far and return the stored summary."""
-    paths = LayerPaths(root)
-    feeds = ((specs.ORDERS, order_drops), (specs.CUSTOMERS, customer_drops))
+    """Run every layer once over streams of records, by entity name, and return the stored summary."""
+    entities = [specs.ENTITIES[name] for name in records]
     # The two entities are independent: their streams run side by side.
     stream_layers.await_all(
         [
             stream_layers.start_bronze(
-                drop_records_stream(spark, drops, entity),
+                records[entity.name],
                 entity,
                 paths.bronze(entity),
                 paths.checkpoint("bronze", entity),
+                order_cols,
+                files_per_batch,
             )
-            for entity, drops in feeds
+            for entity in entities
         ]
     )
     stream_layers.await_all(
@@ -169,15 +172,28 @@ def refresh_all_layers_at(
             stream_layers.start_silver(
                 spark, entity, paths.bronze(entity), paths.silver(entity), paths.checkpoint("silver", entity)
             )
-            for entity, _ in feeds
+            for entity in entities
         ]
     )
-    for entity, _ in feeds:
+    for entity in entities:
         cluster_silver(spark, paths, entity, target_bytes)
     publish_summary(spark, paths)
     return read_summary(spark, paths)
 
 
+def refresh_all_layers_at(
+    spark: SparkSession,
+    root: str,
+    order_drops: str,
+    customer_drops: str,
+    target_bytes: int = DEFAULT_TARGET_BYTES,
+) -> DataFrame:
+    """Run every layer once over the drops landed so far and return the stored summary."""
+    feeds = ((specs.ORDERS, order_drops), (specs.CUSTOMERS, customer_drops))
+    records = {entity.name: drop_records_stream(spark, drops, entity) for entity, drops in feeds}
+    return refresh_from_records(spark, LayerPaths(root), records, target_bytes=target_bytes)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of drop tables, each in a new folder under the cluster's
 # checkpoint location.

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from strata import specs
 from strata.functions import audit_timestamp
 from strata.operators.keys import drop_null_keys, stream_dedup
+from strata.operators.layout import limit_output_files
 from strata.plans.layers import silver_expressions
 from strata.sources import storage
 from strata.sources.tables import table_stream_source
@@ -54,7 +55,7 @@ def first_seen_versions(
     )
 
 
-def _append_new_keys(sink: str, entity: specs.EntitySpec) -> Callable[[DataFrame, int], None]:
+def _append_new_keys(sink: str, entity: specs.EntitySpec, files: int | None) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("_first_seen") == F.col("_last_seen")).select(
             entity.key,
@@ -62,7 +63,7 @@ def _append_new_keys(sink: str, entity: specs.EntitySpec) -> Callable[[DataFrame
             F.col("_first_seen").alias(entity.bronze_audit),
             F.col("_v.landed_at").alias(LANDED_AT),
         )
-        rows.write.mode("overwrite").parquet(f"{sink}/batch-{batch_id:010d}")
+        limit_output_files(rows, files).write.mode("overwrite").parquet(f"{sink}/batch-{batch_id:010d}")
 
     return write
 
@@ -73,17 +74,19 @@ def start_bronze(
     sink: str,
     checkpoint: str,
     order_cols: Sequence[str] = ("landed_at", "drop_id", "pos"),
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start the bronze stream over a streaming DataFrame of records.
 
     `records` holds the record fields plus `landed_at` and the tie-break
     columns in `order_cols`.  The query drains what is available and stops.
+    Each micro-batch writes `files_per_batch` files, or as many as Spark finds fit.
     """
     sinks.guard_checkpoint(records.sparkSession, sink, checkpoint)
     writer = (
         first_seen_versions(records, entity, order_cols)
         .writeStream.outputMode("update")
-        .foreachBatch(_append_new_keys(sink, entity))
+        .foreachBatch(_append_new_keys(sink, entity, files_per_batch))
     )
     return sinks.drain_available_now(sinks.checkpoint_resume(writer, checkpoint)).start()
 

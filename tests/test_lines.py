@@ -10,6 +10,7 @@ import pandas as pd
 from strata import specs
 from strata.plans import lines as line_reports
 from strata.sources import landing
+from tests.helpers import at
 
 ORDER_LINES = [
     '{"orders":[{"order_id":1,"customer_id":10,"amount":1.5,"order_status":"new"}]}',
@@ -109,3 +110,12 @@ def test_whole_files_match_reading_each_file_at_once(spark, tables_small):
                 want[source_file] += len(found) if isinstance(found, list) else 0
     got = Counter(r.source_file for r in line_reports.parse_order_files_whole(spark, tables_small).collect())
     assert got and got == +want
+
+
+def test_parser_and_quarantine_agree_on_lines_that_are_not_one_value(spark):
+    good = '{"orders":[{"order_id":1}]}'
+    texts = [good + ",0] x", good + ',"x"] y', "{'orders':[{'order_id':1}]}", good + " x", good + good, good[:-1], "[" + good]
+    rows = [(i, "orders", "f", at(1), at(1), text) for i, text in enumerate([*texts, good, f" [{good}] "])]
+    given = spark.createDataFrame(rows, specs.LANDING_LINES)
+    assert {r.line_id for r in landing.parse_lines(given, specs.ORDERS).collect()} == {len(texts), len(texts) + 1}
+    assert {r.line_id for r in line_reports.bad_lines(given).collect()} == set(range(len(texts)))
