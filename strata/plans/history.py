@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata import specs
 from strata.operators.sequence import neighbours
-from strata.operators.versions import distinct_versions, latest_version, version_history
+from strata.operators.versions import distinct_versions, latest_version
 from strata.plans import layers, marts
 
 
@@ -26,26 +26,6 @@ def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per change of (customer_id, amount, order_status) of each order."""
-    return version_history(
-        _cleansed_records(spark, tables_dir, specs.ORDERS),
-        "order_id",
-        ["customer_id", "amount", "order_status"],
-        _partitions(spark),
-    )
-
-
-def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per change of (customer_name, state) of each customer."""
-    return version_history(
-        _cleansed_records(spark, tables_dir, specs.CUSTOMERS),
-        "customer_id",
-        ["customer_name", "state"],
-        _partitions(spark),
-    )
-
-
 def _version_conflicts(spark: SparkSession, tables_dir: str, entity: specs.EntitySpec) -> DataFrame:
     recs = layers.records(spark, tables_dir, entity).filter(F.col(entity.key).isNotNull())
     return (

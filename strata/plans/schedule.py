@@ -127,29 +127,6 @@ def daily_summary_changes(spark: SparkSession, tables_dir: str, hour: int = RUN_
     )
 
 
-DEFAULT_AS_OF = _dt.datetime(2026, 2, 15, 0, 0, 0)
-
-
-def _landed_by(drops: DataFrame, as_of: _dt.datetime) -> DataFrame:
-    return drops.filter(F.col("landed_at") <= utc_literal(as_of))
-
-
-def customer_sales_summary_as_of(
-    spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF
-) -> DataFrame:
-    """The summary as it stood after processing only drops landed by `as_of` (UTC).
-
-    The landing-time filter reaches the Parquet scan of both drop tables.
-    """
-    from strata.operators.flatten import envelope_records
-
-    silver = {}
-    for entity in (specs.ORDERS, specs.CUSTOMERS):
-        recs = envelope_records(_landed_by(read_drops(spark, tables_dir, entity), as_of), entity)
-        silver[entity.name] = layers.silver_rows(recs, entity)
-    return marts.summarize_customer_sales(silver["orders"], silver["customers"])
-
-
 def orphan_resolution_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders accepted before their customer first arrived, and how long they waited."""
     orders = layers.silver_orders(spark, tables_dir).filter(F.col("customer_id").isNotNull())

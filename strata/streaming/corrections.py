@@ -132,6 +132,16 @@ def publish(at: Layers) -> None:
     snapshots.write_snapshot(marts.with_gold_stamp(summary), at.summary_path)
 
 
+def summary_as_of(at: Layers, as_of: dt.datetime) -> DataFrame:
+    """The summary as it stood once only the drops landed by `as_of` (UTC) were processed.
+
+    Bronze only ever adds rows, each with its landing time, so its past version
+    is the rows landed by then.
+    """
+    orders, customers = (silver_rows(at.bronze(e).where(F.col("landed_at") <= utc_literal(as_of)), e) for e in ENTITIES)
+    return marts.summarize_customer_sales(orders, customers)
+
+
 def withdraw_file(at: Layers, source_file: str) -> None:
     """Undo a landing file in every layer, as if it had never landed.
 
@@ -182,8 +192,9 @@ def erase(at: Layers, ids: DataFrame) -> list[str]:
 # Jobs over a folder of drop tables, each in a new folder under the cluster's
 # checkpoint location.
 
+AS_OF = dt.datetime(2026, 2, 15)
 BACKFILL = "landing/orders/backfill/orders-export-full.json"
-LOST_AT = dt.datetime(2026, 2, 15)
+LOST_AT = AS_OF
 
 
 def withdraw_landing_file(spark: SparkSession, tables_dir: str, source_file: str = BACKFILL) -> DataFrame:
@@ -193,6 +204,13 @@ def withdraw_landing_file(spark: SparkSession, tables_dir: str, source_file: str
     return at.summary().drop("_gold_processed_at")
 
 
+def customer_sales_summary_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Refresh all layers from the drop tables and return the summary as it stood at `as_of`."""
+    at = Layers(spark, storage.work_root(spark, "as-of"), tables_dir)
+    refresh(at)
+    return summary_as_of(at, as_of)
+
+
 def erase_customers(spark: SparkSession, tables_dir: str, ids: Iterable[int] = (1, 2, 3, 999999999)) -> DataFrame:
     """Refresh all layers from the drop tables, erase `ids`, return the summary that remains."""
     at = Layers(spark, storage.work_root(spark, "erase"), tables_dir)

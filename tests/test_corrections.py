@@ -6,9 +6,10 @@ import datetime as dt
 
 import pytest
 
+from strata import specs
 from strata.plans import marts
 from strata.sources import storage
-from strata.streaming import corrections
+from strata.streaming import corrections, histories
 from strata.streaming.corrections import Layers
 from tests import helpers
 from tests.helpers import at
@@ -100,3 +101,26 @@ def test_lost_checkpoints_neither_repeat_nor_miss_rows(spark, tables_small):
 def test_only_own_work_folders_are_removed(spark, scratch):
     with pytest.raises(ValueError):
         storage.remove_own(spark, f"{scratch}/something")
+
+
+def test_summary_as_of_leaves_out_later_drops(spark, scratch):
+    layers = _layers(spark, f"{scratch}/all")
+    early = _layers(spark, f"{scratch}/early", ORDERS[:2], CUSTOMERS)
+    for one in (layers, early):
+        corrections.refresh(one)
+    past = corrections.summary_as_of(layers, dt.datetime(2026, 1, 2))
+    assert sorted(map(tuple, past.collect())) == _content(early)["summary"]
+    assert corrections.summary_as_of(layers, dt.datetime(2025, 1, 1)).isEmpty()
+
+
+def test_two_runs_give_the_history_of_one(spark, scratch):
+    later = [(8, at(6), [(1, 10, 5.0, "new"), (2, 30, 10.0, "LATE"), (3, 20, 8.0, "back")]), (9, at(7), [(1, 10, 5.0, "NEW "), (3, 20, 8.0, "bad")])]
+    layers = _layers(spark, f"{scratch}/runs")
+    drops = f"{layers.drops}/order_drops.parquet"
+    first = histories.update_history(spark, drops, specs.ORDERS, f"{scratch}/runs/history").collect()
+    _land(spark, layers, later)
+    for _ in range(2):
+        twice = histories.update_history(spark, drops, specs.ORDERS, f"{scratch}/runs/history").collect()
+    once = histories.update_history(spark, drops, specs.ORDERS, f"{scratch}/once/history").collect()
+    assert sorted(map(str, twice)) == sorted(map(str, once)) and len(twice) > len(first)
+    assert [r.order_status for r in sorted(twice, key=lambda r: r.valid_from) if r.order_id == 3] == ["BAD", "BACK", "BAD"]
