@@ -18,9 +18,11 @@ from strata.sources.storage import cut_lineage
 
 #: Besides whole words, their beginnings of so many bytes are features, for inflected and compound forms.
 PREFIXES = (3, 4, 5, 6)
-#: Grades above zero, by how much of a toxic text is toxic.
+#: Grades above zero, by how many toxic words a toxic text has.
 GRADES = 3
 WORDS_KEPT = 300_000
+#: Log odds of a feature times the root of its toxic texts, below which it may mark toxic texts by chance.
+EVIDENCE = 8
 
 
 def features_of(word: bytes) -> list[bytes]:
@@ -54,22 +56,27 @@ class WordWeights(dict):
 
 
 def fit_ordinal(
-    rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_columns: int, penalty: float = 1e-3, steps: int = 600
+    rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, odds: np.ndarray, penalty: float = 1e-3, steps: int = 600
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of the ordinal regression, by gradient steps on the mean log-likelihood.
 
-    `rows` and `columns` name the features that are set.  Thresholds stay in
-    order: each is the one before plus a positive gap.
+    `rows` and `columns` name the features that are set.  A feature's weight is
+    its log odds times a factor, and the penalty keeps the factors near a common
+    one.  Towards zero instead, a word that mostly comes with other toxic words
+    would get no weight of its own, and texts with that word alone would pass.
+    Thresholds stay in order: each is the one before plus a positive gap.
     """
-    n, top = len(grades), int(GRADES)
-    weights, raw = np.zeros(n_columns), np.zeros(top)
-    moment, spread = np.zeros(n_columns + top), np.zeros(n_columns + top)
+    n, n_columns, top = len(grades), len(odds), int(GRADES)
+    # The last factor is the common one; the others are what each feature adds to it.
+    factors, raw = np.zeros(n_columns + 1), np.zeros(top)
+    moment, spread = np.zeros(n_columns + 1 + top), np.zeros(n_columns + 1 + top)
     edges = np.empty(top + 2)
     edges[0], edges[-1] = -np.inf, np.inf
     logistic = lambda x: 1 / (1 + np.exp(-np.clip(x, -500, 500)))
     for step in range(1, steps + 1):
         gaps = np.exp(raw[1:])
         edges[1:-1] = raw[0] + np.r_[0, np.cumsum(gaps)]
+        weights = odds * (factors[:-1] + factors[-1])
         scores = np.bincount(rows, weights[columns], n)
         upper, lower = logistic(edges[grades + 1] - scores), logistic(edges[grades] - scores)
         share = np.maximum(upper - lower, 1e-12)
@@ -78,14 +85,13 @@ def fit_ordinal(
         by_edge -= np.bincount(grades, lower * (1 - lower) / share, top + 2)
         inner = by_edge[1:-1] / n
         tails = np.cumsum(inner[::-1])[::-1]
-        slope = np.r_[
-            np.bincount(columns, by_score[rows], n_columns) - penalty * weights, tails[0], tails[1:] * gaps
-        ]
+        by_factor = odds * np.bincount(columns, by_score[rows], n_columns)
+        slope = np.r_[by_factor - penalty * factors[:-1], by_factor.sum(), tails[0], tails[1:] * gaps]
         moment = 0.9 * moment + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
         change = 0.05 * (moment / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-9)
-        weights, raw = weights + change[:n_columns], raw + change[n_columns:]
-    return weights, raw[0] + np.r_[0, np.cumsum(np.exp(raw[1:]))]
+        factors, raw = factors + change[: n_columns + 1], raw + change[n_columns + 1 :]
+    return odds * (factors[:-1] + factors[-1]), raw[0] + np.r_[0, np.cumsum(np.exp(raw[1:]))]
 
 
 def _family(words: set[bytes]) -> int:
@@ -99,7 +105,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = 10_000, max_f
 
     The sample is chosen by a hash of doc_id; near copies in it count once.
     Labels only tell toxic texts from others, so a toxic text's grade is the
-    third it falls into by the share of its words that mark toxic texts.  Null
+    third it falls into by its number of different words that mark toxic texts.  Null
     labels and texts are left out.  Without toxic labels nothing is ever toxic.
     """
     chosen = (
@@ -146,7 +152,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = 10_000, max_f
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .where(F.col("toxic") >= max(3, toxic // 100))
         .withColumn("odds", odds)
-        .where("odds > 2")
+        .where((F.col("odds") > 2) & (F.col("odds") * F.sqrt("toxic") > EVIDENCE))
         .orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "feature")
         .limit(max_features)
         .collect()
@@ -161,20 +167,20 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = 10_000, max_f
             rows = []
             for text in batch.column("text"):
                 words = words_of(text.as_py())
-                found = [store[w] for w in words]
-                rows.append((sorted({known[f] for x in found for f in x}), sum(map(bool, found)) / max(len(words), 1)))
+                found = {w: store[w] for w in words}
+                rows.append((sorted({known[f] for x in found.values() for f in x}), float(sum(map(bool, found.values())))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("toxic"), pa.array([r for r, _ in rows], pa.list_(pa.int32())), pa.array([s for _, s in rows], pa.float64())],
-                ["toxic", "found", "share"],
+                ["toxic", "found", "marked"],
             )
 
-    train = labelled.mapInArrow(indexed, "toxic boolean, found array<int>, share double").toPandas()
-    shares = train["share"].to_numpy()
-    cuts = np.quantile(shares[train["toxic"]], [i / GRADES for i in range(1, GRADES)])
-    grades = np.where(train["toxic"], 1 + np.searchsorted(cuts, shares), 0)
+    train = labelled.mapInArrow(indexed, "toxic boolean, found array<int>, marked double").toPandas()
+    marked = train["marked"].to_numpy()
+    cuts = np.quantile(marked[train["toxic"]], [i / GRADES for i in range(1, GRADES)])
+    grades = np.where(train["toxic"], 1 + np.searchsorted(cuts, marked), 0)
     sizes = train["found"].map(len).to_numpy()
     columns = np.concatenate([*train["found"], np.empty(0, int)]).astype(int)
-    weights, thresholds = fit_ordinal(np.repeat(np.arange(len(train)), sizes), columns, grades, len(known))
+    weights, thresholds = fit_ordinal(np.repeat(np.arange(len(train)), sizes), columns, grades, np.array([r["odds"] for r in marks]))
     return SeverityModel({f: float(weights[i]) for f, i in known.items()}, thresholds.tolist())
 
 

@@ -172,7 +172,7 @@ def test_toxic_texts_are_graded_on_held_out_rows(spark):
     for i in range(600):
         own = words(rng, rng.randint(30, 200))
         toxic.append(int(i % 5 == 0))
-        for _ in range(rng.randint(2, 12) * toxic[-1]):
+        for _ in range(rng.randint(1, 12) * toxic[-1]):
             own.insert(rng.randrange(len(own)), rng.choice(bad))
         texts.append(" ".join(own))
     docs = documents(spark, texts)
