@@ -122,6 +122,27 @@ def test_repeated_passages_go_whole_from_the_least_length_on(spark):
         assert rows[later] == (f"{before}\n{after}" if len(passage.split()) >= 24 else texts[later])
 
 
+def test_repeated_passages_leave_odd_characters_and_clashing_columns(spark):
+    rng = random.Random(18)
+    passage, own = prose(rng, 60), [prose(rng, 40) for _ in range(3)]
+    # Noncharacters, blank lines and deep indentation, made up for this test.
+    texts = [passage, f"\n\n{own[0]}\ufdd0 x.\n\n\n          {passage}\n\n\t{own[1]}\ufdd0", f"{own[2]} {own[2]}"]
+    docs = documents(spark, texts).withColumnsRenamed({"node": "runs", "n_chars": "lines"}).selectExpr("*", "'y' n_removed", "'z' row")
+    rows = remove_repeated_passages(docs.union(docs)).orderBy("doc_id").collect()
+    left = [r["text"] for r in rows]
+    assert left[:2] == [passage] * 2 and left[4:] == [texts[2]] * 2
+    assert left[2] == left[3] and left[2].count("\ufdd0") == 2 and passage[-100:] not in left[2]
+    assert own[0] in left[2] and own[1] in left[2]
+    assert {(r["runs"], r["lines"], r["row"]) for r in rows} == {("x", None, "z")}
+
+
+def test_long_copied_texts_are_compared_in_linear_time(spark):
+    rng = random.Random(19)
+    long = prose(rng, 400_000)
+    rows = remove_repeated_passages(documents(spark, [long, f"Own words. {long}", "\n" * 100_000])).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [long, "Own words. ", "\n" * 100_000]
+
+
 def test_corpus_scores_match_brute_force(spark):
     rng = random.Random(9)
     texts = [None, "", "Solo", "a a a a"] + [" ".join(words(rng, rng.randint(1, 60), 30)) for _ in range(80)]
