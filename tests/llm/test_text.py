@@ -138,7 +138,7 @@ def test_repeated_passages_leave_odd_characters_and_clashing_columns(spark):
 
 def test_long_copied_texts_are_compared_in_linear_time(spark):
     rng = random.Random(19)
-    long = prose(rng, 400_000)
+    long = " ".join(prose(rng, 400) for _ in range(1000))
     rows = remove_repeated_passages(documents(spark, [long, f"Own words. {long}", "\n" * 100_000])).orderBy("doc_id").collect()
     assert [r["text"] for r in rows] == [long, "Own words. ", "\n" * 100_000]
 
