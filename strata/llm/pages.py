@@ -34,6 +34,10 @@ BLOCKS = set(
 #: Elements that another of the same sort ends when their end tag is left out.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 LISTS = {"ul", "ol", "dl", "table", "menu"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Drawings and formulas, and the elements that end one whose end tag is left out.
+FOREIGN = {"svg", "math"}
+ENDS_FOREIGN = re.compile(r"<(?:p|div|h[1-6]|ul|ol|dl|table|pre|blockquote|center|menu|body)\b", re.I)
 VOID = {"hr", "br", "img", "input", "meta", "link", "wbr", "area", "base", "col", "embed", "source", "track"}
 #: Elements and roles that hold no part of an article.
 NOISE_TAGS = {"nav", "aside", "footer", "form", "menu", "dialog", "button", "select", "fieldset", "head"}
@@ -46,6 +50,8 @@ NOISE_NAMES = set(
     "signup signin login share sharing social related recommended recommendations trending comment comments "
     "commentlist respond reply replies disqus pagination pager widget widgets form search skip copyright".split()
 )
+#: Parts of ids that say where an element stands, not what it is about.
+LAYOUT_NAMES = set("area bar block box container content inner left links list outer posts right section wrap wrapper".split())
 #: Prefixes that only say what else is on the page, as in `has-sidebar`, or what it is about, as in `category-social`.
 ABOUT = {"has", "with", "no", "is", "without", "category", "tag"}
 #: Text is part of a host's template if so many different pages, and this share of the host's, have it at one place.
@@ -81,10 +87,17 @@ def _noisy(tag: str, attributes: dict[str, str], inside: bool) -> bool:
 
 
 def _noisy_name(tag: str, attributes: dict[str, str], inside: bool) -> bool:
-    """Whether an element, by its class names or id, surrounds an article."""
-    if tag in ("html", "body", "main"):
+    """Whether an element, by its class names or id, surrounds an article.
+
+    Headings and inline elements of an article are named for what they say, and
+    so are ids in it that hold any other word, as in `related-work`.
+    """
+    if tag in ("html", "body", "main") or tag in HEADINGS or (inside and tag not in BLOCKS):
         return False
-    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+    own_id = attributes.get("id", "")
+    if inside and not NOISE_NAMES.union(LAYOUT_NAMES).issuperset(p.lower() for p in NAME_PARTS.findall(own_id)):
+        own_id = ""
+    for name in f"{attributes.get('class', '')} {own_id}".split():
         parts = [p.lower() for p in NAME_PARTS.findall(name)]
         if parts and parts[0] not in ABOUT:
             if any(p in NOISE_NAMES or p == "header" and not inside and tag != "article" for p in parts):
@@ -169,7 +182,10 @@ def blocks_of(html: str) -> list[Block]:
             pending.append(" ")
         if tag in RAW and not rest.endswith("/"):
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else size
+            after = end.end() if end else size
+            text = ENDS_FOREIGN.search(html, at, after) if tag in FOREIGN else None
+            # A drawing may hold such elements as labels, in an element of their own.
+            at = text.start() if text and "<foreignobject" not in html[at : text.start()].lower() else after
             continue
         if tag in VOID:
             if tag == "hr":
@@ -277,6 +293,20 @@ def _article_path(block: Block) -> str:
     return "/".join([*block.path[:depth], block.path[depth].split()[0]])
 
 
+def _without_template(blocks: list[Block], template: Template) -> list[Block]:
+    """The blocks that change from page to page, with the headings right above them, which pages may share."""
+    kept: list[Block] = []
+    below: Block | None = None
+    for b in reversed(blocks):
+        fixed = _place(b) in (template.inside if b.article or b.main else template.fixed)
+        if fixed and below and b.path and b.path[-1].split(".")[0] in HEADINGS:
+            fixed = b.path[:-1] != below.path[: len(b.path) - 1]
+        below = None if fixed else b
+        if not fixed:
+            kept.append(b)
+    return kept[::-1]
+
+
 def main_text(blocks: list[Block], template: Template = NO_TEMPLATE) -> str:
     """The text of a page's article, without noise and template.
 
@@ -285,7 +315,7 @@ def main_text(blocks: list[Block], template: Template = NO_TEMPLATE) -> str:
     text, else a main element, else the region itself.
     """
     rest = [b for b in blocks if not b.noise and template.trusted.issuperset(b.named)]
-    rest = [b for b in rest if _place(b) not in (template.inside if b.article or b.main else template.fixed)]
+    rest = _without_template(rest, template)
     marked = any(b.article or b.main for b in rest)
     # A few pages do not tell a region well enough to overrule elements.
     region = template.region if template.sure or not marked else ""
@@ -369,7 +399,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
     reader comments are left out, by their elements, roles and names, and by
     the wrapper of the page's host: text that a good share of a host's different
-    pages repeat at the same place belongs to its template.  References are decoded, white
+    pages repeat at the same place belongs to its template, unless it is a heading
+    right above text of the page's own.  References are decoded, white
     space within a block is one space, and blocks are joined by line breaks.
 
     `pages` has page_id, url and html; other columns are ignored.  A null or

@@ -48,6 +48,17 @@ def test_names_of_what_holds_the_article_do_not_remove_it():
         assert main_text(blocks_of(f"<body>{page}</body>")) == "One two"
 
 
+def test_names_of_parts_of_an_article_do_not_remove_them():
+    parts = "<h2 id='advertising-revenue'>One</h2><section id='related-work'><p>Two <span class='search'>three</span></p></section>"
+    noise = "<div id='related-posts'>x</div><div class='share'>x</div><section id='comments'>x</section>"
+    assert main_text(blocks_of(f"<body><article>{parts}{noise}</article></body>")) == "One\nTwo three"
+
+
+def test_text_after_an_unclosed_drawing_stays():
+    for drawing in ("<svg><path d='m'>", "<math><mi>x", "<svg><text>x</text></svg>", "<svg><foreignObject><div>x</div></foreignObject></svg>"):
+        assert main_text(blocks_of(f"<article><p>One</p>{drawing}<p>Two</p><svg><text>x</text></svg></article>")) == "One\nTwo"
+
+
 def texts_of(spark, pages):
     rows = [(i, f"https://{host}.example.org/{i}", html, None, None) for i, (host, html) in enumerate(pages)]
     return [r["text"] for r in page_texts(spark.createDataFrame(rows, SCHEMA)).orderBy("page_id").collect()]
@@ -62,6 +73,15 @@ def test_lists_that_all_pages_repeat_are_template(spark):
     assert texts_of(spark, inside + beside) == texts * 2
 
 
+def test_headings_that_all_articles_share_stay(spark):
+    rng = random.Random(18)
+    texts = [prose(rng, 40) for _ in range(16)]
+    recipe = "<h2>Ingredients</h2><p>{0}</p><h4>Our offers</h4><ul><li>Home</li></ul>"
+    pages = [("g", f"<body><article>{recipe.format(t)}</article></body>") for t in texts[:8]]
+    pages += [("h", f"<body><div>{recipe.format(t)}</div></body>") for t in texts[8:]]
+    assert texts_of(spark, pages) == [f"Ingredients\n{t}" for t in texts]
+
+
 def test_copies_of_a_page_and_rare_repetitions_are_no_template(spark):
     rng = random.Random(14)
     texts = [prose(rng, 40) for _ in range(20)]
