@@ -14,6 +14,8 @@ from strata import specs
 from strata.operators.sequence import neighbours
 from strata.operators.versions import distinct_versions, latest_version
 from strata.plans import layers, marts
+from strata.sources.snapshots import replace_snapshot
+from strata.sources.storage import work_root
 
 
 def _cleansed_records(spark: SparkSession, tables_dir: str, entity: specs.EntitySpec) -> DataFrame:
@@ -101,11 +103,16 @@ def customers_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_rows(spark, tables_dir, specs.CUSTOMERS)
 
 
-def current_customer_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sales summary over the latest version of every order and customer."""
-    return marts.summarize_customer_sales(
+def current_customer_sales_summary(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """The sales summary over the latest version of every order and customer.
+
+    Each run replaces the summary stored in the snapshot table `table` (by
+    default a new one) in full and returns the stored rows.
+    """
+    summary = marts.summarize_customer_sales(
         orders_current(spark, tables_dir), customers_current(spark, tables_dir)
     )
+    return replace_snapshot(summary, table or f"{work_root(spark, 'summary')}/current_customer_sales_summary")
 
 
 # Reference SQL (DuckDB dialect) over the drop tables registered as views.

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from strata.operators.aggregate import inner_equi_join
 from strata.operators.keys import drop_null_keys
 from strata.operators.sequence import running_totals
-from strata.sources.storage import cut_lineage
+from strata.sources.snapshots import replace_snapshot
+from strata.sources.storage import cut_lineage, work_root
 from strata.plans import layers
 
 SUMMARY_COLUMNS = ["customer_id", "customer_name", "state", "total_spent", "total_orders"]
@@ -62,9 +63,15 @@ def orders_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sums.join(customers, "customer_id", "inner")
 
 
-def customer_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-customer total spend and order count, stamped with the run time."""
-    return with_gold_stamp(summary_frame(spark, tables_dir))
+def customer_sales_summary(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Per-customer total spend and order count, stamped with the run time.
+
+    Each run replaces the summary stored in the snapshot table `table` (by
+    default a new one) in full and returns the stored rows; if it fails, the
+    summary of the run before stays readable.
+    """
+    table = table or f"{work_root(spark, 'summary')}/customer_sales_summary"
+    return replace_snapshot(with_gold_stamp(summary_frame(spark, tables_dir)), table)
 
 
 def sales_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:

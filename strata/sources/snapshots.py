@@ -46,6 +46,12 @@ def write_snapshot(df: DataFrame, table: str, num_files: int | None = None) -> s
     return path
 
 
+def replace_snapshot(df: DataFrame, table: str) -> DataFrame:
+    """Replace the rows of `table` by those of `df` and return what is stored."""
+    write_snapshot(df, table)
+    return read_snapshot(df.sparkSession, table, df.schema)
+
+
 def latest_snapshot_path(spark: SparkSession, table: str, as_of_version: int | None = None) -> str | None:
     versions = committed_versions(spark, table)
     if as_of_version is not None:

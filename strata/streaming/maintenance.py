@@ -68,9 +68,9 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_summary_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the summary partitioned by state and return the rows read back."""
+    """Export the stored summary partitioned by state and return the rows read back."""
     folder = f"{storage.work_root(spark, 'export')}/summary_by_state"
-    export_by_state(marts.summary_frame(spark, tables_dir), folder)
+    export_by_state(marts.customer_sales_summary(spark, tables_dir).drop("_gold_processed_at"), folder)
     return read_export(spark, folder)
 
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from strata import specs
-from strata.plans import layers, marts
+from strata.plans import history, layers, marts
 from strata.sources import snapshots
 from strata.streaming import jobs, maintenance
 from strata.streaming import layers as stream_layers
@@ -122,6 +122,19 @@ def test_unfinished_snapshot_version_is_ignored(spark, scratch):
     assert snapshots.read_snapshot(spark, table, df.schema).count() == 1
 
 
+@pytest.mark.parametrize("summarize", [marts.customer_sales_summary, history.current_customer_sales_summary])
+def test_each_run_replaces_the_stored_summary(spark, scratch, tables_small, tables_odd, summarize):
+    table = f"{scratch}/summary"
+    first = summarize(spark, tables_small, table).count()
+    second = summarize(spark, tables_odd, table)
+    stored = snapshots.read_snapshot(spark, table, second.schema)
+    assert snapshots.committed_versions(spark, table) == [0, 1]
+    assert 0 < stored.count() == second.count() != first
+    with pytest.raises(Exception):
+        snapshots.replace_snapshot(second.selectExpr("raise_error('no summary') AS customer_id"), table)
+    assert snapshots.read_snapshot(spark, table, second.schema).count() == stored.count()
+
+
 def test_clustered_copy_has_disjoint_key_ranges(spark, tables_small):
     import pyarrow.parquet as pq
 
