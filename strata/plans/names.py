@@ -104,7 +104,8 @@ def one_edit_form_pairs(forms: DataFrame, block: str, form: str, short_form: int
         block, "_form_id", F.lit(1).alias("_kind"), F.lit(-2).alias("_pos"), F.explode(_half_keys(form)).alias("_key")
     )
     keys = short.unionByName(long_)
-    a = keys.alias("a")
+    # Spark takes the keys for as small as the forms they come from and would send them all to every task.
+    a = keys.alias("a").hint("merge")
     b = keys.alias("b")
     on = [
         F.col(f"a.{block}") == F.col(f"b.{block}"),
