@@ -37,3 +37,14 @@ def test_keys_of_near_names_are_not_sent_to_every_task(spark, scratch):
     assert below(pairs, "SortMergeJoin")
     assert not any("Generate" in part for part in below(pairs, "BroadcastExchange"))
     assert pairs.count() == 109
+
+
+def test_sessions_are_merged_in_order(spark):
+    # made-up orders: a pause of exactly 30 minutes, one a minute longer, and two orders at once
+    times = [helpers.at(1, 1), helpers.at(1, 1, 30), helpers.at(1, 2, 1), helpers.at(1, 2, 1)]
+    orders = spark.createDataFrame([(7, t, 1.0) for t in times], "customer_id int, accepted_at timestamp, amount double")
+    sessions = activity.sessionize(orders)
+    assert sorted((r.session_end - r.session_start, r.orders) for r in sessions.collect()) == [
+        (dt.timedelta(minutes=30), 2), (dt.timedelta(minutes=60), 2)
+    ]
+    assert not below(sessions, "Window")
