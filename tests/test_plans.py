@@ -48,3 +48,12 @@ def test_sessions_are_merged_in_order(spark):
         (dt.timedelta(minutes=30), 2), (dt.timedelta(minutes=60), 2)
     ]
     assert not below(sessions, "Window")
+
+
+def test_session_stream_keeps_state_of_sessions_only(spark, scratch):
+    drops = helpers.write_tables(scratch, order_drops=helpers.order_drops(spark, helpers.WAVE1_ORDERS))
+    paths = jobs.LayerPaths(f"{scratch}/layers")
+    jobs.run_bronze(spark, paths, specs.ORDERS, jobs.drops_table_path(drops, specs.ORDERS))
+    checkpoint = f"{scratch}/checkpoint"
+    reports.start_order_sessions(spark, paths.bronze(specs.ORDERS), f"{scratch}/sessions", checkpoint).awaitTermination()
+    assert [n for n in storage.list_names(spark, f"{checkpoint}/state") if n.isdigit()] == ["0"]
