@@ -39,6 +39,27 @@ def test_keys_of_near_names_are_not_sent_to_every_task(spark, scratch):
     assert pairs.count() == 109
 
 
+def test_rolling_windows_spread_hours_not_orders(spark):
+    # made-up partial sums: customers that pause for less and more than a window, repeated hours, no customer
+    hours = {1: [0, 1, 1, 5, 30], 2: [3, 27, 51], None: [2, 90], 3: [90]}
+    rows = [(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h), c, 2, None if h == 90 else 1.5) for c in hours for h in hours[c]]
+    got = reports.rolling_windows(spark.createDataFrame(rows, reports.HOUR_PARTIALS), 24)
+    want = {}
+    for at, customer, n, amount in rows:
+        for back in range(24):
+            want.setdefault(at - dt.timedelta(hours=back), []).append((customer, n, amount))
+    utc = {dt.datetime.fromtimestamp(r.window_start.timestamp(), dt.timezone.utc): r for r in got.collect()}
+    assert set(utc) == set(want)
+    for start, held in want.items():
+        amounts = [a for _, _, a in held if a is not None]
+        row = utc[start]
+        assert (row.orders, row.customers, row.amount) == (
+            sum(n for _, n, _ in held), len({c for c, _, _ in held} - {None}), sum(amounts) if amounts else None
+        )
+        assert row.window_end - row.window_start == dt.timedelta(hours=24)
+    assert below(got, "Generate") and all("Aggregate" in part for part in below(got, "Generate"))
+
+
 def test_sessions_are_merged_in_order(spark):
     # made-up orders: a pause of exactly 30 minutes, one a minute longer, and two orders at once
     times = [helpers.at(1, 1), helpers.at(1, 1, 30), helpers.at(1, 2, 1), helpers.at(1, 2, 1)]
