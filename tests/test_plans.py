@@ -60,6 +60,15 @@ def test_rolling_windows_spread_hours_not_orders(spark):
     assert below(got, "Generate") and all("Aggregate" in part for part in below(got, "Generate"))
 
 
+def test_active_days_need_no_second_count(spark, scratch):
+    # made-up orders around midnight
+    times = [helpers.at(1, 1), helpers.at(1, 23, 59), helpers.at(2), helpers.at(4, 5), helpers.at(4, 5)]
+    drops = helpers.order_drops(spark, [(i, t, [(i, 7, 1.0, "new")]) for i, t in enumerate(times)])
+    gaps = activity.customer_order_gaps(spark, helpers.write_tables(scratch, order_drops=drops))
+    assert [(r.orders, r.active_days) for r in gaps.collect()] == [(5, 3)]
+    assert "distinct" not in plan(gaps)
+
+
 def test_sessions_are_merged_in_order(spark):
     # made-up orders: a pause of exactly 30 minutes, one a minute longer, and two orders at once
     times = [helpers.at(1, 1), helpers.at(1, 1, 30), helpers.at(1, 2, 1), helpers.at(1, 2, 1)]
