@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.sources.storage import work_root
+from strata.sources.storage import remove_own, stored, work_root
 
 #: A line starts after a line break or punctuation and up to nine blanks: a long paragraph has many.
 LINE_START = r"(?=\S)(?<=\s)(?<=[\n.!?,;:]\s{0,9})"
@@ -16,13 +16,6 @@ BLANKS = " \t\n\r\f\v"
 DOC_SLOTS = 1 << 18
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """`df` written to the cluster's shared folder and read back."""
-    path = work_root(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _once(value: Column | str, use: Callable[[Column], Column]) -> Column:
     """`use` of a value that is computed once, even if `use` reads it for each element of an array."""
     return F.get(F.transform(F.array(value), use), 0)
@@ -156,10 +149,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 24) -> DataFrame:
     SHA-256 of their bytes, so a short hash shared by different texts removes nothing.
     """
     texts = docs.where("text != ''").select("doc_id", "text")
-    found = _stored(_anchors(texts, min_words), "anchors")
+    root = work_root(docs.sparkSession, "repeated-passages")
+    found = stored(_anchors(texts, min_words), f"{root}/anchors")
     holders = found.groupBy("anchor").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    copied = _stored(found.join(holders.where("first_id != last_id"), "anchor", "left_semi").drop("anchor"), "copied")
-    passages = _stored(_passages(texts, copied, min_words), "passages")
+    copied = stored(found.join(holders.where("first_id != last_id"), "anchor", "left_semi").drop("anchor"), f"{root}/copied")
+    remove_own(docs.sparkSession, f"{root}/anchors")
+    passages = stored(_passages(texts, copied, min_words), f"{root}/passages")
+    remove_own(docs.sparkSession, f"{root}/copied")
     first = passages.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     later = passages.join(first.where("first_id != last_id"), "print").where("doc_id != first_id")
     # Columns of `docs` stay in one struct, so that none clashes with `runs`.

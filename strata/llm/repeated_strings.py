@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import run_index
-from strata.sources.storage import cut_lineage
+from strata.sources.storage import remove_own, stored, work_root
 
 #: Odd factors of the rolling hashes, modulo 2 ** 64.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -171,16 +171,20 @@ def repeated_spans(texts: DataFrame, least: int) -> DataFrame:
 
     Spans may overlap.
     """
-    found = cut_lineage(texts.mapInArrow(lambda b: _emit(_all_stretches(b, least), STRETCH), _ddl(STRETCH)))
+    spark = texts.sparkSession
+    root = work_root(spark, "repeated-strings")
+    found = stored(texts.mapInArrow(lambda b: _emit(_all_stretches(b, least), STRETCH), _ddl(STRETCH)), f"{root}/stretches")
     anchors = found.groupBy("anchor").agg(
         F.count("*").alias("n"), ((F.min("body") == F.max("body")) & (F.min("size") == F.max("size"))).alias("alike")
     )
-    shared = cut_lineage(found.join(anchors.where("n > 1").select("anchor", "alike"), "anchor"))
+    shared = stored(found.join(anchors.where("n > 1").select("anchor", "alike"), "anchor"), f"{root}/shared")
+    remove_own(spark, f"{root}/stretches")
     # Equal stretches are repeated as a whole, and one of them stands for all in the comparison with others.
-    kinds = cut_lineage(
+    kinds = stored(
         shared.where("not alike")
         .groupBy("anchor", "body", "size")
-        .agg(F.count("*").alias("n"), F.min(F.struct("id", "print", "start")).alias("at"))
+        .agg(F.count("*").alias("n"), F.min(F.struct("id", "print", "start")).alias("at")),
+        f"{root}/kinds",
     )
     copied = shared.where("not alike").join(kinds.where("n > 1"), ["anchor", "body", "size"], "left_semi")
     whole = shared.where("alike").unionByName(copied).select("id", "print", "start", (F.col("start") + F.col("size")).alias("stop"))
@@ -189,7 +193,7 @@ def repeated_spans(texts: DataFrame, least: int) -> DataFrame:
     parts = kinds.join(crowds, "anchor").select("at.*", "anchor", "size", (F.col("n") == 1).alias("alone"), "crowd")
     listed = _per_text(parts, F.collect_list(F.struct("start", "size", "anchor", "alone", "crowd")).alias("parts"))
     held = texts.join(listed, _same_text()).select("id", "print", "text", "parts")
-    bodies = cut_lineage(held.mapInArrow(lambda b: _emit(_cut_out(b), BYTES, 5000), _ddl(BYTES)))
+    bodies = stored(held.mapInArrow(lambda b: _emit(_cut_out(b), BYTES, 5000), _ddl(BYTES)), f"{root}/bodies")
     compared = (
         bodies.where("not crowd").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda b: _emit(_indexed(b, least), SPAN), _ddl(SPAN))
     )
