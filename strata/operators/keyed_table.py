@@ -30,14 +30,19 @@ def part_path(spark: SparkSession, table: str, part: str) -> str:
     return f"{snapshots.version_path(table, _version(spark, table))}/{part}"
 
 
-def read_keyed(spark: SparkSession, table: str, schema: StructType, leave_out: str | None = None) -> DataFrame:
-    """All rows of the current version, but for those of the part `leave_out`."""
+def _parts(spark: SparkSession, table: str, leave_out: str | None) -> list[str]:
+    """Folders of the complete parts of the current version, but for `leave_out`."""
     folder = snapshots.version_path(table, _version(spark, table))
-    parts = [
+    return [
         f"{folder}/{part}"
         for part in storage.list_names(spark, folder)
         if part != leave_out and storage.exists(spark, f"{folder}/{part}/_SUCCESS")
     ]
+
+
+def read_keyed(spark: SparkSession, table: str, schema: StructType, leave_out: str | None = None) -> DataFrame:
+    """All rows of the current version, but for those of the part `leave_out`."""
+    parts = _parts(spark, table, leave_out)
     return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
 
 
@@ -47,9 +52,11 @@ def append_new_keys(rows: DataFrame, key: str, table: str, part: str, schema: St
     `rows` has one row per key; null is a key like others.
     """
     spark = rows.sparkSession
-    known = read_keyed(spark, table, schema, leave_out=part).select(key)
     path = part_path(spark, table, part)
-    rows.join(known, rows[key].eqNullSafe(known[key]), "left_anti").select(schema.names).write.mode("overwrite").parquet(path)
+    if _parts(spark, table, leave_out=part):  # an empty table has no keys to compare
+        known = read_keyed(spark, table, schema, leave_out=part).select(key)
+        rows = rows.join(known, rows[key].eqNullSafe(known[key]), "left_anti")
+    rows.select(schema.names).write.mode("overwrite").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
