@@ -80,8 +80,15 @@ class Layers:
         return snapshots.read_snapshot(self.spark, f"{self.root}/corrections/erased_customers", ERASED)
 
     def wanted(self, records: DataFrame) -> DataFrame:
-        """Records of files not withdrawn and customers not erased; a null customer stays."""
-        return records.join(self.withdrawn(), "source_file", "left_anti").join(self.erased(), "customer_id", "left_anti")
+        """Records of files not withdrawn and customers not erased; a null customer stays.
+
+        A correction that was never made costs no join over all records.
+        """
+        for gone, column in ((self.withdrawn, "source_file"), (self.erased, "customer_id")):
+            out = gone()
+            if not out.isEmpty():
+                records = records.join(out, column, "left_anti")
+        return records
 
 
 def bronze_schema(entity: specs.EntitySpec) -> T.StructType:

@@ -26,3 +26,9 @@ def test_earliest_holds_each_column_once(spark):
     found = rows.agg(earliest(["landed_at", "pos"], ["status", "landed_at"]).alias("v")).select("v.*")
     assert found.columns == ["landed_at", "pos", "status"]
     assert [tuple(r) for r in found.collect()] == [(1, 5, "a")]
+
+
+def test_records_pass_unjoined_without_corrections(spark, scratch):
+    layers = corrections.Layers(spark, scratch, scratch)
+    records = spark.range(3).select(F.col("id").alias("customer_id"), F.lit("a.json").alias("source_file"))
+    assert layers.wanted(records) is records
