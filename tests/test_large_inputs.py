@@ -32,3 +32,9 @@ def test_records_pass_unjoined_without_corrections(spark, scratch):
     layers = corrections.Layers(spark, scratch, scratch)
     records = spark.range(3).select(F.col("id").alias("customer_id"), F.lit("a.json").alias("source_file"))
     assert layers.wanted(records) is records
+
+
+def test_bronze_state_holds_one_struct_per_key(spark):
+    records = spark.createDataFrame([], "order_id int, customer_id int, amount float, order_status string, landed_at timestamp, drop_id long, pos int")
+    state = stream_layers.first_seen_versions(records, specs.ORDERS, ("landed_at", "drop_id", "pos"))
+    assert state.select("_v.*").columns == ["landed_at", "drop_id", "pos", "customer_id", "amount", "order_status"]
