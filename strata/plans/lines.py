@@ -148,31 +148,25 @@ def landing_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _all_records(spark: SparkSession, tables_dir: str, entity: specs.EntitySpec) -> DataFrame:
-    """Records of both feeds for one entity with a common landing order.
-
-    Drop records order by (landed_at, 0, drop_id, pos) and line records by
-    (landed_at, 1, line_id, pos); only landed_at matters to the result, the
-    rest makes the choice among same-time versions repeatable.
-    """
-    from_drops = envelope_records(read_drops(spark, tables_dir, entity), entity, ("drop_id", "landed_at"))
-    from_drops = from_drops.select(
-        F.lit(0).alias("_feed"), F.col("drop_id").alias("_id"), "landed_at", "pos", *entity.fields
-    )
-    from_lines = landing.line_records(
-        read_landing_lines(spark, tables_dir), entity, ("line_id", "landed_at")
-    ).select(F.lit(1).alias("_feed"), F.col("line_id").alias("_id"), "landed_at", "pos", *entity.fields)
-    return from_drops.unionByName(from_lines)
+    """Records of both feeds for one entity, each with its landing time."""
+    from_drops = envelope_records(read_drops(spark, tables_dir, entity), entity, ("landed_at",))
+    from_lines = landing.line_records(read_landing_lines(spark, tables_dir), entity, ("landed_at",))
+    return from_drops.unionByName(from_lines).drop("pos")
 
 
 def unified_customer_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sales summary over drop records and raw landing lines together."""
+    """The sales summary over drop records and raw landing lines together.
+
+    Of versions of a key that landed at the same time, the one with the smallest
+    values counts, so the choice depends on no ids.
+    """
     silver = {}
     for entity in (specs.ORDERS, specs.CUSTOMERS):
         kept = first_version(
             _all_records(spark, tables_dir, entity),
             entity.key,
             entity.value_fields,
-            order_cols=("landed_at", "_feed", "_id", "pos"),
+            order_cols=("landed_at", *entity.value_fields),
         )
         silver[entity.name] = kept.withColumns(layers.silver_expressions(entity))
     return marts.summarize_customer_sales(silver["orders"], silver["customers"])
