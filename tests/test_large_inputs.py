@@ -38,3 +38,12 @@ def test_bronze_state_holds_one_struct_per_key(spark):
     records = spark.createDataFrame([], "order_id int, customer_id int, amount float, order_status string, landed_at timestamp, drop_id long, pos int")
     state = stream_layers.first_seen_versions(records, specs.ORDERS, ("landed_at", "drop_id", "pos"))
     assert state.select("_v.*").columns == ["landed_at", "drop_id", "pos", "customer_id", "amount", "order_status"]
+
+
+def test_copies_and_summary_are_written_side_by_side(spark, scratch, monkeypatch):
+    tables = _tables(spark, scratch)
+    together = threading.Barrier(3, timeout=60)
+    for name in ("cluster_silver", "publish_summary"):
+        write = getattr(jobs, name)
+        monkeypatch.setattr(jobs, name, lambda *args, write=write: (together.wait(), write(*args)))
+    assert jobs.refresh_all_layers(spark, tables).count() == 2
