@@ -47,3 +47,10 @@ def test_copies_and_summary_are_written_side_by_side(spark, scratch, monkeypatch
         write = getattr(jobs, name)
         monkeypatch.setattr(jobs, name, lambda *args, write=write: (together.wait(), write(*args)))
     assert jobs.refresh_all_layers(spark, tables).count() == 2
+
+
+def test_bronze_streams_of_a_report_run_side_by_side(spark, scratch, monkeypatch):
+    started = []
+    monkeypatch.setattr(stream_layers, "await_all", lambda queries: started.append(len(queries)) or [q.awaitTermination() for q in queries])
+    report_jobs._with_bronze(spark, _tables(spark, scratch), "side-by-side", specs.ORDERS, specs.CUSTOMERS)
+    assert started == [2]
