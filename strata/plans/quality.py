@@ -15,6 +15,7 @@ from strata import specs
 from strata.functions import floor_seconds_between, fold_key
 from strata.operators.versions import distinct_versions
 from strata.plans import layers, marts
+from strata.sources import storage
 from strata.sources.tables import read_drops
 
 
@@ -178,13 +179,21 @@ def redelivered_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     drops are then joined to the contents delivered more than once.  A content
     redelivered very often is one hot join key, which adaptive execution
     splits across tasks, instead of one window partition walked by one task.
+
+    Envelopes are long and few come again, so only those whose hash occurs more
+    than once are compared.  The hashes are stored first: their size then tells
+    Spark whether every task can have them all.
     """
+    folder = storage.work_root(spark, "redelivered")
     frames = []
     for entity in (specs.ORDERS, specs.CUSTOMERS):
         content = entity.array_field
         drops = read_drops(spark, tables_dir, entity).filter(
             F.col(content).isNotNull() & (F.size(content) > 0)
         )
+        drops = drops.select("drop_id", "landed_at", content, F.xxhash64(content).alias("_hash"))
+        again = drops.groupBy("_hash").count().filter("count > 1").select("_hash")
+        drops = drops.join(storage.stored(again, f"{folder}/{entity.name}"), "_hash", "left_semi")
         firsts = (
             drops.groupBy(F.col(content).alias("_content"))
             .agg(

@@ -54,3 +54,14 @@ def test_bronze_streams_of_a_report_run_side_by_side(spark, scratch, monkeypatch
     monkeypatch.setattr(stream_layers, "await_all", lambda queries: started.append(len(queries)) or [q.awaitTermination() for q in queries])
     report_jobs._with_bronze(spark, _tables(spark, scratch), "side-by-side", specs.ORDERS, specs.CUSTOMERS)
     assert started == [2]
+
+
+def test_only_envelopes_whose_hash_comes_again_are_compared(spark, scratch, monkeypatch):
+    first, other = [(1, 10, 5.0, "new"), None], [None, (1, 10, 5.0, "new")]  # one hash: it skips nulls
+    orders = [(1, at(1), first), (2, at(2), other), (3, at(3), first), (4, at(4), [(9, 9, 9.0, "new")])]
+    tables = write_tables(scratch, order_drops=order_drops(spark, orders), customer_drops=customer_drops(spark, WAVE1_CUSTOMERS))
+    hashes, stored = [], storage.stored
+    monkeypatch.setattr(storage, "stored", lambda df, path: hashes.append(df.count()) or stored(df, path))
+    found = quality.redelivered_envelopes(spark, tables).select("entity", "drop_id", "first_drop_id").collect()
+    assert [tuple(r) for r in found] == [("orders", 3, 1)]
+    assert hashes == [1, 0]
