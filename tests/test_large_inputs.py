@@ -65,3 +65,12 @@ def test_only_envelopes_whose_hash_comes_again_are_compared(spark, scratch, monk
     found = quality.redelivered_envelopes(spark, tables).select("entity", "drop_id", "first_drop_id").collect()
     assert [tuple(r) for r in found] == [("orders", 3, 1)]
     assert hashes == [1, 0]
+
+
+def test_customer_documents_are_exported_packed(spark, scratch):
+    documents = marts.customer_orders_nested(spark, _tables(spark, scratch))
+    marts.export_customer_documents(documents, f"{scratch}/export")
+    files = [name for name in storage.list_names(spark, f"{scratch}/export") if name.startswith("part-")]
+    assert files and all(name.endswith(".json.gz") for name in files)
+    back = spark.read.schema(documents.schema).json(f"{scratch}/export")
+    assert sorted(back.collect()) == sorted(documents.collect())
