@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import specs
-from strata.functions import next_daily_run
+from strata.functions import next_daily_run, widen_to_double
 from strata.functions.time import trunc_seconds_between, utc_literal
+from strata.operators.versions import first_version
 from strata.plans import layers, marts
 from strata.sources.tables import read_drops
 
@@ -53,21 +54,26 @@ def _summary_steps(spark: SparkSession, tables_dir: str, hour: int) -> DataFrame
 
     An order reaches the summary in the later of its own first run and its
     customer's first run.  Orders are reduced per (customer, order run) before
-    the join, so a hot customer joins as one row per run.
+    the join, so a hot customer joins as one row per run.  Names and states are
+    left out: there may be very many steps.
     """
+    records = layers.records(spark, tables_dir, specs.ORDERS)
     orders = (
-        layers.silver_orders(spark, tables_dir)
+        first_version(records, "order_id", ["customer_id", "amount", "landed_at"])
         .filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", next_daily_run("accepted_at", hour).alias("_order_run"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s"))
+        .groupBy("customer_id", next_daily_run("landed_at", hour).alias("_order_run"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(widen_to_double("amount")).alias("_s"))
     )
-    customers = layers.silver_customers(spark, tables_dir).select(
-        "customer_id", "customer_name", "state", next_daily_run("accepted_at", hour).alias("_customer_run")
+    customers = (
+        layers.records(spark, tables_dir, specs.CUSTOMERS)
+        .filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(next_daily_run(F.min("landed_at"), hour).alias("_customer_run"))
     )
     return (
         orders.join(customers, "customer_id")
         .withColumn("run_at", F.greatest("_order_run", "_customer_run"))
-        .groupBy("customer_id", "customer_name", "state", "run_at")
+        .groupBy("customer_id", "run_at")
         .agg(F.sum("_n").alias("orders"), F.sum("_s").alias("amount"))
     )
 
@@ -116,15 +122,17 @@ def daily_summary_changes(spark: SparkSession, tables_dir: str, hour: int = RUN_
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     first = Window.partitionBy("customer_id").orderBy("run_at")
-    return steps.select(
+    changes = steps.select(
         "run_at",
         "customer_id",
         F.when(F.row_number().over(first) == 1, F.lit("new")).otherwise(F.lit("changed")).alias("change"),
-        "customer_name",
-        "state",
         F.sum("amount").over(upto).alias("total_spent"),
         F.sum("orders").over(upto).cast("long").alias("total_orders"),
     )
+    customers = layers.silver_customers(spark, tables_dir).select("customer_id", "customer_name", "state")
+    return changes.join(customers, "customer_id").select(
+        "run_at", "customer_id", "change", "customer_name", "state", "total_spent", "total_orders"
+    )
 
 
 def orphan_resolution_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,3 +74,8 @@ def test_customer_documents_are_exported_packed(spark, scratch):
     assert files and all(name.endswith(".json.gz") for name in files)
     back = spark.read.schema(documents.schema).json(f"{scratch}/export")
     assert sorted(back.collect()) == sorted(documents.collect())
+
+
+def test_summary_steps_carry_no_customer_text(spark, scratch):
+    steps = schedule._summary_steps(spark, _tables(spark, scratch), 6)
+    assert steps.columns == ["customer_id", "run_at", "orders", "amount"]
