@@ -2,28 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-#: Bytes of text handled together by one task.
-BLOCK_BYTES = 8_000_000
-WORDS_KEPT = 300_000
-#: The last bits of a key hold the length of its n-gram.
-ORDER_BITS = np.uint64(7)
-
-
-class WordHashes(dict):
-    """64-bit hashes of words seen before; emptied when it is full."""
+from strata.sources.storage import stored, work_root
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        self[word] = out = xxhash.xxh64_intdigest(word)
-        return out
+#: Bytes of text handled together by one task.
+BLOCK_BYTES = 5_000_000
+TEXTS_AT_ONCE = 512
 
 
 def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -31,24 +23,37 @@ def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (out ^ (out >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def ngram_keys(text: str | None, order: int, hashes: WordHashes) -> list[np.ndarray]:
-    """For n = 1 .. order, the keys of the n-grams that end at each word from the n-th on."""
-    words = (text or "").encode().translate(LOWER).split()
-    single = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    grams = [single]
-    for _ in range(1, order):
-        grams.append(_mixed(grams[-1][:-1], single[len(single) - len(grams[-1]) + 1 :]))
-    return [(g & ~ORDER_BITS) | np.uint64(n) for n, g in enumerate(grams, 1)]
+def word_hashes(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all `texts` in order, and the row that each word is from."""
+    hashes, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
+    # A few texts at a time, as their words take much more memory than the hashes.
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        some = texts.slice(at, TEXTS_AT_ONCE).combine_chunks()
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(some, "")))
+        words = pc.list_flatten(split)
+        # White space at either end of a text leaves an empty word there.
+        full = pc.not_equal(words, "")
+        coded = words.filter(full).dictionary_encode()
+        known = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+        hashes.append(known[coded.indices.to_numpy()])
+        rows.append((pc.list_parent_indices(split).filter(full).to_numpy() + at).astype(np.int32))
+    return np.concatenate(hashes), np.concatenate(rows)
 
 
-def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and how often each occurs."""
-    if counts is None:
-        return np.unique(keys, return_counts=True)
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, int)
-    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
+def ngrams(words: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all n-grams within a text, and the place of each one's last word."""
+    keys = words
+    for k in range(1, n):
+        keys = _mixed(keys[:-1], words[k:])
+    within = np.flatnonzero(rows[: len(keys)] == rows[n - 1 :])
+    return keys[within], within + n - 1
+
+
+def _opens(*ordered: np.ndarray) -> np.ndarray:
+    """Where a new combination of values starts in arrays that are in order together."""
+    new = np.ones(len(ordered[0]), bool)
+    new[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in ordered])
+    return np.flatnonzero(new)
 
 
 def packed(keys: np.ndarray) -> bytes:
@@ -61,35 +66,64 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).reshape(-1), dtype=np.uint64)
 
 
-def log_scores(
-    grams: list[np.ndarray], keys: np.ndarray, counts: np.ndarray, total: int, backoff: float, others_only: bool = False
-) -> float:
-    """The sum of log scores of a document's words.
+def _totals(texts: DataFrame, n: int, blocks: int) -> DataFrame:
+    """How often the corpus has the n-grams of each block: (block, n, part, totals).
 
-    A word scores the share of its longest counted n-gram among the occurrences
-    of that n-gram's context, times `backoff` for each shorter step.  With
-    `others_only` the document's own occurrences are taken off all counts, and a
-    word that no other document has counts as one occurrence.
+    `totals` has one number for each distinct n-gram of the block, in the order
+    of their keys, which the block can tell from its texts; so no key is sent back.
     """
-    if not len(grams[0]):
-        return 0.0
-    found = []
-    for g in grams:
-        at = np.minimum(np.searchsorted(keys, g), max(len(keys) - 1, 0))
-        found.append(np.where(keys[at] == g, counts[at], 0))
-    words = found[0]
+
+    def ask(block: tuple, table: pa.Table) -> pa.Table:
+        """The block's distinct n-grams, dealt out by hash."""
+        keys, counts = np.unique(ngrams(*word_hashes(table["text"]), n)[0], return_counts=True)
+        # Keys are in order, so equal ranges of them are the parts of the count table.
+        bounds = np.searchsorted(keys, np.array([(i << 64) // blocks for i in range(1, blocks)], np.uint64))
+        dealt = [(i, k, c) for i, (k, c) in enumerate(zip(np.split(keys, bounds), np.split(counts, bounds))) if len(k)]
+        return pa.table(
+            {
+                "part": pa.array([i for i, _, _ in dealt], pa.int64()),
+                "block": pa.array([block[0].as_py()] * len(dealt), pa.int64()),
+                "keys": pa.array([packed(k) for _, k, _ in dealt], pa.binary()),
+                "counts": pa.array([c.astype(np.uint32).tobytes() for _, _, c in dealt], pa.binary()),
+            }
+        )
+
+    def answer(part: tuple, table: pa.Table) -> pa.Table:
+        """The totals of one part of the count table, for each block that asked."""
+        asked = [unpacked(k.as_py()) for k in table["keys"]]
+        counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in table["counts"]])
+        keys = np.concatenate(asked)
+        order = np.argsort(keys, kind="stable")
+        first = _opens(keys[order])
+        sums = np.add.reduceat(counts[order], first, dtype=np.int64)
+        totals = np.empty(len(keys), np.int64)
+        totals[order] = np.repeat(sums, np.diff(first, append=len(keys)))
+        replies = np.split(totals, np.cumsum([len(k) for k in asked])[:-1])
+        return pa.table(
+            {
+                "block": table["block"],
+                "n": pa.array([n] * len(asked), pa.int32()),
+                "part": table["part"],
+                "totals": pa.array([t.tobytes() for t in replies], pa.binary()),
+            }
+        )
+
+    asked = texts.groupBy("block").applyInArrow(ask, "part long, block long, keys binary, counts binary")
+    return asked.groupBy("part").applyInArrow(answer, "block long, n int, part long, totals binary")
+
+
+def _found(keys: np.ndarray, rows: np.ndarray, totals: np.ndarray, least: int, others_only: bool) -> np.ndarray:
+    """The counts that the n-grams `keys` of the texts `rows` are scored by."""
+    order = np.argsort(keys, kind="stable")
+    keys, rows = keys[order], rows[order]
+    counts = np.repeat(np.where(totals >= least, totals, 0), np.diff(_opens(keys), append=len(keys)))
     if others_only:
-        for n, g in enumerate(grams):
-            _, place, own = np.unique(g, return_inverse=True, return_counts=True)
-            found[n] = np.maximum(found[n] - own[place], 0)
-        words, total = np.maximum(found[0], 1), max(total - len(grams[0]), 1)
-    score = np.log(words / total)
-    for n in range(2, len(grams) + 1):
-        seen, context = found[n - 1], found[n - 2][:-1]
-        score[n - 1 :] += np.log(backoff)
-        ok = seen > 0
-        score[n - 1 :][ok] = np.log(seen[ok] / context[ok])
-    return float(score.sum())
+        own = np.diff(_opens(keys, rows), append=len(keys))
+        counts -= np.repeat(own, own)
+        np.maximum(counts, 0, out=counts)
+    found = np.empty(len(keys), np.int64)
+    found[order] = counts
+    return found
 
 
 def corpus_scores(docs: DataFrame, order: int, least: int, backoff: float, others_only: bool = False) -> DataFrame:
@@ -97,17 +131,21 @@ def corpus_scores(docs: DataFrame, order: int, least: int, backoff: float, other
 
     Returns one row per row of `docs` (doc_id, text; other columns are ignored):
     doc_id, n_words, log_score (the sum over its words) and mean_log_score.
+    A word scores the share of its longest counted n-gram among the occurrences
+    of that n-gram's context, times `backoff` for each shorter step.
     Words are runs of anything but ASCII white space, with A-Z in lower case.
     n-grams of two or more words count only if the corpus has them at least
     `least` times.  With `others_only` each document is scored by the counts of
-    all others, so a text cannot vouch for itself.  Null and blank texts
+    all others, so a text cannot vouch for itself, and a word that no other
+    document has counts as one occurrence.  Null and blank texts
     have no words, log_score 0 and a null mean.  Copies count each time.  An
     empty table gives no rows.
 
     Documents are dealt into blocks by doc_id.  Each block sends its distinct
-    n-grams to count tables partitioned by hash, which send back the totals of
-    the repeated ones; the block then scores its documents.  A frequent n-gram
-    travels once per block, however often it occurs, and no table is held whole.
+    n-grams to count tables partitioned by hash, which send back their totals;
+    the block then scores its documents.  A frequent n-gram travels once per
+    block, however often it occurs, and no table is held whole.  Each length of
+    n-grams is counted by itself, so that only one takes up disk at a time.
     """
     sizes = docs.agg(
         F.sum(F.octet_length("text")).alias("n_bytes"),
@@ -116,68 +154,39 @@ def corpus_scores(docs: DataFrame, order: int, least: int, backoff: float, other
     blocks = 1 + (sizes["n_bytes"] or 0) // BLOCK_BYTES
     total = sizes["n_words"] or 1
     texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
-    texts = texts.repartition(max(blocks, 1), "block")
-
-    def ask(block: tuple, table: pa.Table) -> pa.Table:
-        """The block's distinct n-grams, dealt out by hash."""
-        hashes = WordHashes()
-        parts = [g for text in table["text"] for g in ngram_keys(text.as_py(), order, hashes)]
-        keys, counts = _counted(np.concatenate(parts))
-        # Keys are in order, so equal ranges of them are the parts of the count table.
-        bounds = np.searchsorted(keys, np.array([(i << 64) // blocks for i in range(1, blocks)], np.uint64))
-        dealt = [(i, k, c) for i, (k, c) in enumerate(zip(np.split(keys, bounds), np.split(counts, bounds))) if len(k)]
-        return pa.table(
-            {
-                "part": pa.array([i for i, _, _ in dealt], pa.int64()),
-                "block": pa.array([block[0].as_py()] * len(dealt), pa.int64()),
-                "keys": pa.array([packed(k) for _, k, _ in dealt], pa.binary()),
-                "counts": pa.array([c.astype(np.uint32).tobytes() for _, _, c in dealt], pa.binary()),
-            }
-        )
-
-    def answer(table: pa.Table) -> pa.Table:
-        """The totals of one part of the count table, for each block that asked."""
-        asked = [unpacked(k.as_py()) for k in table["keys"]]
-        counts = [np.frombuffer(c.as_py(), np.uint32) for c in table["counts"]]
-        keys, totals = _counted(np.concatenate(asked), np.concatenate(counts).astype(np.int64))
-        # What occurs once has no occurrence in another document.
-        kept = (totals >= (max(least, 2) if others_only else least)) | ((keys & ORDER_BITS) == 1)
-        keys, totals = keys[kept], totals[kept]
-        replies = []
-        for own in asked:
-            at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
-            known = keys[at] == own if len(keys) else np.zeros(len(own), bool)
-            replies.append((packed(own[known]), totals[at[known]].tobytes() if len(keys) else b""))
-        return pa.table(
-            {
-                "block": table["block"],
-                "keys": pa.array([k for k, _ in replies], pa.binary()),
-                "totals": pa.array([t for _, t in replies], pa.binary()),
-            }
-        )
+    texts = texts.repartition(blocks, "block")
 
     def score(block: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        keys = np.concatenate([unpacked(k.as_py()) for k in replies["keys"]] or [np.empty(0, np.uint64)])
-        totals = np.concatenate([np.frombuffer(t.as_py(), np.int64) for t in replies["totals"]] or [np.empty(0, np.int64)])
-        at = np.argsort(keys)
-        keys, totals, hashes = keys[at], totals[at], WordHashes()
-        n_words, scores = [], []
-        for text in table["text"]:
-            grams = ngram_keys(text.as_py(), order, hashes)
-            n_words.append(len(grams[0]))
-            scores.append(log_scores(grams, keys, totals, total, backoff, others_only))
-        means = [s / n if n else None for s, n in zip(scores, n_words)]
+        words, rows = word_hashes(table["text"])
+        n_words = np.bincount(rows, minlength=len(table))
+        totals = {n: [] for n in range(1, order + 1)}
+        for reply in replies.select(["n", "part", "totals"]).sort_by([("n", "ascending"), ("part", "ascending")]).to_pylist():
+            totals[reply["n"]].append(np.frombuffer(reply["totals"], np.int64))
+        scores, context = np.zeros(len(words)), np.zeros(len(words), np.int64)
+        for n in totals:
+            keys, last = ngrams(words, rows, n)
+            known = np.concatenate(totals[n] or [np.empty(0, np.int64)])
+            found = _found(keys, rows[last], known, least if n > 1 else 1, others_only)
+            if n == 1:
+                scores = np.log(np.maximum(found, 1) / np.maximum(total - n_words * others_only, 1)[rows])
+            else:
+                scores[last] += np.log(backoff)
+                seen = found > 0
+                scores[last[seen]] = np.log(found[seen] / context[last[seen] - 1])
+            context = np.zeros(len(words), np.int64)
+            context[last] = found
+        sums = np.bincount(rows, scores, len(table))
         return pa.table(
             {
                 "doc_id": table["doc_id"],
                 "n_words": pa.array(n_words, pa.int64()),
-                "log_score": pa.array(scores, pa.float64()),
-                "mean_log_score": pa.array(means, pa.float64()),
+                "log_score": pa.array(sums, pa.float64()),
+                "mean_log_score": pa.array(sums / np.maximum(n_words, 1), pa.float64(), mask=n_words == 0),
             }
         )
 
-    asked = texts.groupBy("block").applyInArrow(ask, "part long, block long, keys binary, counts binary")
-    answered = asked.groupBy("part").applyInArrow(answer, "block long, keys binary, totals binary")
+    root = work_root(docs.sparkSession, "corpus-scores")
+    answered = reduce(DataFrame.unionAll, [stored(_totals(texts, n, blocks), f"{root}/{n}") for n in range(1, order + 1)])
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
         texts.groupBy("block")

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 from strata.llm import contamination
@@ -15,6 +16,7 @@ from strata.llm.queries import document_scores
 from strata.llm.repeated_passages import remove_repeated_passages
 from strata.llm.secret_scan import secrets
 from strata.llm.toxicity import fit_severity, severity
+from strata.sources import storage
 from tests.llm.helpers import documents, prose, words
 
 ASSIGNED = re.compile(
@@ -136,6 +138,13 @@ def test_repeated_passages_leave_odd_characters_and_clashing_columns(spark):
     assert {(r["runs"], r["lines"], r["row"]) for r in rows} == {("x", None, "z")}
 
 
+def test_repeated_passages_keep_no_used_tables(spark):
+    before = set(storage._made)
+    rows = remove_repeated_passages(documents(spark, [prose(random.Random(20), 60)] * 2)).collect()
+    (root,) = storage._made - before
+    assert len(rows) == 2 and storage.list_names(spark, root) == ["repeated"]
+
+
 def test_long_copied_texts_are_compared_in_linear_time(spark):
     rng = random.Random(19)
     long = " ".join(prose(rng, 400) for _ in range(1000))
@@ -167,6 +176,18 @@ def test_corpus_scores_match_brute_force(spark):
     assert corpus_scores(documents(spark, texts).limit(0), 2, 2, 0.4).count() == 0
 
 
+def test_stored_tables_leave_no_shuffle_files(spark, scratch):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\w+\.data", disk.getAllFiles().toString()))
+    before = shuffled()
+    table = storage.stored(documents(spark, ["a b c a b", "b c a"] * 20).repartition(3, "doc_id"), f"{scratch}/table")
+    for _ in range(50):
+        if not (left := shuffled() - before):
+            break
+        time.sleep(0.2)
+    assert not left and table.count() == 40
+
+
 def test_documents_are_scored_by_all_ngrams_of_the_others(spark, scratch):
     rng = random.Random(18)
     texts = ["x y z x y z x y z", "q"] + [" ".join(words(rng, rng.randint(1, 40), 12)) for _ in range(40)]
