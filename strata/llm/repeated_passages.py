@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.sources.storage import remove_own, stored, work_root
 
 #: A line starts after a line break or punctuation and up to nine blanks: a long paragraph has many.
-LINE_START = r"(?=\S)(?<=\s)(?<=[\n.!?,;:]\s{0,9})"
+LINE_START = r"(?<=\s)(?=\S)(?<=[\n.!?,;:]\s{0,9})"
 BLANKS = " \t\n\r\f\v"
 #: Hashes of document ids that a task holds to tell which texts to compare.
 DOC_SLOTS = 1 << 18
@@ -158,8 +158,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 24) -> DataFrame:
     remove_own(docs.sparkSession, f"{root}/copied")
     first = passages.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     later = passages.join(first.where("first_id != last_id"), "print").where("doc_id != first_id")
+    repeated = stored(_joined(later), f"{root}/repeated")
+    remove_own(docs.sparkSession, f"{root}/passages")
     # Columns of `docs` stay in one struct, so that none clashes with `runs`.
-    whole = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(_joined(later), "doc_id", "left")
+    whole = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(repeated, "doc_id", "left")
     text = F.col("row")["text"]
     # Only texts with something to remove are cut again.
     cut = whole.withColumn("lines", F.when(F.col("runs").isNotNull(), _lines(text)))
