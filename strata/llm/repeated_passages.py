@@ -12,8 +12,6 @@ from strata.sources.storage import remove_own, stored, work_root
 #: A line starts after a line break or punctuation and up to nine blanks: a long paragraph has many.
 LINE_START = r"(?<=\s)(?=\S)(?<=[\n.!?,;:]\s{0,9})"
 BLANKS = " \t\n\r\f\v"
-#: Hashes of document ids that a task holds to tell which texts to compare.
-DOC_SLOTS = 1 << 18
 
 
 def _once(value: Column | str, use: Callable[[Column], Column]) -> Column:
@@ -81,18 +79,16 @@ def _anchors(texts: DataFrame, min_words: int) -> DataFrame:
 def _passages(texts: DataFrame, copied: DataFrame, min_words: int) -> DataFrame:
     """The passages (doc_id, start, end, print) whose anchors are in `copied` (doc_id, first, last).
 
-    A passage is a window, or a window and more lines up to where the window of
-    the next line ends: so one of them ends at each line that a repetition can end at.
+    A passage is a window, or a window and more lines before the one where the window
+    of the next line ends: so one of them ends at each line that a repetition can end at.
+    Texts are joined by sorting at any size, so the room for that grows with them alone.
     """
     wanted = copied.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    # A bounded table of hashes keeps most other documents out of the join.
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(DOC_SLOTS)).alias("slot")
-    near = texts.withColumn("slot", slot).join(F.broadcast(copied.select(slot).distinct()), "slot", "left_semi").drop("slot")
-    held = _with_windows(near.join(wanted, "doc_id"), min_words)
+    held = _with_windows(texts.join(wanted.hint("merge"), "doc_id"), min_words)
 
     def passages(start: Column) -> Column:
         least = F.get("ends", start)
-        most = F.coalesce(F.get("ends", start + 1), F.size("lines") - 1)
+        most = F.coalesce(F.get("ends", start + 1), F.size("lines")) - 1
         return F.transform(
             F.sequence(least, F.greatest(least, most)),
             lambda end: F.struct(
@@ -157,11 +153,14 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 24) -> DataFrame:
     passages = stored(_passages(texts, copied, min_words), f"{root}/passages")
     remove_own(docs.sparkSession, f"{root}/copied")
     first = passages.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    later = passages.join(first.where("first_id != last_id"), "print").where("doc_id != first_id")
+    # Stored, so that the shuffle files of the count are gone before the join.
+    shared = stored(first.where("first_id != last_id").drop("last_id"), f"{root}/shared")
+    later = passages.join(shared, "print").where("doc_id != first_id")
     repeated = stored(_joined(later), f"{root}/repeated")
     remove_own(docs.sparkSession, f"{root}/passages")
+    remove_own(docs.sparkSession, f"{root}/shared")
     # Columns of `docs` stay in one struct, so that none clashes with `runs`.
-    whole = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(repeated, "doc_id", "left")
+    whole = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(repeated.hint("merge"), "doc_id", "left")
     text = F.col("row")["text"]
     # Only texts with something to remove are cut again.
     cut = whole.withColumn("lines", F.when(F.col("runs").isNotNull(), _lines(text)))

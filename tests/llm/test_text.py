@@ -9,7 +9,7 @@ import re
 import time
 from collections import Counter
 
-from strata.llm import contamination
+from strata.llm import contamination, repeated_passages
 from strata.llm.contamination import benchmark_overlap
 from strata.llm.language_model import corpus_scores
 from strata.llm.queries import document_scores
@@ -145,6 +145,16 @@ def test_repeated_passages_keep_no_used_tables(spark):
     assert len(rows) == 2 and storage.list_names(spark, root) == ["repeated"]
 
 
+def test_repeated_passages_are_compared_once_and_joined_alike_at_any_size(spark):
+    lines = [" ".join(words(random.Random(i), 12)) + "." for i in range(40)]
+    docs = documents(spark, ["\n".join(lines)] * 2)
+    copied = spark.createDataFrame([(0, 0, 38), (1, 0, 38)], "doc_id long, first int, last int")
+    # Two lines are a window, so each line but the last starts one passage.
+    assert repeated_passages._passages(docs.select("doc_id", "text"), copied, 24).count() == 2 * 39
+    plan = remove_repeated_passages(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_long_copied_texts_are_compared_in_linear_time(spark):
     rng = random.Random(19)
     long = " ".join(prose(rng, 400) for _ in range(1000))
